@@ -61,3 +61,30 @@ def macro_from_counts(tn: Column, fp: Column, fn: Column, tp: Column) -> dict[st
         "macro_recall": mean(r0, r1),
         "macro_f1": mean(f0, f_1),
     }
+
+
+def _split_hi(a: Column) -> Column:
+    c = a * 134217729.0  # 2**27 + 1, Veltkamp's splitting constant
+    return c - (c - a)
+
+
+def round_half_even_exact(x, places: int) -> Column:
+    """Round the exact binary value of a double to ``places`` decimals.
+
+    Spark's ``round`` rounds the shortest decimal rendering of the double,
+    which differs from the exact value when that rendering ends in a 5 at
+    the cut. This computes the product with the power of ten without error
+    (Dekker's two-product), decides the direction from the exact remainder,
+    and breaks true ties to even, as Python's ``round`` does.
+    """
+    x = F.col(x) if isinstance(x, str) else x
+    s = float(10 ** places)
+    y = x * s
+    xh, sh = _split_hi(x), _split_hi(F.lit(s))
+    xl, sl = x - xh, F.lit(s) - sh
+    err = ((xh * sh - y) + xh * sl + xl * sh) + xl * sl
+    f = F.floor(y).cast("double")
+    d = ((y - f) - 0.5) + err
+    even = F.pmod(f, F.lit(2.0)) == 0
+    k = F.when(d > 0, f + 1).when(d < 0, f).when(even, f).otherwise(f + 1)
+    return F.when(x.isNull() | F.isnan(x), x).otherwise(k / s)
