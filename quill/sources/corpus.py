@@ -57,9 +57,11 @@ def read_raw_corpus(spark: SparkSession, tables_dir: str, name: str = "corpus_ro
     return df
 
 
-def write_delimited(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, quoting every field."""
+def write_delimited(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as CSV files with a header, one folder per ``partition_by`` value."""
     writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     for k, v in CSV_WRITE_OPTIONS.items():
         if v is not None:
             writer = writer.option(k, v)
