@@ -117,3 +117,13 @@ def cleaned_texts(raw: DataFrame) -> DataFrame:
         (c != F.col("text")).alias("changed"),
         F.length(c).cast("int").alias("n_chars"),
     )
+
+
+def new_clean_rows(existing: DataFrame, increment_raw: DataFrame) -> DataFrame:
+    """Rows of a raw increment that a clean table lacks: first row per new text.
+
+    An increment row never displaces an existing row with the same text, so
+    merging the same increment twice adds nothing the second time.
+    """
+    firsts = first_row_per_text(valid_rows(increment_raw))
+    return firsts.join(existing.select("text"), "text", "left_anti").select("row_id", "text", "label", "prompt_name")

@@ -35,6 +35,21 @@ def prepare_cleaned_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/clean")
 
 
+def merge_clean_increment(spark: SparkSession, clean_path: str, increment_raw: DataFrame) -> int:
+    """Upsert a slice of raw rows into the clean Parquet table at ``clean_path``.
+
+    Only rows with texts the table lacks are appended; existing files are
+    never rewritten. Returns the number of rows appended.
+    """
+    existing = spark.read.parquet(clean_path)
+    new = cleaning.new_clean_rows(existing, increment_raw).persist()
+    added = new.count()
+    if added:
+        new.write.mode("append").parquet(clean_path)
+    new.unpersist()
+    return added
+
+
 def clean_corpus_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_rows(read_raw_corpus(spark, tables_dir))
 

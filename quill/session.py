@@ -57,3 +57,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_package_with_tasks() -> None:
+    """Send this package's code with Python tasks instead of importing it on executors.
+
+    Functions handed to ``mapInPandas`` are then pickled with their module
+    code, so executors need no installed copy of the package.
+    """
+    from pyspark import cloudpickle
+
+    import quill
+
+    cloudpickle.register_pickle_by_value(quill)
