@@ -82,6 +82,13 @@ def clean_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaned_texts(read_raw_corpus(spark, tables_dir))
 
 
+def load_ood_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-distribution test texts: columns checked, incomplete rows dropped, extras kept."""
+    from quill.sources.corpus import load_ood_split as load
+
+    return load(read_table(spark, tables_dir, "ood_texts"))
+
+
 def read_raw_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw text and label columns, taken by name, as strings, unparsed."""
     return select_raw_corpus(read_table(spark, tables_dir, "corpus_rows"))
@@ -169,4 +176,9 @@ FROM parsed WHERE text IS NOT NULL
 
 READ_RAW_CORPUS_SQL = "SELECT row_id, text, generated FROM corpus_rows"
 
+LOAD_OOD_SPLIT_SQL = """
+SELECT row_id, text, CAST(generated AS INTEGER) AS label, domain, origin
+FROM ood_texts WHERE text IS NOT NULL AND generated IS NOT NULL
+"""
+
 CSV_ROUND_TRIP_CORPUS_SQL = "SELECT row_id, text, generated, prompt_name FROM corpus_rows"
