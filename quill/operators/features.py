@@ -13,19 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quill.functions.text import unigram_bigram_terms, whitespace_words
+from quill.functions.text import adjacent_pairs, term_tokens, whitespace_words
 
 PAD, UNK = "<PAD>", "<UNK>"
 
 
 def per_document(docs: DataFrame, key: str = "row_id") -> DataFrame:
-    """Hash-partition documents by their key so per-document stages stay local."""
-    return docs.repartition(key)
+    """Hash-partition documents by their key so per-document stages stay local.
+
+    The partition count is fixed (the session's shuffle partitions, at least
+    the cluster's parallelism) rather than left to adaptive coalescing: text
+    is small on disk next to the term rows each document expands into.
+    """
+    spark = docs.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return docs.repartition(n, key)
 
 
 def document_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``terms``: unigrams in text order, then bigrams in text order."""
-    return docs.withColumn("terms", unigram_bigram_terms(text_col))
+    """Add ``terms``: unigrams in text order, then bigrams in text order.
+
+    Tokens are extracted once into their own column; the bigram expression
+    reads that column instead of re-running the regular expression.
+    """
+    tok = docs.withColumn("_tokens", term_tokens(text_col))
+    return tok.withColumn("terms", F.concat("_tokens", adjacent_pairs(F.col("_tokens")))).drop("_tokens")
 
 
 def term_statistics(doc_terms: DataFrame) -> DataFrame:
@@ -53,7 +65,8 @@ def fit_term_vocabulary(doc_terms: DataFrame, n_docs: int, min_df: int = 5, max_
     top = stats.orderBy(F.col("cf").desc(), F.col("term")).limit(max_features)
     # At most max_features rows, so one ordered window is cheap.
     vocab = top.withColumn("term_id", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
-    vocab = vocab.select("term", "term_id", "cf", "df")
+    # At most max_features rows: cache it so the check below and later use share one pass.
+    vocab = vocab.select("term", "term_id", "cf", "df").persist()
     if vocab.isEmpty():
         raise ValueError("empty vocabulary: no term meets the document-frequency bounds")
     return vocab

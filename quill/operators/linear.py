@@ -62,10 +62,11 @@ def term_counts(docs: DataFrame, models: DataFrame, text_col: str = "text", ever
         table = models.select(*TERM_COLUMNS, "intercept")
     occ = terms.select("row_id", *keep, F.posexplode("terms").alias("pos", "term"))
     joined = occ.join(checked_broadcast(table), "term")
-    return joined.groupBy("row_id", *keep, "run_id", "term_id").agg(
+    # The term is a grouping key, not an aggregate, so every aggregation
+    # buffer is fixed-width and Spark can use a hash aggregation.
+    return joined.groupBy("row_id", *keep, "run_id", "term_id", "term").agg(
         F.count(F.lit(1)).alias("count"),
         F.min("pos").alias("pos"),
-        F.first("term").alias("term"),
         F.first("idf").alias("idf"),
         F.first("coef").alias("coef"),
         F.first("intercept").alias("intercept"),
