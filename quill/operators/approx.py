@@ -40,7 +40,7 @@ def top_terms(docs: DataFrame, k: int = 100) -> DataFrame:
     One hash aggregation with map-side combining, then a bounded top-k; the
     counts are exact, which meets any error allowance.
     """
-    terms = document_terms(docs.select("text")).select(F.explode("terms").alias("term"))
+    terms = document_terms(docs.select("text")).select(F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull())
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), F.col("term")).limit(k)
 

@@ -18,6 +18,12 @@ from quill.functions.text import adjacent_pairs, term_tokens, whitespace_words
 PAD, UNK = "<PAD>", "<UNK>"
 
 
+# Generators below are the ``_outer`` forms followed by an explicit null filter.
+# For a plain explode Spark infers ``size(array) > 0`` and pushes it down to the
+# scan, where the array is replaced by its whole defining expression: the text
+# would be cleaned and tokenised again, several times over, in that filter.
+
+
 def per_document(docs: DataFrame, key: str = "row_id") -> DataFrame:
     """Hash-partition documents by their key so per-document stages stay local.
 
@@ -50,7 +56,7 @@ def term_statistics(doc_terms: DataFrame) -> DataFrame:
         F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("d"))),
         F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d"))),
     )
-    exploded = doc_terms.select(F.inline(tagged))
+    exploded = doc_terms.select(F.inline_outer(tagged)).where(F.col("term").isNotNull())
     return exploded.groupBy("term").agg(F.sum("o").cast("bigint").alias("cf"), F.sum("d").cast("bigint").alias("df"))
 
 
@@ -83,7 +89,7 @@ def fit_word_index(docs: DataFrame, max_vocab: int = 50000, text_col: str = "tex
     Words are lower-cased white-space tokens with punctuation attached. A tie
     in frequency goes to the word seen first (smallest row id, then position).
     """
-    words = docs.select("row_id", F.posexplode(whitespace_words(text_col)).alias("pos", "word"))
+    words = docs.select("row_id", F.posexplode_outer(whitespace_words(text_col)).alias("pos", "word")).where(F.col("word").isNotNull())
     stats = words.groupBy("word").agg(
         F.count(F.lit(1)).alias("freq"),
         F.min(F.struct("row_id", "pos")).alias("first"),
@@ -101,7 +107,8 @@ def encode_sequences(docs: DataFrame, index: DataFrame, max_len: int = 256, text
     partitioned by ``row_id`` so regrouping the ids needs no shuffle.
     """
     local = per_document(docs)
-    words = local.select("row_id", F.posexplode(F.slice(whitespace_words(text_col), 1, max_len)).alias("pos", "word"))
+    words = local.select("row_id", F.posexplode_outer(F.slice(whitespace_words(text_col), 1, max_len)).alias("pos", "word"))
+    words = words.where(F.col("word").isNotNull())
     ids = words.join(F.broadcast(index.select("word", "word_id")), "word", "left").select(
         "row_id", "pos", F.coalesce("word_id", F.lit(1)).cast("bigint").alias("id"))
     seqs = ids.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("pos", "id"))).alias("s"))

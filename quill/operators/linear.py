@@ -60,7 +60,7 @@ def term_counts(docs: DataFrame, models: DataFrame, text_col: str = "text", ever
         table = _with_all_models_entry(models)
     else:
         table = models.select(*TERM_COLUMNS, "intercept")
-    occ = terms.select("row_id", *keep, F.posexplode("terms").alias("pos", "term"))
+    occ = terms.select("row_id", *keep, F.posexplode_outer("terms").alias("pos", "term"))
     joined = occ.join(checked_broadcast(table), "term")
     # The term is a grouping key, not an aggregate, so every aggregation
     # buffer is fixed-width and Spark can use a hash aggregation.

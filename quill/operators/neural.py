@@ -25,7 +25,7 @@ def pooled_vectors(seqs: DataFrame, embeddings: DataFrame, dim: int) -> DataFram
     index size and broadcast; documents stay partitioned by ``row_id``.
     """
     local = per_document(seqs)
-    toks = local.select("row_id", F.explode("ids").alias("word_id")).where(F.col("word_id") != 0)
+    toks = local.select("row_id", F.explode_outer("ids").alias("word_id")).where(F.col("word_id") != 0)
     emb = checked_broadcast(embeddings.select(F.col("word_id").cast("bigint"), array_to_vector("vector").alias("v")))
     pooled = toks.join(emb, "word_id").groupBy("row_id").agg(Summarizer.mean(F.col("v")).alias("features"))
     zeros = array_to_vector(F.array_repeat(F.lit(0.0), dim))
