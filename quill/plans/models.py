@@ -120,8 +120,7 @@ def score_with_external_model(spark: SparkSession, tables_dir: str, batch_size:
     vocab = subwords.vocabulary(read_table(spark, tables_dir, "subword_vocab"))
     clean = load_clean_corpus(spark, tables_dir).select("row_id", "text", "label")
     split = sampling.stratified_split(clean, seed)
-    enc = subwords.encode(subwords.document_pieces(clean, vocab), vocab, MAX_LEN)
-    enc = enc.join(split.select("row_id", "label", "split"), "row_id").persist()
+    enc = subwords.encode(subwords.document_pieces(split, vocab, keep=("label", "split")), vocab, MAX_LEN).persist()
     w, b = bag_of_pieces_weights(enc.where(F.col("split") == "train"), max(vocab.values()) + 1)
     scored = neural.score_with_model(enc, neural.bag_of_pieces_model(w, b), ["input_ids", "attention_mask"], batch_size,
                                      input_shapes=[[MAX_LEN], [MAX_LEN]])

@@ -18,15 +18,15 @@ def encode_subwords(spark: SparkSession, tables_dir: str, max_length: int = 256)
     """Fixed-length subword ids and attention masks for every clean document."""
     vocab = _vocab(spark, tables_dir)
     clean = load_clean_corpus(spark, tables_dir).select("row_id", "text", "label")
-    enc = subwords.encode(subwords.document_pieces(clean, vocab), vocab, max_length)
-    return enc.join(clean.select("row_id", "label"), "row_id").select("row_id", "input_ids", "attention_mask", "label")
+    enc = subwords.encode(subwords.document_pieces(clean, vocab, keep=("label",)), vocab, max_length)
+    return enc.select("row_id", "input_ids", "attention_mask", "label")
 
 
 def subword_budget_overflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class: documents over the 256 and 510 subword budgets, and the longest."""
     vocab = _vocab(spark, tables_dir)
     clean = load_clean_corpus(spark, tables_dir).select("row_id", "text", "label")
-    counts = subwords.piece_counts(clean, vocab).join(clean.select("row_id", "label"), "row_id")
+    counts = subwords.piece_counts(clean, vocab, keep=("label",))
     return counts.groupBy("label").agg(
         F.count(F.lit(1)).alias("docs"),
         F.count_if(F.col("n_pieces") > 254).alias("truncated_256"),
@@ -39,4 +39,5 @@ def truncate_to_token_budget(spark: SparkSession, tables_dir: str, budget: int =
     """Clean documents cut back to ``budget`` tokens where they exceed it."""
     vocab = _vocab(spark, tables_dir)
     clean = load_clean_corpus(spark, tables_dir).select("row_id", "text", "label")
-    return subwords.truncate_to_budget(clean, vocab, budget).join(clean.select("row_id", "label"), "row_id")
+    labels = clean.select("row_id", "label")
+    return subwords.truncate_to_budget(clean, vocab, budget).join(labels, "row_id")

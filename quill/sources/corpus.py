@@ -93,3 +93,53 @@ def load_ood_split(df: DataFrame, keep_extra: tuple[str, ...] = ("domain", "orig
     return df.where(F.col("text").isNotNull() & F.col("generated").isNotNull()).select(
         "row_id", "text", F.col("generated").cast("int").alias("label"), *extra
     )
+
+
+def read_labeled_csv(spark: SparkSession, path: str, text_col: str = "text", label_col: str = "generated") -> DataFrame:
+    """Read a raw labelled CSV (header, multi-line fields) and pick text and label by name.
+
+    Row identity is the position in the files: a monotonically increasing id
+    assigned at the scan follows file order within each file.
+    """
+    reader = spark.read
+    for k, v in CSV_READ_OPTIONS.items():
+        reader = reader.option(k, v)
+    df = reader.csv(path)
+    require_columns(df, [text_col, label_col], path)
+    with_id = df.withColumn("row_id", F.monotonically_increasing_id())
+    return select_raw_corpus(with_id, text_col, label_col)
+
+
+SPLIT_NAMES = ("train", "validation", "test")
+
+
+def load_splits(spark: SparkSession, paths: dict[str, str], text_col: str = "text", label_col: str = "generated",
+                keep_extra: bool = False) -> DataFrame:
+    """Load one CSV per split, check the required columns, drop incomplete rows, cast the label.
+
+    No cleaning and no label-range check; adds ``split``. Extra columns are
+    dropped unless ``keep_extra``.
+    """
+    parts = []
+    for split, path in paths.items():
+        reader = spark.read
+        for k, v in CSV_READ_OPTIONS.items():
+            reader = reader.option(k, v)
+        df = require_columns(reader.csv(path), [text_col, label_col], f"{split} split")
+        extra = [c for c in df.columns if c not in (text_col, label_col)] if keep_extra else []
+        df = df.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+        parts.append(df.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), *extra,
+                               F.lit(split).alias("split")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def handle_missing(df: DataFrame, policy: str = "drop", text_col: str = "text", label_col: str = "generated") -> DataFrame:
+    """Drop rows with a null text or label, or (``fill``) turn a null text into ''."""
+    if policy == "drop":
+        return df.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+    if policy == "fill":
+        return df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))
+    raise ValueError(f"unknown missing-value policy: {policy}")

@@ -1,0 +1,16 @@
+"""Pretrained word-vector text files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_vector_file(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a word-vector text file as ``line_no, line``.
+
+    Line numbers follow file order (a monotonically increasing id assigned at
+    the scan), which is what "the later line wins" needs; they need not be
+    consecutive across file splits.
+    """
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))

@@ -22,3 +22,21 @@ import pytest
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, duck, sf001, name, job, sql):
     assert_same(job(spark, sf001), duck, sql)
+
+
+def test_labeled_csv_and_splits(spark, tmp_path):
+    from quill.sources.corpus import handle_missing, load_splits, read_labeled_csv, write_delimited
+
+    # Made-up rows for the test: awkward text, columns in a different order.
+    rows = [("x1", "1", 'a, "quoted"\nline'), ("x2", "0", "trailing\\"), ("x3", None, "  edge  "), ("x4", "1", None)]
+    df = spark.createDataFrame(rows, "extra string, generated string, text string")
+    write_delimited(df.coalesce(1), str(tmp_path / "raw"))
+    back = read_labeled_csv(spark, str(tmp_path / "raw"))
+    assert sorted((r.text, r.generated) for r in back.collect() if r.text) == sorted((t, g) for _, g, t in rows if t)
+    assert handle_missing(back).count() == 2
+    assert handle_missing(back, "fill").where("text = ''").count() == 1
+    write_delimited(df.where("generated is not null"), str(tmp_path / "test"))
+    splits = load_splits(spark, {"test": str(tmp_path / "test")}, keep_extra=True)
+    assert set(splits.columns) == {"text", "label", "extra", "split"} and splits.count() == 2
+    with pytest.raises(ValueError, match="generated"):
+        load_splits(spark, {"test": str(tmp_path / "test")}, label_col="generated_x")
