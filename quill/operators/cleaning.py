@@ -39,16 +39,21 @@ def valid_rows(raw: DataFrame, keep: tuple[str, ...] = ("prompt_name",)) -> Data
 def first_row_per_text(valid: DataFrame, carry: tuple[str, ...] = ("label", "prompt_name")) -> DataFrame:
     """One row per distinct cleaned text: the one with the smallest row id.
 
-    A hash aggregation with a map-side partial phase, so a text repeated many
-    times costs one partial row per task, not one shuffle row per copy.
+    An aggregation with a map-side partial phase, so a text repeated many
+    times costs one partial row per task, not one shuffle row per copy. Each
+    carried column is its own ``min_by``: with only fixed-width columns (the
+    label) every buffer is fixed-width and Spark hash-aggregates; a string
+    column (the prompt) makes it sort-based.
     """
-    best = F.min_by(F.struct("row_id", *carry), F.col("row_id"))
-    return valid.groupBy("text").agg(best.alias("first")).select("first.row_id", "text", *[f"first.{c}" for c in carry])
+    aggs = [F.min("row_id").alias("row_id")] + [F.min_by(c, "row_id").alias(c) for c in carry]
+    return valid.groupBy("text").agg(*aggs).select("row_id", "text", *carry)
 
 
-def clean_corpus(raw: DataFrame) -> DataFrame:
-    """The clean corpus: ``row_id, text, label, prompt_name``, one row per distinct text."""
-    return first_row_per_text(valid_rows(raw)).select("row_id", "text", "label", "prompt_name")
+def clean_corpus(raw: DataFrame, with_prompt: bool = True) -> DataFrame:
+    """The clean corpus: ``row_id, text, label`` (and ``prompt_name``), one row per distinct text."""
+    carry = ("label", "prompt_name") if with_prompt else ("label",)
+    keep = ("prompt_name",) if with_prompt else ()
+    return first_row_per_text(valid_rows(raw, keep=keep), carry).select("row_id", "text", *carry)
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
@@ -66,9 +71,10 @@ def dedup_with_copies(raw: DataFrame) -> DataFrame:
     """Per distinct cleaned text: first row id, its label and the count of valid row ids."""
     v = valid_rows(raw, keep=())
     return v.groupBy("text").agg(
-        F.min_by(F.struct("row_id", "label"), F.col("row_id")).alias("first"),
+        F.min("row_id").alias("row_id"),
+        F.min_by("label", "row_id").alias("label"),
         F.count_distinct("row_id").alias("copies"),
-    ).select("text", "first.row_id", "first.label", "copies")
+    ).select("text", "row_id", "label", "copies")
 
 
 def label_conflicts(raw: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from quill.sources.tables import read_table
 CLEAN_COLUMNS = ("row_id", "text", "label", "prompt_name")
 
 
-def load_clean_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_clean_corpus(spark: SparkSession, tables_dir: str, with_prompt: bool = False) -> DataFrame:
     """The clean corpus computed from the raw table, one row per distinct text."""
-    return cleaning.clean_corpus(read_raw_corpus(spark, tables_dir))
+    return cleaning.clean_corpus(read_raw_corpus(spark, tables_dir), with_prompt)
 
 
 def prepare_cleaned_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
