@@ -176,7 +176,10 @@ def fit_tfidf_logistic_regression(train: DataFrame, C: float = 1.0, min_df: int
     norm = Normalizer(p=2.0, inputCol="tfidf", outputCol="features")
     weights = balanced_class_weights(docs, label_col).select(label_col, "weight")
     feats = norm.transform(scale.transform(cv.transform(docs))).join(F.broadcast(weights), label_col)
-    feats = feats.select("features", F.col(label_col).cast("double").alias("label"), "weight").persist()
+    # Every solver iteration is one pass over the cached features: spread them
+    # over at least the cluster's cores, whatever the upstream partitioning.
+    parts = max(spark.sparkContext.defaultParallelism, feats.rdd.getNumPartitions())
+    feats = feats.select("features", F.col(label_col).cast("double").alias("label"), "weight").repartition(parts).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=1.0 / (C * n_docs),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
                             family="binomial")

@@ -122,9 +122,15 @@ def stream_hourly_class_counts(spark: SparkSession, tables_dir: str, out: str |
     stream = stream_table(spark, tables_dir, "corpus_rows", max_files_per_trigger)
     once = _valid_hours(stream).withWatermark("written_at", LATENESS).dropDuplicatesWithinWatermark(["row_id"])
     sink = f"{root}/closed_windows"
-    _run(_hourly(once).writeStream.outputMode("append").format("parquet").option("path", sink), f"{root}/checkpoint")
+    q = _run(_hourly(once).writeStream.outputMode("append").format("parquet").option("path", sink), f"{root}/checkpoint")
     closed = spark.read.schema("window_start timestamp, label int, n bigint").parquet(sink)
-    rows = _valid_hours(read_table(spark, tables_dir, "corpus_rows")).dropDuplicates(["row_id"])
+    rows = read_table(spark, tables_dir, "corpus_rows")
+    watermark = ((q.lastProgress or {}).get("eventTime") or {}).get("watermark")
+    if watermark and not watermark.startswith("1970-01-01"):
+        # Only windows ending after the watermark can still be open; the
+        # filter reaches the Parquet scan, so older row groups are skipped.
+        rows = rows.where(F.col("written_at") >= F.to_timestamp(F.lit(watermark)) - F.expr("INTERVAL 2 HOURS"))
+    rows = _valid_hours(rows).dropDuplicates(["row_id"])
     still_open = _hourly(rows).join(closed.select("window_start", "label"), ["window_start", "label"], "left_anti")
     return closed.unionByName(still_open)
 
