@@ -182,3 +182,20 @@ FROM ood_texts WHERE text IS NOT NULL AND generated IS NOT NULL
 """
 
 CSV_ROUND_TRIP_CORPUS_SQL = "SELECT row_id, text, generated, prompt_name FROM corpus_rows"
+
+
+def prompt_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per writing prompt of the clean corpus: rows, machine-written rows and their share.
+
+    A prompt answered almost only by one class lets a classifier learn the
+    prompt instead of the authorship; this table shows where that can happen.
+    """
+    clean = cleaning.clean_corpus(read_raw_corpus(spark, tables_dir), with_prompt=True)
+    agg = clean.groupBy("prompt_name").agg(F.count(F.lit(1)).alias("n"), F.sum("label").cast("bigint").alias("n_machine"))
+    return agg.withColumn("machine_share", F.col("n_machine") / F.col("n"))
+
+
+PROMPT_CLASS_BALANCE_SQL = RAW_ANNOTATED_SQL + """
+SELECT prompt_name, count(*) AS n, CAST(sum(label) AS BIGINT) AS n_machine, sum(label) / count(*) AS machine_share
+FROM clean_corpus GROUP BY prompt_name
+"""

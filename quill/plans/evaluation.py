@@ -494,3 +494,27 @@ SELECT run_id, split, (tp + tn) / n AS accuracy,
        average_ai_probability, [[tn, fp], [fn, tp]] AS confusion_matrix
 FROM lin
 """
+
+
+def test_calibration(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability table of each run's test predictions at its selected step.
+
+    Class-1 probabilities fall into ``bins`` equal-width bins; per bin, the
+    mean predicted probability against the observed share of class 1. A
+    well-calibrated run has the two close in every bin.
+    """
+    preds = ev.scored_predictions(_preds(spark, tables_dir))
+    best = ev.selected_steps(ev.with_macro(ev.confusion_counts(preds)))
+    test = preds.where(F.col("split") == "test").join(best.select("run_id", F.col("best_step").alias("step")), ["run_id", "step"])
+    b = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return test.groupBy("run_id", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("positive_rate"))
+
+
+TEST_CALIBRATION_SQL = SCORED_METRICS_SQL + """
+SELECT s.run_id, CAST(least(floor(s.probability * 10), 9) AS INTEGER) AS bin, count(*) AS n,
+       avg(s.probability) AS mean_probability, avg(s.label) AS positive_rate
+FROM s JOIN chosen ON s.run_id = chosen.run_id AND s.step = chosen.best_step AND s.split = 'test'
+GROUP BY ALL
+"""

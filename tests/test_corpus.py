@@ -13,6 +13,8 @@ CASES = [
     ("clean_texts", corpus.clean_texts, corpus.CLEAN_TEXTS_SQL),
     ("read_raw_corpus", corpus.read_raw_corpus_job, corpus.READ_RAW_CORPUS_SQL),
     ("csv_round_trip_corpus", corpus.csv_round_trip_corpus, corpus.CSV_ROUND_TRIP_CORPUS_SQL),
+    ("load_ood_split", corpus.load_ood_split, corpus.LOAD_OOD_SPLIT_SQL),
+    ("prompt_class_balance", corpus.prompt_class_balance, corpus.PROMPT_CLASS_BALANCE_SQL),
 ]
 
 

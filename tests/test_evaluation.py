@@ -23,6 +23,7 @@ CASES = [
     ("run_slugs", ev.run_slugs, ev.RUN_SLUGS_SQL),
     ("metrics_by_prompt", ev.metrics_by_prompt, ev.METRICS_BY_PROMPT_SQL),
     ("read_run_predictions", ev.read_run_predictions, ev.READ_RUN_PREDICTIONS_SQL),
+    ("test_calibration", ev.test_calibration, ev.TEST_CALIBRATION_SQL),
 ]
 
 
