@@ -56,8 +56,11 @@ def embedding_coverage(index: DataFrame, lines: DataFrame, dim: int = DIM) -> Da
     words = F.broadcast(index.select("word"))
     hits = lines.withColumn("word", first_field()).join(words, "word", "left_semi")
     parsed = parse_vector_lines(hits.select("line_no", "line"), dim).where(F.col("reason").isNull())
-    found = parsed.agg(F.count(F.lit(1)).alias("matched"), F.count_distinct("word").alias("distinct_found"))
-    size = index.agg(F.count(F.lit(1)).alias("vocab_size"))
-    return found.crossJoin(size).select(
-        "matched", "vocab_size", "distinct_found",
-        (F.col("distinct_found") / F.col("vocab_size")).alias("share"))
+    per_word = parsed.groupBy("word").agg(F.count(F.lit(1)).alias("lines"))
+    joined = index.select("word").join(per_word, "word", "left")
+    summary = joined.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("matched"),
+        F.count(F.lit(1)).alias("vocab_size"),
+        F.count("lines").alias("distinct_found"),
+    )
+    return summary.withColumn("share", F.col("distinct_found") / F.col("vocab_size"))
