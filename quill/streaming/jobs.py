@@ -23,7 +23,10 @@ from quill.streaming.sources import stream_table
 LATENESS = "72 hours"
 REDELIVERY_HORIZON = "96 hours"
 
-CLEAN_SCHEMA = "row_id bigint, text string, label int, prompt_name string, written_at timestamp"
+CLEAN_SCHEMA = "row_id bigint, text string, label int, prompt_name string, written_at timestamp, text_bucket int"
+# The durable clean table is partitioned by a hash bucket of the text, so a
+# micro-batch reads back only the buckets its own texts fall in.
+TEXT_BUCKETS = 256
 QUARANTINE_SCHEMA = "row_id bigint, reason string, generated string, text string"
 
 
@@ -52,12 +55,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, ledger: BatchLedger) -> None:
     valid = annotated.where(F.col("reason").isNull()).select(
         "row_id", F.col("clean").alias("text"), "label", "prompt_name", "written_at")
     firsts = cleaning.first_row_per_text(valid, carry=("label", "prompt_name", "written_at"))
-    known = ledger.read("clean", CLEAN_SCHEMA).select("text")
-    new_clean = firsts.join(known, "text", "left_anti").select("row_id", "text", "label", "prompt_name", "written_at")
+    firsts = firsts.withColumn("text_bucket", F.pmod(F.xxhash64("text"), F.lit(TEXT_BUCKETS)).cast("int")).persist()
+    touched = [r.text_bucket for r in firsts.select("text_bucket").distinct().collect()]  # at most TEXT_BUCKETS
+    known = ledger.read("clean", CLEAN_SCHEMA).where(F.col("text_bucket").isin(touched)).select("text_bucket", "text")
+    new_clean = firsts.join(known, ["text_bucket", "text"], "left_anti").select(
+        "row_id", "text", "label", "prompt_name", "written_at", "text_bucket")
     rejected = annotated.where(F.col("reason").isNotNull()).select("row_id", "reason", "generated", "text")
     seen = ledger.read("quarantine", QUARANTINE_SCHEMA).select("row_id")
     new_rejected = rejected.dropDuplicates(["row_id"]).join(seen, "row_id", "left_anti")
-    ledger.write(batch_id, {"clean": new_clean, "quarantine": new_rejected})
+    ledger.write(batch_id, {"clean": new_clean, "quarantine": new_rejected}, partition_by={"clean": ["text_bucket"]})
+    firsts.unpersist()
     annotated.unpersist()
 
 

@@ -30,13 +30,17 @@ class BatchLedger:
         commits = self._commits()
         return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
 
-    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
+    def write(self, batch_id: int, tables: dict[str, DataFrame],
+              partition_by: dict[str, list[str]] | None = None) -> bool:
         """Write ``tables`` for ``batch_id`` once; returns False if it was already committed."""
         if self.is_committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/data/{name}/batch_id={batch_id}/attempt={attempt}")
+            writer = df.write.mode("errorifexists")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{self.root}/data/{name}/batch_id={batch_id}/attempt={attempt}")
         record = self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return True
