@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quill.operators import approx, cleaning, embeddings
 from quill.operators import features as fx
-from quill.plans.corpus import load_clean_corpus
+from quill.plans.corpus import RAW_ANNOTATED_SQL, load_clean_corpus
+from quill.plans.features import WORD_INDEX_SQL, terms_cte
 from quill.session import new_output_dir
 from quill.sources.corpus import read_raw_corpus
 from quill.sources.tables import read_table
@@ -51,8 +52,6 @@ def approx_token_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # Reference SQL (DuckDB dialect).
-from quill.plans.features import WORD_INDEX_SQL, terms_cte  # noqa: E402
-from quill.plans.corpus import RAW_ANNOTATED_SQL  # noqa: E402
 
 VECTOR_LINES_SQL = r"""
 , vl AS (

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quill.functions.text import clean_text
 from quill.operators import cleaning, evaluation as ev, linear
+from quill.plans.corpus import RAW_ANNOTATED_SQL
+from quill.plans.evaluation import SCORED_METRICS_SQL
 from quill.session import new_output_dir
 from quill.sources.tables import read_table
 from quill.streaming.ledger import BatchLedger
@@ -175,8 +177,6 @@ def stream_run_metrics(spark: SparkSession, tables_dir: str, out: str | None = N
 
 
 # Reference SQL (DuckDB dialect): what each job holds once the whole table has arrived.
-from quill.plans.corpus import RAW_ANNOTATED_SQL  # noqa: E402
-from quill.plans.evaluation import SCORED_METRICS_SQL  # noqa: E402
 
 STREAM_INGEST_CORPUS_SQL = RAW_ANNOTATED_SQL + "SELECT row_id, text, label, prompt_name, written_at FROM clean_corpus"
 

@@ -14,7 +14,7 @@ ZS = "".join(chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) ==
 WORD_SPLIT = re.compile("[ \t\n\r" + ZS + "]+")
 
 
-def _reference_pieces(text, vocab):
+def _plain_python_pieces(text, vocab):
     unk = vocab["[UNK]"]
     kept = "".join(c for c in text if not (c in "\x00\ufffd" or (unicodedata.category(c) in ("Cc", "Cf") and c not in "\t\n\r")))
     words = [w for w in WORD_SPLIT.split(kept) if w]
@@ -39,7 +39,7 @@ def test_encoding_matches_plain_python(spark, sf001):
     enc = {r.row_id: r for r in sp.encode_subwords(spark, sf001).collect()}
     assert set(enc) == set(texts)
     for rid, text in list(texts.items())[:300]:
-        p = _reference_pieces(text, vocab)
+        p = _plain_python_pieces(text, vocab)
         body = [vocab["[CLS]"]] + p[:254] + [vocab["[SEP]"]]
         want = body + [vocab["[PAD]"]] * (256 - len(body))
         assert enc[rid].input_ids == want
@@ -51,7 +51,7 @@ def test_overflow_counts_match_encoding(spark, sf001):
     texts = [(r.text, r.label) for r in load_clean_corpus(spark, sf001).collect()]
     want = {}
     for t, y in texts:
-        n = len(_reference_pieces(t, vocab))
+        n = len(_plain_python_pieces(t, vocab))
         d = want.setdefault(y, [0, 0, 0, 0])
         d[0] += 1; d[1] += n > 254; d[2] += n > 508; d[3] = max(d[3], n)
     got = {r.label: [r.docs, r.truncated_256, r.over_510, r.max_pieces] for r in sp.subword_budget_overflow(spark, sf001).collect()}
