@@ -44,6 +44,7 @@ def test_gradient_is_near_zero(spark, sf001):
 
 
 def test_separable_data_is_learned(spark):
+    # Made-up texts for the test: two disjoint word sets, one per class.
     rows = [(i, ("alpha beta gamma " if i % 2 else "delta epsilon zeta ") * 3 + f"w{i}", i % 2) for i in range(60)]
     df = spark.createDataFrame(rows, "row_id long, text string, label int")
     table, _ = linear.fit_tfidf_logistic_regression(df, min_df=2)
