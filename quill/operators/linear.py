@@ -145,6 +145,7 @@ def vocabulary_coverage(docs: DataFrame, models: DataFrame, text_col: str = "tex
 def balanced_class_weights(train: DataFrame, label_col: str = "label") -> DataFrame:
     """``weight_c = N / (k * n_c)`` for the k classes present."""
     counts = train.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
+    # One row per label: the unpartitioned window sees at most two rows.
     whole = Window.partitionBy()
     return counts.select(label_col, "n", (F.sum("n").over(whole) / (F.count(F.lit(1)).over(whole) * F.col("n"))).alias("weight"))
 
