@@ -89,13 +89,20 @@ def fit_word_index(docs: DataFrame, max_vocab: int = 50000, text_col: str = "tex
     Words are lower-cased white-space tokens with punctuation attached. A tie
     in frequency goes to the word seen first (smallest row id, then position).
     """
-    words = docs.select("row_id", F.posexplode_outer(whitespace_words(text_col)).alias("pos", "word")).where(F.col("word").isNotNull())
-    stats = words.groupBy("word").agg(
-        F.count(F.lit(1)).alias("freq"),
-        F.min(F.struct("row_id", "pos")).alias("first"),
+    local = per_document(docs.select("row_id", text_col))
+    words = local.select("row_id", F.posexplode_outer(whitespace_words(text_col)).alias("pos", "word")).where(F.col("word").isNotNull())
+    # Per document first (no exchange: documents are partitioned by row_id),
+    # then per word. Every buffer is fixed-width, so both are hash aggregations,
+    # and row ids are unique, so the first position of the first row is exact.
+    per_doc = words.groupBy("row_id", "word").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("pos"))
+    stats = per_doc.groupBy("word").agg(
+        F.sum("n").alias("freq"),
+        F.min("row_id").alias("first_row"),
+        F.min_by("pos", "row_id").alias("first_pos"),
     )
-    top = stats.orderBy(F.col("freq").desc(), F.col("first")).limit(max_vocab - 2)
-    ranked = top.withColumn("word_id", (F.row_number().over(Window.orderBy(F.col("freq").desc(), F.col("first"))) + 1).cast("int"))
+    order = [F.col("freq").desc(), F.col("first_row"), F.col("first_pos")]
+    top = stats.orderBy(*order).limit(max_vocab - 2)
+    ranked = top.withColumn("word_id", (F.row_number().over(Window.orderBy(*order)) + 1).cast("int"))
     reserved = docs.sparkSession.createDataFrame([(PAD, 0, 0), (UNK, 1, 0)], "word string, word_id int, freq bigint")
     return reserved.unionByName(ranked.select("word", "word_id", F.col("freq").cast("bigint")))
 

@@ -25,3 +25,13 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, duck, sf001, name, job, sql):
     assert_same(job(spark, sf001), duck, sql)
+
+
+def test_word_index_ties_go_to_the_first_word(spark):
+    from quill.operators import features as fx
+
+    docs = spark.createDataFrame([(1, "b a B"), (2, "c a d!"), (3, "")], "row_id long, text string")
+    index = {r.word: r.word_id for r in fx.fit_word_index(docs, max_vocab=5).collect()}
+    assert index == {"<PAD>": 0, "<UNK>": 1, "b": 2, "a": 3, "c": 4}
+    enc = {r.row_id: r.ids for r in fx.encode_sequences(docs, fx.fit_word_index(docs, 5), max_len=4).collect()}
+    assert enc == {1: [2, 3, 2, 0], 2: [4, 3, 1, 0], 3: [0, 0, 0, 0]}
