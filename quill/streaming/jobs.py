@@ -28,7 +28,7 @@ REDELIVERY_HORIZON = "96 hours"
 CLEAN_SCHEMA = "row_id bigint, text string, label int, prompt_name string, written_at timestamp, text_bucket int"
 # The durable clean table is partitioned by a hash bucket of the text, so a
 # micro-batch reads back only the buckets its own texts fall in.
-TEXT_BUCKETS = 256
+TEXT_BUCKETS = 32
 QUARANTINE_SCHEMA = "row_id bigint, reason string, generated string, text string"
 
 
@@ -61,7 +61,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, ledger: BatchLedger) -> None:
     touched = [r.text_bucket for r in firsts.select("text_bucket").distinct().collect()]  # at most TEXT_BUCKETS
     known = ledger.read("clean", CLEAN_SCHEMA).where(F.col("text_bucket").isin(touched)).select("text_bucket", "text")
     new_clean = firsts.join(known, ["text_bucket", "text"], "left_anti").select(
-        "row_id", "text", "label", "prompt_name", "written_at", "text_bucket")
+        "row_id", "text", "label", "prompt_name", "written_at", "text_bucket").repartition("text_bucket")
     rejected = annotated.where(F.col("reason").isNotNull()).select("row_id", "reason", "generated", "text")
     seen = ledger.read("quarantine", QUARANTINE_SCHEMA).select("row_id")
     new_rejected = rejected.dropDuplicates(["row_id"]).join(seen, "row_id", "left_anti")
