@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quill.llm.columns import id_and_text
+from quill.llm.columns import id_and_text, slices
 
 # A pair that occurs several times in a piece is contracted everywhere in one
 # step; of overlapping occurrences, as in "aaa", every second one.
@@ -185,21 +185,13 @@ def _coder(ranks: Ranks) -> Coder:
     return _coders[key]
 
 
-def _slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Batches of bounded size; a larger one holds a single row."""
-    for batch in batches:
-        rows = max(1, batch.num_rows * most_bytes // max(1, batch[column].nbytes))
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def encode_texts(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids`` of every document; a null or empty text has no ids."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in _slices(batches, "text"):
+        for batch in slices(batches, "text"):
             ids = coder.encode(batch["text"].to_pylist())
             offsets = np.cumsum([0, *[len(i) // 4 for i in ids]], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
@@ -214,7 +206,7 @@ def decode_ids(coded: DataFrame, ranks: Ranks) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in _slices(batches, "ids"):
+        for batch in slices(batches, "ids"):
             lists = [np.empty(0, np.int32) if ids.values is None else ids.values.to_numpy() for ids in batch["ids"]]
             decoded = pa.array(coder.decode(lists), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], decoded], ["doc_id", "ids", "decoded"])

@@ -11,6 +11,9 @@ Packing works on a buffer of documents within each task and needs no shuffle.
 
 from __future__ import annotations
 
+import hashlib
+import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +21,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from quill.llm.columns import id_and_text
+from quill.llm.columns import id_and_text, slices
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 # Distinct words whose ids a task remembers at a time.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 def balance(lengths: list[int], capacity: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -71,21 +74,31 @@ class WordIds:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        if new := list(set().union(*split).difference(known)):
+            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            known.update(zip(new, [array("I", c.ids).tobytes() for c in coded]))
+        return [b"".join([known[w] for w in words]) for words in split]
+
+
+# A worker's tokenizers, so that later tasks know the words of earlier ones.
+_word_ids: dict[str, WordIds] = {}
+
+
+def _words_of(tokenizer_json: str) -> WordIds:
+    key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
+    if key not in _word_ids:
+        _word_ids[key] = WordIds(tokenizer_json)
+    return _word_ids[key]
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 4096, quadratic: float = 1 / 4096,
@@ -100,8 +113,10 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
     same sequences again.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        words, end = _words_of(shared.value), np.array([end_id], "<u4").tobytes()
         task, sequences = TaskContext.get().partitionId() << 36, 0
         held: list[tuple[int, bytes]] = []
         tokens = 0
@@ -118,9 +133,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
             names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                held.append((doc_id, words.encode(text.as_py()) + end))
+        for batch in slices(batches, "text"):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"].to_pylist())):
+                held.append((doc_id, ids + end))
                 tokens += len(held[-1][1]) // 4
                 if tokens >= capacity * buffer_sequences:
                     yield flush()

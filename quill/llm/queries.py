@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import byte_pairs, exact, packing, search, sharding
+from quill.llm import boilerplate, byte_pairs, exact, packing, search, sharding, substrings
 from quill.sources.tables import read_table
 
 # How the vocabulary of the byte-level rank files was split into pieces.
@@ -60,3 +60,17 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays, and how many there are."""
     return exact.mark_copies(read_table(spark, tables_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document 20-word windows repeat from earlier ones, and a digest of the rest."""
+    kept = substrings.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def without_site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's visible text without the lines that its host repeats on more than 30 % of its pages."""
+    pages = read_table(spark, tables_dir, "pages")
+    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    kept = boilerplate.drop_site_lines(pages, "page_id", F.when(host != "", host), boilerplate.visible_lines(F.col("html")))
+    return kept.withColumnRenamed("page_key", "page_id")

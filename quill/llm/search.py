@@ -94,7 +94,9 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int,
     blocks = -(-queries.count() // block_rows) or 1
 
     def dealt(rows: DataFrame, parts: int) -> DataFrame:
-        return rows.select("vec_id", "vector", F.size("vector").alias("dims"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"))
+        # Aliases make the columns of queries and vectors distinct where both come from one table.
+        return rows.select(F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"), F.size("vector").alias("dims"),
+                           F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"))
 
     def search(rows: Iterator[pa.Table], asking: Iterator[pa.Table]) -> Iterator[pa.Table]:
         rows, asking = pa.concat_tables(rows), pa.concat_tables(asking)
@@ -118,9 +120,9 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int,
     if shards > 1:
         work_root(vectors.sparkSession)  # a local session may not have a checkpoint folder yet
         first = first.checkpoint()
-        kth = first.groupBy("query_id").agg(F.count("*").alias("found"), F.min("score").alias("kth"))
+        kth = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"), F.min("score").alias("kth"))
         least = F.when(F.col("found") >= k, F.col("kth")).otherwise(F.lit(NO_SCORE)).cast("long")
-        others = (asking.join(kth, asking["vec_id"] == kth["query_id"], "left").withColumn("least", least)
+        others = (asking.join(kth, "vec_id", "left").withColumn("least", least)
                   .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(F.col("shard") != home))
         first = first.unionByName(visit(others.select(*asking.columns, "least", "shard")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
