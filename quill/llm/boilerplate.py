@@ -15,6 +15,8 @@ HIDDEN = r"(?is)<(script|style|template|noscript)\b.*?</\1\s*>|<!--.*?-->"
 LINE_TAGS = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form"
              r"|h[1-6]|head|header|hr|html|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
 OTHER_TAGS = r"<[a-zA-Z/!?][^>]*>"
+# Tasks over which the pages of one host are spread.
+SALTS = 32
 
 
 def visible_lines(html: Column) -> Column:
@@ -38,8 +40,8 @@ def drop_site_lines(pages: DataFrame, key: str, host: Column, lines: Column, mos
     (host null) and keep all lines. Rows that repeat a key count as pages.
 
     A host has at most (mean distinct lines of a page) / ``most`` such lines,
-    so its list is small; the join that brings it to the pages can be split for
-    a host with very many pages.
+    so its list is small. It is copied ``SALTS`` times, so that the pages of one
+    host meet it in as many tasks.
     """
     rows = pages.select(F.col(key).alias("page_key"), host.alias("host"), lines.alias("lines"))
     totals = rows.where(F.col("host").isNotNull()).groupBy("host").agg(F.count("*").alias("pages"))
@@ -50,6 +52,8 @@ def drop_site_lines(pages: DataFrame, key: str, host: Column, lines: Column, mos
                 .groupBy("host").agg(F.collect_list("line").alias("site_lines")))
     kept = F.when(F.col("site_lines").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: ~F.array_contains("site_lines", x)))
-    return (rows.join(repeated, "host", "left").withColumn("kept", kept)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("page_key"), F.lit(SALTS)))
+    copies = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return (salted.join(copies, ["host", "salt"], "left").withColumn("kept", kept)
             .select("page_key", "host", F.size("lines").alias("n_lines"), (F.size("lines") - F.size("kept")).alias("n_dropped"),
                     F.array_join("kept", "\n").alias("text")))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import boilerplate, byte_pairs, exact, packing, search, sharding, substrings
+from quill.llm import boilerplate, byte_pairs, exact, main_text, packing, search, sharding, substrings, toxicity
 from quill.sources.tables import read_table
 
 # How the vocabulary of the byte-level rank files was split into pieces.
@@ -68,9 +68,28 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def _held_out() -> Column:
+    """A fifth of the documents, whose labels are kept for tests."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score of every document, learned from the labels of documents that are not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    examples = toxicity.fit_examples(docs, read_table(spark, tables_dir, "labels").where(~_held_out()))
+    scores = toxicity.score_toxicity(docs, examples)
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
 def without_site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's visible text without the lines that its host repeats on more than 30 % of its pages."""
     pages = read_table(spark, tables_dir, "pages")
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     kept = boilerplate.drop_site_lines(pages, "page_id", F.when(host != "", host), boilerplate.visible_lines(F.col("html")))
     return kept.withColumnRenamed("page_key", "page_id")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, and its length in characters."""
+    pages = main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))

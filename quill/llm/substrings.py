@@ -18,55 +18,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quill.llm.columns import id_and_text, tasks_for
+from quill.llm.word_hashes import WordHashes, group_hashes, mixed
 
 # Words in a group whose hash can be a minimiser.
 GROUP_WORDS = 3
 # Words that a task buffers before it sends its strings.
-BUFFER_WORDS = 4_000_000
-# Distinct words whose hashes a task remembers at a time.
-REMEMBERED_WORDS = 1_000_000
+BUFFER_WORDS = 1_500_000
 # Parts of a bucket that are sorted one after another, to bound memory.
-PARTS = 8
+PARTS = 4
 
 PACKED = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("words", pa.large_binary())])
 RANGES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
-class WordHashes:
-    """64-bit hashes of words, each distinct word hashed once."""
-
-    def __init__(self) -> None:
-        self.known: dict[bytes, int] = {}
-
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = xxhash.xxh3_64_intdigest(word)
-        return np.fromiter((known[w] for w in words), np.uint64, len(words))
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """A bijective scrambling of 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def group_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every ``size`` consecutive word hashes, in order."""
-    count = max(0, len(words) - size + 1)
-    out = np.zeros(count, np.uint64)
-    for k in range(size):
-        out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + words[k:k + count])
-    return out
-
-
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` consecutive numbers."""
     have = 1
