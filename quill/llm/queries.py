@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import boilerplate, byte_pairs, exact, main_text, packing, search, sharding, substrings, toxicity
+from quill.llm import boilerplate, byte_pairs, exact, main_text, packing, search, sharding, similar, substrings, toxicity
 from quill.sources.tables import read_table
 
 # How the vocabulary of the byte-level rank files was split into pieces.
@@ -20,6 +20,12 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def word_tokenizer() -> str:
+    """The word-level tokenizer, whose words don't depend on the white space between them."""
+    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard and its place there, with shard row counts at most one apart."""
     data = F.col("text").cast("binary")
@@ -33,8 +39,7 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every tokenised document and its place in a training sequence of 4,096 tokens."""
-    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
-        pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), file.read(), END_ID)
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer(), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -68,7 +73,7 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """A fifth of the documents, whose labels are kept for tests."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
@@ -76,9 +81,9 @@ def _held_out() -> Column:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score of every document, learned from the labels of documents that are not held out."""
     docs = read_table(spark, tables_dir, "documents")
-    examples = toxicity.fit_examples(docs, read_table(spark, tables_dir, "labels").where(~_held_out()))
+    examples = toxicity.fit_examples(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
     scores = toxicity.score_toxicity(docs, examples)
-    return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
 def without_site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +98,8 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page, and its length in characters."""
     pages = main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the group that links of 80 % shingle similarity connect it to."""
+    return similar.similar_documents(read_table(spark, tables_dir, "documents"))

@@ -31,7 +31,7 @@ BUFFER_WORDS = 1_500_000
 # Parts of a bucket that are sorted one after another, to bound memory.
 PARTS = 4
 
-PACKED = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("words", pa.large_binary())])
+PACKED = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_words", pa.int64()), ("words", pa.large_binary())])
 RANGES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -101,16 +101,15 @@ def pack_buffer(docs: list[tuple[int, list[bytes]]], hashes: WordHashes, window:
     cuts = [0, *(np.flatnonzero(np.diff(key)) + 1).tolist(), len(key)]
     for a, b in zip(cuts, cuts[1:]):
         rows = sent[a:b]
-        table = pa.table([doc[rows], start[rows], pa.array(packed[rows], pa.large_binary())], schema=PACKED)
+        table = pa.table([doc[rows], start[rows], end[rows] - begin[rows], pa.array(packed[rows], pa.large_binary())], schema=PACKED)
         yield int(key[a]) // PARTS, int(key[a]) % PARTS, to_bytes(table)
 
 
 def repeated_windows(strings: pa.Table, hashes: WordHashes, window: int) -> pa.Table:
     """Ranges covered by windows that occur earlier among these strings; windows are told apart by 128 bits."""
-    split = [s.split() for s in strings["words"].to_pylist()]
-    lengths = np.array([len(s) for s in split])
-    words = hashes([w for s in split for w in s])
-    string_of = np.repeat(np.arange(len(split)), lengths)
+    lengths = strings["n_words"].to_numpy()
+    words = hashes(b" ".join(strings["words"].to_pylist()).split())
+    string_of = np.repeat(np.arange(len(lengths)), lengths)
     at = np.flatnonzero(string_of[:len(words) - window + 1] == string_of[window - 1:])
     one, two = group_hashes(words, window)[at], group_hashes(mixed(words + np.uint64(1)), window)[at]
     doc = strings["doc_id"].to_numpy()[string_of[at]]

@@ -21,7 +21,7 @@ class WordHashes:
             known.clear()
         for word in set(words).difference(known):
             known[word] = xxhash.xxh3_64_intdigest(word)
-        return np.fromiter((known[w] for w in words), np.uint64, len(words))
+        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -30,10 +30,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mixed(left[:len(right)] * np.uint64(0x9E3779B97F4A7C15) + right)
+
+
 def group_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every ``size`` consecutive word hashes, in order."""
-    count = max(0, len(words) - size + 1)
-    out = np.zeros(count, np.uint64)
-    for k in range(size):
-        out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + words[k:k + count])
+    """A hash of every ``size`` consecutive word hashes, in order, put together from groups of 1, 2, 4 and more words."""
+    if len(words) < size:
+        return np.empty(0, np.uint64)
+    out, have, power, width = None, 0, words, 1
+    while size:
+        if size & 1:
+            out = power if out is None else _joined(out, power[have:])
+            have += width
+        size >>= 1
+        if size:
+            power, width = _joined(power, power[width:]), 2 * width
     return out
