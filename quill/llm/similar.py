@@ -142,9 +142,6 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
     def close(common: Column, either: Column) -> Column:
         return 100 * common >= similarity * either
 
-    def sizes_fit(a: Column, b: Column) -> Column:
-        return 100 * F.least(a, b) >= similarity * F.greatest(a, b)
-
     frequent = (_first_pivots(texts, size, 1.25 * distance, np.empty(0, np.uint64)).select(F.explode_outer("pivots").alias("pivot"))
                 .groupBy("pivot").agg(F.count("*").alias("n")).where(F.col("pivot").isNotNull() & (F.col("n") > SMALL_REGION))
                 .orderBy(F.desc("n"), "pivot").limit(most_common).toPandas())
@@ -152,16 +149,22 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
     sketches = _saved(_first_pivots(texts, size, distance, common), "sketches")
 
     classes = sketches.where("n > 0").groupBy("n", "one", "two").agg(F.min("doc_id").alias("doc_id"))
-    regions = (sketches.select("doc_id", F.explode_outer("pivots").alias("pivot")).where("pivot is not null")
-               .groupBy("pivot").agg(F.count("*").alias("members"), F.min("doc_id").alias("centre")).where("members > 1"))
-    members = _saved(sketches.join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", "n", F.explode_outer("pivots").alias("pivot"))
-                     .join(regions, "pivot"), "regions")
-
-    few = members.where(F.col("members") <= SMALL_REGION)
-    other = few.select("pivot", F.col("doc_id").alias("b"), F.col("n").alias("nb"))
-    pairs = few.withColumnRenamed("doc_id", "a").join(other, "pivot").where((F.col("a") < F.col("b")) & sizes_fit(F.col("n"), F.col("nb")))
-    stars = members.where((F.col("members") > SMALL_REGION) & (F.col("centre") < F.col("doc_id")))
-    pairs = _saved(pairs.select("a", "b").union(stars.select("centre", "doc_id")).distinct(), "pairs")
+    # One exchange by pivot serves the sizes of the regions and their members.
+    copies = sketches.select("doc_id", "n", F.posexplode_outer("pivots").alias("at", "pivot")).where("pivot is not null").repartition("pivot")
+    regions = copies.groupBy("pivot").agg(F.count("*").alias("members"), F.min(F.struct("doc_id", "n", "at")).alias("centre")).where("members > 1")
+    members = _saved(copies.join(regions, "pivot").join(classes.select("doc_id"), "doc_id", "left_semi"), "regions")
+
+    def may_link(na: Column, at_a: Column, nb: Column, at_b: Column) -> Column:
+        """Whether two sets can be near if this is the first pivot they share: what stands before it is not in both."""
+        most = F.least(na - at_a, nb - at_b)
+        return close(most, na + nb - most)
+
+    few = members.where(F.col("members") <= SMALL_REGION).select("pivot", "doc_id", "n", "at")
+    pairs = few.toDF("pivot", "a", "na", "pa").join(few.toDF("pivot", "b", "nb", "pb"), "pivot").where(
+        (F.col("a") < F.col("b")) & may_link(F.col("na"), F.col("pa"), F.col("nb"), F.col("pb")))
+    stars = members.where((F.col("members") > SMALL_REGION) & (F.col("centre.doc_id") < F.col("doc_id"))
+                          & may_link(F.col("n"), F.col("at"), F.col("centre.n"), F.col("centre.at")))
+    pairs = _saved(pairs.select("a", "b").union(stars.select("centre.doc_id", "doc_id")).distinct(), "pairs")
     involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
     sets = _saved(_sets_of(texts.join(involved, "doc_id", "left_semi"), size), "shingle_sets")
     measured = _saved(_measured(pairs, sets), "measured_pairs")
@@ -170,16 +173,20 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
 
     # Large regions that are still in several components: pairs across them that the distances to the centre allow.
     away = measured.select(F.col("a").alias("centre"), F.col("b").alias("doc_id"), (1 - F.col("common") / F.col("either")).alias("away"))
-    large = (members.where(F.col("members") > SMALL_REGION).join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    large = (members.where(F.col("members") > SMALL_REGION).withColumn("centre", F.col("centre.doc_id")).join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("component", F.coalesce("component", "doc_id")))
     split = large.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("pivot")
     large = large.join(split, "pivot").join(away, ["centre", "doc_id"], "left").select(
-        "pivot", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), F.coalesce("away", F.lit(0.0)).alias("da"))
+        "pivot", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("at").alias("pa"), F.col("component").alias("ca"), "away")
     large = _saved(large, "open_regions")
-    across = large.join(large.toDF("pivot", "b", "nb", "cb", "db"), "pivot").where(
-        (F.col("ca") < F.col("cb")) & sizes_fit(F.col("na"), F.col("nb")) & (F.abs(F.col("da") - F.col("db")) <= distance + 1e-9))
+    across = large.join(large.toDF("pivot", "b", "nb", "pb", "cb", "far"), "pivot").where(
+        (F.col("ca") < F.col("cb")) & may_link(F.col("na"), F.col("pa"), F.col("nb"), F.col("pb"))
+        & F.coalesce(F.abs(F.col("away") - F.col("far")) <= distance + 1e-9, F.lit(True)))
+    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     across = _saved(across.select("a", "b").distinct().join(measured.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
     if not across.isEmpty():
+        new = across.select("a").union(across.select("b")).distinct().withColumnRenamed("a", "doc_id").join(sets.select("doc_id"), "doc_id", "left_anti")
+        sets = sets.union(_saved(_sets_of(texts.join(new, "doc_id", "left_semi"), size), "shingle_sets"))
         more = _saved(_measured(across, sets).where(close(F.col("common"), F.col("either"))).select("a", "b"), "links")
         if not more.isEmpty():
             links = links.union(more)
