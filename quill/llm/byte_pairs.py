@@ -71,7 +71,9 @@ GROUP BY doc ORDER BY doc
 
 SHORT_PIECE = 64
 # Distinct parts of texts that a worker remembers at a time, for each direction.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
+# Pieces that one query encodes; it holds the rows of all its steps.
+QUERY_PIECES = 32_768
 
 
 class Ranks:
@@ -107,7 +109,7 @@ class Coder:
         self.starts_word = starts_word
         self.coded: dict[str, bytes] = {}
         self.decoded: dict[bytes, bytes] = {}
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         left, right, merged = (pa.array(c) for c in ranks.merges.T)
         merges = pa.table({"left_id": left, "right_id": right, "merged": merged})
         vocabulary = pa.table({"id": pa.array(ranks.tokens.values(), pa.int32()), "hex": [t.hex() for t in ranks.tokens]})
@@ -134,8 +136,9 @@ class Coder:
             else:
                 (short if len(data) <= SHORT_PIECE else long)[piece] = data
         for some, query in ((short, ENCODE_SHORT_SQL), (long, ENCODE_SQL)):
-            if some:
-                self.coded.update(zip(some, self._merge(list(some.values()), query)))
+            names, data = list(some), list(some.values())
+            for at in range(0, len(some), QUERY_PIECES):
+                self.coded.update(zip(names[at:at + QUERY_PIECES], self._merge(data[at:at + QUERY_PIECES], query)))
 
     def _chunks(self, text: str) -> list[str]:
         """Parts of a text that the pattern splits as it splits the whole: it never joins two words, but may join white space."""
