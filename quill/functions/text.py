@@ -15,7 +15,7 @@ WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 NON_WHITE_SPACE_RUN = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
 
 # A plain decimal number: optional sign, digits, optional fraction and exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # TF-IDF tokens: maximal runs of two or more Unicode letters, numbers or underscores.
 TERM_TOKEN = r"[\p{L}\p{N}_]{2,}"

@@ -100,12 +100,12 @@ def cleaning_funnel(raw: DataFrame, by: str = "prompt_name") -> DataFrame:
     )
 
 
-def class_distribution(clean: DataFrame) -> DataFrame:
-    """Rows per label and their share of all rows."""
-    counts = clean.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    # One row per label: the unpartitioned window sees at most two rows.
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.select("label", "n", (F.col("n") / total).alias("share"))
+def class_distribution(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per label and their share of all rows, or of each group of ``by`` (such as the split)."""
+    counts = clean.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("n"))
+    # One row per group and label: without groups the window sees at most two rows.
+    total = F.sum("n").over(Window.partitionBy(*by))
+    return counts.select(*by, "label", "n", (F.col("n") / total).alias("share"))
 
 
 def label_spellings(raw: DataFrame) -> DataFrame:

@@ -22,13 +22,6 @@ from quill.operators.features import document_terms, fit_term_vocabulary, per_do
 
 TERM_COLUMNS = ("run_id", "term_id", "term", "idf", "coef")
 ALL_MODELS_TERM = ""  # never a real term: real terms have two or more characters
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows; otherwise leave
-    the join to a shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def model_tables(linear_terms: DataFrame, runs: DataFrame) -> DataFrame:
@@ -61,7 +54,7 @@ def term_counts(docs: DataFrame, models: DataFrame, text_col: str = "text", ever
     else:
         table = models.select(*TERM_COLUMNS, "intercept")
     occ = terms.select("row_id", *keep, F.posexplode_outer("terms").alias("pos", "term"))
-    joined = occ.join(checked_broadcast(table), "term")
+    joined = occ.join(F.broadcast(table), "term")  # at most 20,000 terms for each saved model
     # The term is a grouping key, not an aggregate, so every aggregation
     # buffer is fixed-width and Spark can use a hash aggregation.
     return joined.groupBy("row_id", *keep, "run_id", "term_id", "term").agg(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quill.operators.features import per_document
-from quill.operators.linear import checked_broadcast
 from quill.session import ship_package_with_tasks
 
 
@@ -26,7 +25,7 @@ def pooled_vectors(seqs: DataFrame, embeddings: DataFrame, dim: int) -> DataFram
     """
     local = per_document(seqs)
     toks = local.select("row_id", F.explode_outer("ids").alias("word_id")).where(F.col("word_id") != 0)
-    emb = checked_broadcast(embeddings.select(F.col("word_id").cast("bigint"), array_to_vector("vector").alias("v")))
+    emb = F.broadcast(embeddings.select(F.col("word_id").cast("bigint"), array_to_vector("vector").alias("v")))
     pooled = toks.join(emb, "word_id").groupBy("row_id").agg(Summarizer.mean(F.col("v")).alias("features"))
     zeros = array_to_vector(F.array_repeat(F.lit(0.0), dim))
     keep = [c for c in local.columns if c not in ("ids",)]

@@ -98,15 +98,18 @@ def load_ood_split(df: DataFrame, keep_extra: tuple[str, ...] = ("domain", "orig
 def read_labeled_csv(spark: SparkSession, path: str, text_col: str = "text", label_col: str = "generated") -> DataFrame:
     """Read a raw labelled CSV (header, multi-line fields) and pick text and label by name.
 
-    Row identity is the position in the files: a monotonically increasing id
-    assigned at the scan follows file order within each file.
+    Row ids follow the order of the files' paths, then the order of the records:
+    a multi-line file is read by one task, whose record numbers take the lower 33 bits.
     """
     reader = spark.read
     for k, v in CSV_READ_OPTIONS.items():
         reader = reader.option(k, v)
     df = reader.csv(path)
     require_columns(df, [text_col, label_col], path)
-    with_id = df.withColumn("row_id", F.monotonically_increasing_id())
+    path_of = df.select("*", F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("_record"))
+    paths = sorted(r[0] for r in df.select("_metadata.file_path").distinct().collect())
+    files = spark.createDataFrame([(p, n << 33) for n, p in enumerate(paths)], "_path string, _first long")
+    with_id = path_of.join(F.broadcast(files), "_path").withColumn("row_id", F.col("_first") + F.col("_record")).drop("_path", "_first", "_record")
     return select_raw_corpus(with_id, text_col, label_col)
 
 

@@ -21,9 +21,10 @@ from quill.streaming.ledger import BatchLedger
 from quill.streaming.sources import stream_table
 
 # Rows may be written up to 72 hours before rows that precede them, and a
-# repeated delivery arrives within the next 24 hours' worth of rows.
-LATENESS = "72 hours"
-REDELIVERY_HORIZON = "96 hours"
+# repeated delivery arrives within the next 24 hours' worth of rows. A row that
+# lies on the watermark is dropped, so the watermark stays an hour behind both.
+LATENESS = "73 hours"
+REDELIVERY_HORIZON = "97 hours"
 
 CLEAN_SCHEMA = "row_id bigint, text string, label int, prompt_name string, written_at timestamp, text_bucket int"
 # The durable clean table is partitioned by a hash bucket of the text, so a
@@ -122,7 +123,7 @@ def stream_hourly_class_counts(spark: SparkSession, tables_dir: str, out: str |
                                max_files_per_trigger: int = 1) -> DataFrame:
     """Valid rows per UTC hour of writing time and class, each row id once.
 
-    The stream emits a window only once the watermark (72 hours behind the
+    The stream emits a window only once the watermark (73 hours behind the
     latest writing time seen) has passed it, so no allowed late row can still
     change it. When the input has all arrived, the windows still open are
     final too; they are added from the same rows read as a batch.

@@ -18,6 +18,9 @@ CASES = [
 ]
 
 
+from quill.functions.text import parse_label
+from quill.operators.cleaning import class_distribution
+from quill.sources.corpus import read_labeled_csv
 import pytest
 
 
@@ -42,3 +45,23 @@ def test_labeled_csv_and_splits(spark, tmp_path):
     assert set(splits.columns) == {"text", "label", "extra", "split"} and splits.count() == 2
     with pytest.raises(ValueError, match="generated"):
         load_splits(spark, {"test": str(tmp_path / "test")}, label_col="generated_x")
+
+
+def test_labels_end_with_the_number(spark):
+    """Made-up spellings; a line end after the number is no part of a plain decimal."""
+    spellings = {"1": 1, "0": 0, "1.7": 1, "-0.5": 0, "1e0": 1, "1\n": None, "0\r\n": None, "2": None, "1d": None, "": None}
+    rows = spark.createDataFrame([(s,) for s in spellings], "raw string")
+    assert {r.raw: r.label for r in rows.select("raw", parse_label("raw").alias("label")).collect()} == spellings
+
+
+def test_csv_rows_follow_the_order_of_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("text,generated\n" + "".join(f"a{i},0\n" for i in range(3)))
+    (tmp_path / "b.csv").write_text("text,generated\n" + "".join(f"b{i},1\n" for i in range(500)))
+    texts = [r.text for r in read_labeled_csv(spark, str(tmp_path)).orderBy("row_id").collect()]
+    assert texts == [f"a{i}" for i in range(3)] + [f"b{i}" for i in range(500)]
+
+
+def test_class_distribution_by_split(spark):
+    rows = spark.createDataFrame([("train", 0), ("train", 1), ("train", 1), ("test", 0)], "split string, label int")
+    got = {(r.split, r.label): (r.n, round(r.share, 3)) for r in class_distribution(rows, by=("split",)).collect()}
+    assert got == {("train", 0): (1, 0.333), ("train", 1): (2, 0.667), ("test", 0): (1, 1.0)}

@@ -64,3 +64,9 @@ def test_truncation_keeps_short_texts(spark, sf001):
     for r in out:
         if not r.truncated:
             assert r.text == texts[r.row_id]
+
+
+def test_cut_texts_fit_the_budget(spark, sf001):
+    vocab = sp._vocab(spark, sf001)
+    cut = [r.text for r in sp.truncate_to_token_budget(spark, sf001).collect() if r.truncated]
+    assert cut and max(len(_plain_python_pieces(t, vocab)) for t in cut) <= 508
