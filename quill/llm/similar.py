@@ -178,10 +178,14 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
     split = large.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("pivot")
     large = large.join(split, "pivot").join(away, ["centre", "doc_id"], "left").select(
         "pivot", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("at").alias("pa"), F.col("component").alias("ca"), "away")
+    # The pivots before this one tell whether two members meet here first, so that a pair is made once.
+    large = large.join(sketches.select(F.col("doc_id").alias("a"), "pivots"), "a").select(
+        "pivot", "a", "na", "pa", "ca", "away", F.slice("pivots", F.lit(1), F.col("pa")).alias("before"))
     large = _saved(large, "open_regions")
-    across = large.join(large.toDF("pivot", "b", "nb", "pb", "cb", "far"), "pivot").where(
+    across = large.join(large.toDF("pivot", "b", "nb", "pb", "cb", "far", "earlier"), "pivot").where(
         (F.col("ca") < F.col("cb")) & may_link(F.col("na"), F.col("pa"), F.col("nb"), F.col("pb"))
-        & F.coalesce(F.abs(F.col("away") - F.col("far")) <= distance + 1e-9, F.lit(True)))
+        & F.coalesce(F.abs(F.col("away") - F.col("far")) <= distance + 1e-9, F.lit(True))
+        & ~F.arrays_overlap("before", "earlier"))
     across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     across = _saved(across.select("a", "b").distinct().join(measured.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
     if not across.isEmpty():
