@@ -11,9 +11,10 @@ the first ``distance * n + 1``: a document is copied to the regions of these
 pivots and to no others.
 
 Inside a region with many documents, the one with the smallest id is the next
-pivot. Its exact distances link most of the region at once. What is left in
-separate components is compared only where the distances to the pivot differ by
-no more than the triangle inequality allows.
+pivot, and regions with the same one become one. Its exact distances link most
+of the region at once. What stays apart from it meets the whole region in cells
+of bounded size. A cell takes a document of its own as the last pivot, and the
+triangle inequality tells which distances to it two near documents can have.
 
 Documents with equal sets take part once.
 """
@@ -103,6 +104,63 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("either"))
 
 
+def links_in_cell(cell: pa.Table, similarity: int) -> pa.Table:
+    """``a, b``: links that put together the components of a cell's documents, as far as documents marked ``apart`` have them."""
+    ids, labels, lists = cell["doc_id"].to_numpy(), cell["component"].to_numpy().copy(), cell["shingles"].combine_chunks()
+    lengths = lists.value_lengths().to_numpy().astype(np.int64)
+    codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    held = np.zeros(codes.max() + 1, np.int32)
+
+    def shared(own: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        held[own] = 1
+        common = np.add.reduceat(held[codes], np.cumsum(lengths) - lengths)
+        held[own] = 0
+        return common
+
+    common = shared(codes[:lengths[0]], codes, lengths)
+    away = 1 - common / (lengths + lengths[0] - common)
+    order = np.argsort(away, kind="stable")
+    ends = np.cumsum(lengths)
+    codes = np.concatenate([codes[ends[i] - lengths[i]:ends[i]] for i in order])
+    ids, labels, lengths, away, apart = ids[order], labels[order], lengths[order], away[order], cell["apart"].to_numpy()[order]
+    ends = np.r_[0, np.cumsum(lengths)]
+    reach = 1 - similarity / 100 + 1e-9
+    lows, highs = np.searchsorted(away, away - reach), np.searchsorted(away, away + reach, "right")
+    found = []
+    for x in np.flatnonzero(apart):
+        low, high = lows[x], highs[x]
+        if (labels[low:high] == labels[x]).all():
+            continue
+        common = shared(codes[ends[x]:ends[x + 1]], codes[ends[low]:ends[high]], lengths[low:high])
+        near = low + np.flatnonzero(100 * common >= similarity * (lengths[low:high] + lengths[x] - common))
+        others, first = np.unique(labels[near], return_index=True)
+        found += [(ids[x], ids[y]) for y in near[first[others != labels[x]]]]
+        labels[np.isin(labels, others)] = labels[x]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _links_of_rest(large: DataFrame, found: DataFrame, sets: DataFrame, similarity: int, cell_shingles: int) -> DataFrame:
+    """Links between components of the same large region; ``large`` has ``centre, doc_id, n``.
+
+    A link between two components has an end that is not in the centre's. These
+    ends are cut into blocks, and the whole region into others; each pair of
+    blocks is a cell.
+    """
+    found = found.withColumnRenamed("node", "doc_id")
+    large = large.join(found, "doc_id", "left").join(found.toDF("centre", "main"), "centre", "left").select(
+        "centre", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"),
+        (F.coalesce("component", "doc_id") != F.coalesce("main", "centre")).alias("apart"))
+    blocks = large.groupBy("centre").agg(
+        F.ceil(F.sum(F.when(F.col("apart"), F.col("n"))) / cell_shingles).alias("lefts"), F.ceil(F.sum("n") / cell_shingles).alias("rights")).where("lefts > 0")
+    own, lefts, rights = F.xxhash64("doc_id"), F.col("lefts"), F.col("rights")
+    as_left = F.transform(F.sequence(F.lit(0).cast("long"), rights - 1), lambda right: F.pmod(own, lefts) * rights + right)
+    as_right = F.transform(F.sequence(F.lit(0).cast("long"), lefts - 1), lambda left: left * rights + F.pmod(own, rights))
+    cells = F.when(F.col("apart"), F.array_union(as_left, as_right)).otherwise(as_right)
+    placed = large.join(blocks, "centre").select("centre", "doc_id", "component", "apart", F.explode_outer(cells).alias("cell"))
+    return placed.join(sets, "doc_id").groupBy("centre", "cell").applyInArrow(lambda cell: links_in_cell(cell, similarity), "a long, b long").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` of an undirected graph with edges ``a, b``: the smallest node that links reach.
 
@@ -122,7 +180,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most_common: int = 1_000_000,
-                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      cell_shingles: int = 1 << 18, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every document.
 
     Two documents link if their shingle sets have a Jaccard similarity of at
@@ -132,7 +190,8 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
     nothing. Ids must be unique.
 
     Up to ``most_common`` frequent pivots are known to all tasks and come last
-    in the order of pivots; the result doesn't depend on it.
+    in the order of pivots, and a cell of a large region holds about
+    ``cell_shingles`` of either side; the result depends on neither.
     """
     spark = docs.sparkSession
     work_root(spark)
@@ -165,36 +224,15 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
     stars = members.where((F.col("members") > SMALL_REGION) & (F.col("centre.doc_id") < F.col("doc_id"))
                           & may_link(F.col("n"), F.col("at"), F.col("centre.n"), F.col("centre.at")))
     pairs = _saved(pairs.select("a", "b").union(stars.select("centre.doc_id", "doc_id")).distinct(), "pairs")
-    involved = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    large = _saved(members.where(F.col("members") > SMALL_REGION).select(F.col("centre.doc_id").alias("centre"), "doc_id", "n").distinct(), "large_regions")
+    involved = pairs.select("a").union(pairs.select("b")).union(large.select("doc_id")).distinct().withColumnRenamed("a", "doc_id")
     sets = _saved(_sets_of(texts.join(involved, "doc_id", "left_semi"), size), "shingle_sets")
-    measured = _saved(_measured(pairs, sets), "measured_pairs")
-    links = measured.where(close(F.col("common"), F.col("either"))).select("a", "b")
+    links = _saved(_measured(pairs, sets).where(close(F.col("common"), F.col("either"))).select("a", "b"), "links")
     found = components(links)
-
-    # Large regions that are still in several components: pairs across them that the distances to the centre allow.
-    away = measured.select(F.col("a").alias("centre"), F.col("b").alias("doc_id"), (1 - F.col("common") / F.col("either")).alias("away"))
-    large = (members.where(F.col("members") > SMALL_REGION).withColumn("centre", F.col("centre.doc_id")).join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")))
-    split = large.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("pivot")
-    large = large.join(split, "pivot").join(away, ["centre", "doc_id"], "left").select(
-        "pivot", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("at").alias("pa"), F.col("component").alias("ca"), "away")
-    # The pivots before this one tell whether two members meet here first, so that a pair is made once.
-    large = large.join(sketches.select(F.col("doc_id").alias("a"), "pivots"), "a").select(
-        "pivot", "a", "na", "pa", "ca", "away", F.slice("pivots", F.lit(1), F.col("pa")).alias("before"))
-    large = _saved(large, "open_regions")
-    across = large.join(large.toDF("pivot", "b", "nb", "pb", "cb", "far", "earlier"), "pivot").where(
-        (F.col("ca") < F.col("cb")) & may_link(F.col("na"), F.col("pa"), F.col("nb"), F.col("pb"))
-        & F.coalesce(F.abs(F.col("away") - F.col("far")) <= distance + 1e-9, F.lit(True))
-        & ~F.arrays_overlap("before", "earlier"))
-    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    across = _saved(across.select("a", "b").distinct().join(measured.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
-    if not across.isEmpty():
-        new = across.select("a").union(across.select("b")).distinct().withColumnRenamed("a", "doc_id").join(sets.select("doc_id"), "doc_id", "left_anti")
-        sets = sets.union(_saved(_sets_of(texts.join(new, "doc_id", "left_semi"), size), "shingle_sets"))
-        more = _saved(_measured(across, sets).where(close(F.col("common"), F.col("either"))).select("a", "b"), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            found = components(links)
+    more = _saved(_links_of_rest(large, found, sets, similarity, cell_shingles), "links")
+    if not more.isEmpty():
+        links = links.union(more)
+        found = components(links)
 
     ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
     classes = classes.select("n", "one", "two", F.col("doc_id").alias("node")).join(found, "node", "left").join(ends, "node", "left").select(

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from quill.llm import byte_pairs, exact, packing, queries, sharding, similar, substrings, toxicity
 
@@ -128,10 +129,27 @@ def test_similar_documents_in_a_large_region(spark):
         if i % 8:
             words[int(rng.integers(0, 60))] = f"new{i}"
         rows.append((i, " ".join(words)))
-    got = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), cell_shingles=500).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == similar_groups(dict(rows))
 
 
+def test_cells_link_what_comparing_all_pairs_links():
+    rng = np.random.default_rng(7)
+    sets = [np.flatnonzero(rng.random(60) < 0.85) for _ in range(50)]
+    cell = pa.table({"doc_id": range(50), "component": range(50), "apart": [i > 0 for i in range(50)], "shingles": [s.tolist() for s in sets]})
+    linked = similar.links_in_cell(cell, 80).to_pylist()
+
+    def groups(pairs):
+        group = list(range(50))
+        for a, b in pairs:
+            group = [group[a] if g == group[b] else g for g in group]
+        return {frozenset(i for i in range(50) if group[i] == g) for g in group}
+
+    near = [(a, b) for a in range(50) for b in range(a) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))]
+    assert 1 < len(groups(near)) < 50
+    assert groups((p["a"], p["b"]) for p in linked) == groups(near) and len(linked) < len(near)
+
+
 def test_toxicity_learns_marking_words(spark):
     """Made-up neutral texts; toxic ones hold one of two invented insults."""
     rng = np.random.default_rng(0)
