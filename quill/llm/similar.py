@@ -209,9 +209,10 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
 
     classes = sketches.where("n > 0").groupBy("n", "one", "two").agg(F.min("doc_id").alias("doc_id"))
     # One exchange by pivot serves the sizes of the regions and their members.
-    copies = sketches.select("doc_id", "n", F.posexplode_outer("pivots").alias("at", "pivot")).where("pivot is not null").repartition("pivot")
+    copies = sketches.join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", "n", F.posexplode_outer("pivots").alias("at", "pivot")).where(
+        "pivot is not null").repartition("pivot")
     regions = copies.groupBy("pivot").agg(F.count("*").alias("members"), F.min(F.struct("doc_id", "n", "at")).alias("centre")).where("members > 1")
-    members = _saved(copies.join(regions, "pivot").join(classes.select("doc_id"), "doc_id", "left_semi"), "regions")
+    members = _saved(copies.join(regions, "pivot"), "regions")
 
     def may_link(na: Column, at_a: Column, nb: Column, at_b: Column) -> Column:
         """Whether two sets can be near if this is the first pivot they share: what stands before it is not in both."""
