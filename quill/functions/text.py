@@ -35,6 +35,16 @@ def clean_text(c) -> Column:
     return F.regexp_replace(F.trim(collapsed), r"\x00", "")
 
 
+def fold_text(c) -> Column:
+    """Lower-case and delete all white space and zero-width spaces: what is left when spelling alone counts."""
+    return F.regexp_replace(F.lower(_col(c)), r"[\p{IsWhite_Space}\x1c-\x1f\u200b]+", "")
+
+
+def text_digest(c) -> Column:
+    """SHA-256 of a text: 32 bytes that stand for it where only equality counts."""
+    return F.unhex(F.sha2(_col(c), 256))
+
+
 def parse_label(c) -> Column:
     """Read a raw label: a plain decimal number truncated toward zero, if 0 or 1.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quill.functions.text import clean_text, parse_label
+from quill.functions.text import clean_text, fold_text, parse_label, text_digest
 
 # Rejection reasons, in the order they are tested.
 REASONS = ("null_text", "null_label", "bad_label", "empty_text")
@@ -56,6 +56,45 @@ def clean_corpus(raw: DataFrame, with_prompt: bool = True) -> DataFrame:
     return first_row_per_text(valid_rows(raw, keep=keep), carry).select("row_id", "text", *carry)
 
 
+def clean_keys(raw: DataFrame) -> DataFrame:
+    """``row_id, label`` of the clean corpus, for work that needs no text.
+
+    Texts are compared by digest, so 32 bytes a row are shuffled, not the text.
+    """
+    keyed = valid_rows(raw, keep=()).select(text_digest("text").alias("digest"), "row_id", "label")
+    firsts = keyed.groupBy("digest").agg(F.min("row_id").alias("row_id"), F.min_by("label", "row_id").alias("label"))
+    return firsts.select("row_id", "label")
+
+
+def with_clean_text(keys: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add the cleaned text to distinct rows of valid ``row_id``s, such as a drawn sample."""
+    rows = raw.select("row_id", "text").join(keys, "row_id").dropDuplicates(keys.columns)
+    return rows.select(*keys.columns, clean_text("text").alias("text"))
+
+
+def near_duplicate_pairs(clean: DataFrame) -> DataFrame:
+    """Pairs of clean texts that differ only in case or white space, by the labels of the two.
+
+    Always three rows, for the label pairs (0, 0), (0, 1) and (1, 1): ``pairs``
+    and ``texts``, the texts in at least one of them. Pairs are counted from
+    the size of each group of like texts, never listed.
+    """
+    groups = clean.groupBy(text_digest(fold_text("text")).alias("fold")).agg(
+        F.count_if(F.col("label") == 0).alias("a"), F.count_if(F.col("label") == 1).alias("b"))
+    a, b = F.col("a"), F.col("b")
+
+    def within(n):
+        return F.shiftright(n * (n - 1), 1), F.when(n > 1, n).otherwise(0)
+
+    kinds = {(0, 0): within(a), (0, 1): (a * b, F.when((a > 0) & (b > 0), a + b).otherwise(0)), (1, 1): within(b)}
+    totals = groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(f"{name}_{x}{y}")
+                          for (x, y), kind in kinds.items() for name, c in zip(("pairs", "texts"), kind)])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(x).alias("label_a"), F.lit(y).alias("label_b"),
+                 F.col(f"pairs_{x}{y}").alias("pairs"), F.col(f"texts_{x}{y}").alias("texts"))
+        for x, y in kinds])))
+
+
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Every valid row id once, cleaned, without text dedup."""
     return valid_rows(raw, keep=()).dropDuplicates(["row_id"])
@@ -130,7 +169,13 @@ def new_clean_rows(existing: DataFrame, increment_raw: DataFrame) -> DataFrame:
     """Rows of a raw increment that a clean table lacks: first row per new text.
 
     An increment row never displaces an existing row with the same text, so
-    merging the same increment twice adds nothing the second time.
+    merging the same increment twice adds nothing the second time. Of the
+    existing table only ``text_digest`` is read.
     """
-    firsts = first_row_per_text(valid_rows(increment_raw))
-    return firsts.join(existing.select("text"), "text", "left_anti").select("row_id", "text", "label", "prompt_name")
+    firsts = with_digest(first_row_per_text(valid_rows(increment_raw)))
+    return firsts.join(existing.select("text_digest"), "text_digest", "left_anti").select(firsts.columns)
+
+
+def with_digest(clean: DataFrame) -> DataFrame:
+    """Add ``text_digest``, by which later increments are compared with the table."""
+    return clean.withColumn("text_digest", text_digest("text"))

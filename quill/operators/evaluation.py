@@ -155,6 +155,40 @@ def best_steps(step_metrics: DataFrame) -> DataFrame:
     ).select("run_id", F.col("best.step").alias("best_step"), F.col("best.macro_f1").alias("val_macro_f1"), "steps")
 
 
+THRESHOLD_RANGES = 256
+
+
+def best_thresholds(scored: DataFrame) -> DataFrame:
+    """Per run, the margin above which predicting class 1 gives the highest macro-F1.
+
+    Candidates are 0 and every distinct margin; scores are compared after
+    rounding to 12 decimals, and a tie goes to the smallest absolute value,
+    then to the smaller one. The counts at each candidate are running sums,
+    taken over ranges of a run's margins and then within each range, so a
+    large run is spread over ``THRESHOLD_RANGES`` tasks.
+    """
+    rows = scored.select("run_id", "margin", (F.col("label") == 0).cast("int").alias("n0"), (F.col("label") == 1).cast("int").alias("n1"))
+    zero = rows.groupBy("run_id").agg(F.lit(0.0).alias("margin"), F.lit(0).alias("n0"), F.lit(0).alias("n1"))
+    margins = rows.unionByName(zero).groupBy("run_id", "margin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    cuts = [i / THRESHOLD_RANGES for i in range(1, THRESHOLD_RANGES)]
+    bounds = rows.groupBy("run_id").agg(F.percentile_approx("margin", cuts).alias("bounds"))
+    placed = margins.join(bounds, "run_id").withColumn(
+        "part", F.size(F.filter("bounds", lambda bound: bound < F.col("margin")))).drop("bounds")
+    earlier = Window.partitionBy("run_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    run = Window.partitionBy("run_id")
+    parts = placed.groupBy("run_id", "part").agg(F.sum("n0").alias("s0"), F.sum("n1").alias("s1")).select(
+        "run_id", "part", *[c for i in "01" for c in (
+            F.coalesce(F.sum(f"s{i}").over(earlier), F.lit(0)).alias(f"before{i}"), F.sum(f"s{i}").over(run).alias(f"all{i}"))])
+    upto = Window.partitionBy("run_id", "part").orderBy("margin")
+    at = placed.join(parts, ["run_id", "part"]).select(
+        "run_id", "margin", "all0", "all1", *[(F.col(f"before{i}") + F.sum(f"n{i}").over(upto)).alias(f"below{i}") for i in "01"])
+    macro = macro_from_counts(_c("below0"), _c("all0") - _c("below0"), _c("below1"), _c("all1") - _c("below1"))["macro_f1"]
+    judged = at.select("run_id", "margin", macro.alias("f1"))
+    order = F.struct(F.round("f1", 12), -F.abs("margin"), -F.col("margin"))
+    return judged.groupBy("run_id").agg(F.max_by(F.struct("margin", "f1"), order).alias("best")).select(
+        "run_id", F.col("best.margin").alias("margin_threshold"), F.col("best.f1").alias("val_macro_f1"))
+
+
 def split_metrics(preds: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
     """Counts and all summary metrics per group, from raw saved predictions."""
     return with_macro(confusion_counts(scored_predictions(preds), by))

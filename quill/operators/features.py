@@ -46,33 +46,38 @@ def document_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return tok.withColumn("terms", F.concat("_tokens", adjacent_pairs(F.col("_tokens")))).drop("_tokens")
 
 
-def term_statistics(doc_terms: DataFrame) -> DataFrame:
+def term_statistics(doc_terms: DataFrame, label_col: str | None = None) -> DataFrame:
     """Per term: ``cf`` (occurrences) and ``df`` (documents containing it), in one pass.
 
     Each document emits its occurrences and, separately, its distinct terms;
-    one hash aggregation with map-side combining sums both.
+    one hash aggregation with map-side combining sums both. With ``label_col``,
+    ``df_1`` counts the documents of class 1 among ``df``.
     """
+    label = [label_col] if label_col else []
+    of_class_1 = [F.sum(F.when(F.col(c) == 1, F.col("d")).otherwise(0)).cast("bigint").alias("df_1") for c in label]
     tagged = F.concat(
         F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("d"))),
         F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d"))),
     )
-    exploded = doc_terms.select(F.inline_outer(tagged)).where(F.col("term").isNotNull())
-    return exploded.groupBy("term").agg(F.sum("o").cast("bigint").alias("cf"), F.sum("d").cast("bigint").alias("df"))
+    exploded = doc_terms.select(*label, F.inline_outer(tagged)).where(F.col("term").isNotNull())
+    return exploded.groupBy("term").agg(F.sum("o").cast("bigint").alias("cf"), F.sum("d").cast("bigint").alias("df"),
+                                        *of_class_1)
 
 
 def fit_term_vocabulary(doc_terms: DataFrame, n_docs: int, min_df: int = 5, max_df: float = 0.9,
-                        max_features: int = 20000) -> DataFrame:
+                        max_features: int = 20000, label_col: str | None = None) -> DataFrame:
     """Keep terms with ``min_df <= df <= max_df * N``, then the ``max_features`` largest by cf.
 
     Ties at the cut go to the smaller term in code-point order. Kept terms are
     numbered from 0 in code-point order. Raises when nothing qualifies.
+    ``label_col`` adds ``df_1``, as in ``term_statistics``.
     """
-    stats = term_statistics(doc_terms).where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df * n_docs)))
+    stats = term_statistics(doc_terms, label_col).where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df * n_docs)))
     top = stats.orderBy(F.col("cf").desc(), F.col("term")).limit(max_features)
     # At most max_features rows, so one ordered window is cheap.
     vocab = top.withColumn("term_id", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
     # At most max_features rows: cache it so the check below and later use share one pass.
-    vocab = vocab.select("term", "term_id", "cf", "df").persist()
+    vocab = vocab.select("term", "term_id", "cf", "df", *(["df_1"] if label_col else [])).persist()
     if vocab.isEmpty():
         raise ValueError("empty vocabulary: no term meets the document-frequency bounds")
     return vocab

@@ -21,6 +21,7 @@ from quill.functions.metrics import sigmoid
 from quill.operators.features import document_terms, fit_term_vocabulary, per_document, smooth_idf
 
 TERM_COLUMNS = ("run_id", "term_id", "term", "idf", "coef")
+DOCS_PER_PARTITION = 2048  # of a fit; some ten megabytes of sparse features
 ALL_MODELS_TERM = ""  # never a real term: real terms have two or more characters
 
 
@@ -39,22 +40,28 @@ def _with_all_models_entry(models: DataFrame) -> DataFrame:
 
 
 def term_counts(docs: DataFrame, models: DataFrame, text_col: str = "text", every_model: bool = True,
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                keep: tuple[str, ...] = (), runs_col: str | None = None) -> DataFrame:
     """Per document, model and known term: count, first position, idf, coef, intercept.
 
+    ``runs_col`` names an array column with the runs whose models apply to the
+    document; without it all do.
+
     With ``every_model`` each document also has one zero-weight row (term_id -1)
     per model. Documents are hash-partitioned by row_id first, so both the
     counting and later per-document steps run without another exchange.
     """
-    local = per_document(docs.select("row_id", text_col, *keep))
-    terms = document_terms(local, text_col).select("row_id", *keep, "terms")
+    runs = [runs_col] if runs_col else []
+    local = per_document(docs.select("row_id", text_col, *keep, *runs))
+    terms = document_terms(local, text_col).select("row_id", *keep, *runs, "terms")
     if every_model:
         terms = terms.withColumn("terms", F.concat("terms", F.array(F.lit(ALL_MODELS_TERM))))
         table = _with_all_models_entry(models)
     else:
         table = models.select(*TERM_COLUMNS, "intercept")
-    occ = terms.select("row_id", *keep, F.posexplode_outer("terms").alias("pos", "term"))
+    occ = terms.select("row_id", *keep, *runs, F.posexplode_outer("terms").alias("pos", "term"))
     joined = occ.join(F.broadcast(table), "term")  # at most 20,000 terms for each saved model
+    if runs_col:
+        joined = joined.where(F.array_contains(runs_col, F.col("run_id")))
     # The term is a grouping key, not an aggregate, so every aggregation
     # buffer is fixed-width and Spark can use a hash aggregation.
     return joined.groupBy("row_id", *keep, "run_id", "term_id", "term").agg(
@@ -94,20 +101,30 @@ def tfidf_weights(counts: DataFrame) -> DataFrame:
     return known.withColumn("weight", x / norm)
 
 
-def token_attributions(docs: DataFrame, models: DataFrame, text_col: str = "text") -> DataFrame:
-    """Signed contribution of each known term to each model's predicted class.
+def explain_texts(docs: DataFrame, models: DataFrame, text_col: str = "text", runs_col: str | None = None) -> DataFrame:
+    """Signed contribution of each known term to each model's predicted class, with the ``prediction``.
 
     For a linear margin and a zero baseline, integrated gradients reduce to
-    ``coef * weight``; it is negated when class 0 is predicted.
+    ``coef * weight``; it is negated when class 0 is predicted. Each document
+    also has one row with ``term_id`` -1 per model, so one without known terms
+    is predicted too. Sums run in term order: equal texts get equal results.
     """
-    counts = term_counts(docs, models, text_col)
-    w = tfidf_weights(counts)
-    contrib = F.col("coef") * F.col("weight")
-    margin = F.col("intercept") + F.sum(contrib).over(Window.partitionBy("row_id", "run_id"))
-    signed = F.when(F.col("margin") > 0, F.col("contrib")).otherwise(-F.col("contrib"))
-    return w.withColumn("contrib", contrib).withColumn("margin", margin).select(
-        "run_id", "row_id", F.col("pos").cast("int"), "term", signed.alias("attribution"),
-        F.abs(signed).alias("abs_attribution"))
+    counts = term_counts(docs, models, text_col, runs_col=runs_col)
+    whole = Window.partitionBy("row_id", "run_id").orderBy("term_id").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    x = F.col("count") * F.col("idf")
+    weighted = counts.withColumn("norm", F.sqrt(F.sum(x * x).over(whole)))
+    contrib = F.when(F.col("norm") > 0, F.col("coef") * (x / F.col("norm"))).otherwise(0.0)
+    judged = weighted.withColumn("contrib", contrib).withColumn(
+        "prediction", F.when(F.col("intercept") + F.sum("contrib").over(whole) > 0, 1).otherwise(0))
+    signed = F.when(F.col("prediction") == 1, F.col("contrib")).otherwise(-F.col("contrib"))
+    return judged.select("run_id", "row_id", F.col("pos").cast("int"), "term_id", "term", "prediction",
+                         signed.alias("attribution"), F.abs(signed).alias("abs_attribution"))
+
+
+def token_attributions(docs: DataFrame, models: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``explain_texts`` that name a term."""
+    return explain_texts(docs, models, text_col).where(F.col("term_id") >= 0).drop("term_id", "prediction")
 
 
 def top_attributed_terms(attr: DataFrame, k: int = 12) -> DataFrame:
@@ -159,8 +176,9 @@ def fit_tfidf_logistic_regression(train: DataFrame, C: float = 1.0, min_df: int
     from pyspark.ml.linalg import Vectors
 
     spark = train.sparkSession
-    docs = document_terms(train.select("row_id", text_col, label_col), text_col).persist()
-    n_docs = docs.count()
+    classes = balanced_class_weights(train, label_col).collect()  # one row for each class
+    n_docs = sum(c.n for c in classes)
+    docs = document_terms(train.select("row_id", text_col, label_col), text_col)
     vocab = smooth_idf(fit_term_vocabulary(docs, n_docs, min_df, max_df, max_features), n_docs)
     # The vocabulary is capped at max_features, so it may come to the driver.
     v = vocab.orderBy("term_id").select("term", "idf").collect()
@@ -168,12 +186,13 @@ def fit_tfidf_logistic_regression(train: DataFrame, C: float = 1.0, min_df: int
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="tf")
     scale = ElementwiseProduct(scalingVec=Vectors.dense([r.idf for r in v]), inputCol="tf", outputCol="tfidf")
     norm = Normalizer(p=2.0, inputCol="tfidf", outputCol="features")
-    weights = balanced_class_weights(docs, label_col).select(label_col, "weight")
-    feats = norm.transform(scale.transform(cv.transform(docs))).join(F.broadcast(weights), label_col)
-    # Every solver iteration is one pass over the cached features: spread them
-    # over at least the cluster's cores, whatever the upstream partitioning.
-    parts = max(spark.sparkContext.defaultParallelism, feats.rdd.getNumPartitions())
-    feats = feats.select("features", F.col(label_col).cast("double").alias("label"), "weight").repartition(parts).persist()
+    weight = F.create_map(*[F.lit(v) for c in classes for v in (c[label_col], c.weight)])[F.col(label_col)]
+    feats = norm.transform(scale.transform(cv.transform(docs)))
+    # Every solver iteration is one job over the cached features, so their
+    # partitions follow the amount of data, not the number of cores.
+    parts = -(-n_docs // DOCS_PER_PARTITION) or 1
+    feats = feats.select("features", F.col(label_col).cast("double").alias("label"), weight.alias("weight"))
+    feats = feats.repartition(parts).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=1.0 / (C * n_docs),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
                             family="binomial")
@@ -186,7 +205,6 @@ def fit_tfidf_logistic_regression(train: DataFrame, C: float = 1.0, min_df: int
     info = {"n_docs": n_docs, "iterations": model.summary.totalIterations, "training_seconds": seconds,
             "intercept": float(model.intercept)}
     feats.unpersist()
-    docs.unpersist()
     return table, info
 
 

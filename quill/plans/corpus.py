@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.operators import cleaning
-from quill.session import new_output_dir
+from quill.session import new_output_dir, stored
 from quill.sources.corpus import read_raw_corpus, read_delimited, select_raw_corpus, write_delimited
 from quill.sources.tables import read_table
 
@@ -18,35 +18,39 @@ def load_clean_corpus(spark: SparkSession, tables_dir: str, with_prompt: bool =
     return cleaning.clean_corpus(read_raw_corpus(spark, tables_dir), with_prompt)
 
 
+def load_clean_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``row_id, label`` of the clean corpus, without its texts."""
+    return cleaning.clean_keys(read_raw_corpus(spark, tables_dir))
+
+
 def prepare_cleaned_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, validate and deduplicate the raw corpus; write it and its quarantine.
 
-    The raw table is read once and persisted after validation, since both the
-    quarantine and the clean table come from it.
+    Each of the two tables comes from its own scan: reading the corpus again
+    costs less than keeping all raw and cleaned texts between the writes.
     """
     raw = read_raw_corpus(spark, tables_dir)
-    annotated = cleaning.annotate_validity(raw).persist()
     out = new_output_dir(spark, "prepare_cleaned_corpus")
-    rejected = annotated.where(F.col("reason").isNotNull()).select("row_id", "reason", "generated", "text")
-    rejected.dropDuplicates(["row_id"]).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    valid = annotated.where(F.col("reason").isNull()).select("row_id", F.col("clean").alias("text"), "label", "prompt_name")
-    cleaning.first_row_per_text(valid).select(*CLEAN_COLUMNS).write.mode("errorifexists").parquet(f"{out}/clean")
-    annotated.unpersist()
+    cleaning.quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    cleaning.clean_corpus(raw).select(*CLEAN_COLUMNS).write.mode("errorifexists").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
 
 
+def write_clean_table(clean: DataFrame, path: str) -> None:
+    """Start a clean table that increments can be merged into."""
+    cleaning.with_digest(clean).write.mode("errorifexists").parquet(path)
+
+
 def merge_clean_increment(spark: SparkSession, clean_path: str, increment_raw: DataFrame) -> int:
     """Upsert a slice of raw rows into the clean Parquet table at ``clean_path``.
 
     Only rows with texts the table lacks are appended; existing files are
     never rewritten. Returns the number of rows appended.
     """
-    existing = spark.read.parquet(clean_path)
-    new = cleaning.new_clean_rows(existing, increment_raw).persist()
+    new = stored(cleaning.new_clean_rows(spark.read.parquet(clean_path), increment_raw), "merge_clean_increment")
     added = new.count()
     if added:
         new.write.mode("append").parquet(clean_path)
-    new.unpersist()
     return added
 
 
@@ -71,7 +75,15 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.class_distribution(load_clean_corpus(spark, tables_dir))
+    return cleaning.class_distribution(load_clean_keys(spark, tables_dir))
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pairs of clean texts differ only in case or white space, per pair of labels.
+
+    Such pairs survive exact dedup and can leak from training into test rows.
+    """
+    return cleaning.near_duplicate_pairs(load_clean_corpus(spark, tables_dir).select("text", "label"))
 
 
 def coerce_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,6 +177,20 @@ CLASS_DISTRIBUTION_SQL = RAW_ANNOTATED_SQL + """
 SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM clean_corpus GROUP BY label
 """
 
+NEAR_DUPLICATE_TEXTS_SQL = RAW_ANNOTATED_SQL + r"""
+, folds AS (
+  SELECT regexp_replace(lower(text), '[\t-\r\x1c-\x1f\x{85}\x{200b}\p{Z}]+', '', 'g') AS fold,
+         count(*) FILTER (WHERE label = 0) AS a, count(*) FILTER (WHERE label = 1) AS b
+  FROM clean_corpus GROUP BY fold
+), kinds AS (
+  SELECT 0 AS label_a, 0 AS label_b, a * (a - 1) // 2 AS pairs, CASE WHEN a > 1 THEN a ELSE 0 END AS texts FROM folds
+  UNION ALL SELECT 0, 1, a * b, CASE WHEN a > 0 AND b > 0 THEN a + b ELSE 0 END FROM folds
+  UNION ALL SELECT 1, 1, b * (b - 1) // 2, CASE WHEN b > 1 THEN b ELSE 0 END FROM folds
+)
+SELECT label_a, label_b, CAST(sum(pairs) AS BIGINT) AS pairs, CAST(sum(texts) AS BIGINT) AS texts
+FROM kinds GROUP BY label_a, label_b
+"""
+
 COERCE_LABELS_SQL = RAW_ANNOTATED_SQL + """
 SELECT generated, any_value(label) AS label, count(DISTINCT row_id) AS rows FROM annotated GROUP BY generated
 """

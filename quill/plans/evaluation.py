@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +13,7 @@ from pyspark.sql import types as T
 from quill.functions.metrics import round_half_even_exact
 from quill.functions.text import clean_text, path_slug
 from quill.operators import evaluation as ev
-from quill.session import new_output_dir
+from quill.session import new_output_dir, stored
 from quill.sources.tables import read_table
 
 RUN_SETTINGS = ("dataset", "model_key", "model_name", "test_set", "seed", "epochs", "batch_size",
@@ -176,7 +180,9 @@ def run_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_by_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and macro-F1 per run, step, split and writing prompt of the scored texts."""
-    prompts = read_table(spark, tables_dir, "corpus_rows").select("row_id", "prompt_name").dropDuplicates(["row_id"])
+    scored = _preds(spark, tables_dir).select("row_id").distinct()
+    prompts = read_table(spark, tables_dir, "corpus_rows").select("row_id", "prompt_name")
+    prompts = prompts.join(scored, "row_id", "left_semi").dropDuplicates(["row_id"])
     preds = ev.scored_predictions(_preds(spark, tables_dir)).join(prompts, "row_id")
     by = [*ev.GROUP, "prompt_name"]
     return ev.macro_metrics(ev.confusion_counts(preds, by), by).select(*by, "n", "accuracy", "macro_f1")
@@ -242,18 +248,37 @@ def write_metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 REPORT_TABLES = ("history", "report", "predictions", "confusion", "summary")
 
 
-def run_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each run's report tables under its run folder and return a manifest.
+def write_run_tables(tables: dict[str, DataFrame], runs: DataFrame, out: str) -> DataFrame:
+    """Write each run's rows of every table to ``<out>/<dataset>/<model_slug>/<table>`` as CSV with a header.
 
-    Each table is written once for all runs, partitioned by the run folder
-    (``dataset``/``model_slug``), so a run's five tables sit under its folder.
+    Runs that share a folder, such as a rerun, share its tables. Returns
+    ``run_id, table_name, rows``, counted from the written files. The loop
+    goes over run folders only; each write reads just its runs' partitions.
     """
+    spark = runs.sparkSession
+    folders = {}
+    for r in runs.select("run_id", "dataset", path_slug("model_name").alias("slug")).collect():
+        folders.setdefault(f"{out}/{r.dataset}/{r.slug}", []).append(r.run_id)
+    by_run = {name: stored(df, f"run_tables/{name}", partition_by=("run_id",)) for name, df in tables.items()}
+
+    def write(job):
+        (folder, ids), (name, df) = job
+        df.where(F.col("run_id").isin(ids)).write.mode("errorifexists").option("header", "true").csv(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write, product(folders.items(), by_run.items())))
+    counts = [spark.read.option("header", "true").csv(f"{out}/*/*/{name}").groupBy(F.col("run_id").cast("bigint").alias("run_id"))
+              .agg(F.count(F.lit(1)).alias("rows")).select("run_id", F.lit(name).alias("table_name"), "rows") for name in tables]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def run_report_bundle(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write each run's five report tables to the run's folder and return a manifest."""
     runs = _runs(spark, tables_dir)
-    preds = ev.scored_predictions(_preds(spark, tables_dir))
-    metrics = ev.with_macro(ev.confusion_counts(preds))
+    preds = stored(ev.scored_predictions(_preds(spark, tables_dir)), "scored_predictions")
+    metrics = stored(ev.with_macro(ev.confusion_counts(preds)), "run_metrics")
     summary = _run_summary(runs, metrics)
     chosen = summary.select("run_id", F.col("best_step").alias("step"))
-    folder = runs.select("run_id", "dataset", path_slug("model_name").alias("model_slug"))
     at_best = metrics.where(F.col("split") == "test").join(chosen, ["run_id", "step"])
     test_preds = preds.where(F.col("split") == "test").join(chosen, ["run_id", "step"])
     tables = {
@@ -264,18 +289,25 @@ def run_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
         "confusion": ev.confusion_matrix(at_best),
         "summary": summary,
     }
-    out = new_output_dir(spark, "run_report_bundle")
-    manifest = None
-    for name in REPORT_TABLES:
-        df = tables[name]
-        df = df.join(folder, [c for c in ("run_id", "dataset") if c in df.columns])
-        path = f"{out}/{name}"
-        df.write.mode("errorifexists").partitionBy("dataset", "model_slug").option("header", "true").csv(path)
-        written = spark.read.option("header", "true").csv(path).groupBy(F.col("run_id").cast("bigint").alias("run_id")).agg(
-            F.count(F.lit(1)).alias("rows"))
-        part = written.select("run_id", F.lit(name).alias("table_name"), "rows")
-        manifest = part if manifest is None else manifest.unionByName(part)
-    return manifest
+    reported = runs.join(chosen.select("run_id"), "run_id", "left_semi")
+    return write_run_tables({name: tables[name] for name in REPORT_TABLES}, reported,
+                            out or new_output_dir(spark, "run_report_bundle"))
+
+
+def tune_decision_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the margin threshold with the best validation macro-F1, and what it changes on test rows."""
+    preds = ev.scored_predictions(_preds(spark, tables_dir))
+    best = ev.selected_steps(ev.with_macro(ev.confusion_counts(preds))).select("run_id", F.col("best_step").alias("step"))
+    rows = stored(preds.join(best, ["run_id", "step"]).select(
+        "run_id", F.col("step").alias("best_step"), "split", "label", "margin", "prediction", "probability"), "selected_predictions")
+    tuned = stored(ev.best_thresholds(rows.where(F.col("split") == "validation")), "thresholds")
+    test = rows.where(F.col("split") == "test").join(tuned, "run_id")
+    by = ["run_id", "best_step", "margin_threshold", "val_macro_f1"]
+    default = ev.macro_metrics(ev.confusion_counts(test, by), by).select(*by, F.col("macro_f1").alias("default_test_macro_f1"))
+    moved = test.withColumn("prediction", (F.col("margin") > F.col("margin_threshold")).cast("int"))
+    at_threshold = ev.macro_metrics(ev.confusion_counts(moved, ["run_id"]), ["run_id"])
+    return default.join(at_threshold.select("run_id", "n", "macro_f1"), "run_id").select(
+        *by, F.col("n").alias("test_n"), F.col("macro_f1").alias("test_macro_f1"), "default_test_macro_f1")
 
 
 # Reference SQL (DuckDB dialect) for the jobs above. The shared prefix scores
@@ -518,3 +550,29 @@ SELECT s.run_id, CAST(least(floor(s.probability * 10), 9) AS INTEGER) AS bin, co
 FROM s JOIN chosen ON s.run_id = chosen.run_id AND s.step = chosen.best_step AND s.split = 'test'
 GROUP BY ALL
 """
+
+TUNE_DECISION_THRESHOLD_SQL = SCORED_METRICS_SQL + """
+, rows AS (SELECT s.* FROM s JOIN chosen ON s.run_id = chosen.run_id AND s.step = chosen.best_step),
+candidates AS (
+  SELECT DISTINCT run_id, z AS t FROM rows WHERE split = 'validation'
+  UNION SELECT DISTINCT run_id, 0.0 FROM rows WHERE split = 'validation'
+), cells AS (
+  SELECT r.run_id, split, t, count(*) AS n,
+         count(*) FILTER (WHERE label = 0 AND z <= t) AS tn, count(*) FILTER (WHERE label = 0 AND z > t) AS fp,
+         count(*) FILTER (WHERE label = 1 AND z <= t) AS fn, count(*) FILTER (WHERE label = 1 AND z > t) AS tp
+  FROM rows r JOIN candidates c ON r.run_id = c.run_id GROUP BY r.run_id, split, t
+), judged AS (
+  SELECT *, ((CASE WHEN 2 * tn + fp + fn > 0 THEN 2 * tn / (2 * tn + fp + fn) ELSE 0 END)
+             + (CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END))
+            / (CAST(tn + fp + fn > 0 AS INTEGER) + CAST(tp + fp + fn > 0 AS INTEGER)) AS f
+  FROM cells
+), tuned AS (
+  SELECT run_id, t, f FROM judged WHERE split = 'validation'
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY round(f, 12) DESC, abs(t), t) = 1
+)
+SELECT tuned.run_id, best_step, tuned.t AS margin_threshold, tuned.f AS val_macro_f1,
+       a.n AS test_n, a.f AS test_macro_f1, b.f AS default_test_macro_f1
+FROM tuned JOIN chosen USING (run_id)
+JOIN judged a ON a.run_id = tuned.run_id AND a.split = 'test' AND a.t = tuned.t
+JOIN judged b ON b.run_id = tuned.run_id AND b.split = 'test' AND b.t = 0
+"""

@@ -10,8 +10,9 @@ from quill.functions.text import clean_text, unigram_bigram_terms
 from quill.operators import evaluation as ev
 from quill.operators import features as fx
 from quill.operators import linear
-from quill.plans.corpus import RAW_ANNOTATED_SQL, load_clean_corpus
-from quill.session import new_output_dir
+from quill.plans.corpus import RAW_ANNOTATED_SQL, load_clean_corpus, load_clean_keys
+from quill.plans.evaluation import write_run_tables
+from quill.session import new_output_dir, stored
 from quill.sources.corpus import load_ood_split
 from quill.sources.tables import read_table, require_columns
 
@@ -36,9 +37,9 @@ def word_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _training_terms(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    docs = fx.document_terms(load_clean_corpus(spark, tables_dir).select("row_id", "text")).select("row_id", "terms")
-    docs = docs.persist()
-    return docs, docs.count()
+    """Terms and label of every clean document, and the number of documents."""
+    docs = fx.document_terms(load_clean_corpus(spark, tables_dir).select("row_id", "text", "label"))
+    return docs.select("row_id", "label", "terms"), load_clean_keys(spark, tables_dir).count()
 
 
 def fit_term_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +52,24 @@ def smooth_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.smooth_idf(fx.fit_term_vocabulary(docs, n, MIN_DF, MAX_DF, MAX_FEATURES), n).select("term", "df", "idf")
 
 
+def class_distinctive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each vocabulary term marks machine-written (positive) against human-written texts.
+
+    The log-odds ratio of containing the term, with half a document added to
+    each count, so terms that one class never uses stay finite.
+    """
+    docs, n = _training_terms(spark, tables_dir)
+    n_ai = load_clean_keys(spark, tables_dir).where(F.col("label") == 1).count()
+    vocab = fx.fit_term_vocabulary(docs, n, MIN_DF, MAX_DF, MAX_FEATURES, label_col="label")
+    human, ai = F.col("df") - F.col("df_1"), F.col("df_1")
+
+    def log_odds(having, of):
+        return F.log((having + 0.5) / (F.lit(of) - having + 0.5))
+
+    return vocab.select("term", human.alias("docs_human"), ai.alias("docs_ai"),
+                        (log_odds(ai, n_ai) - log_odds(human, n - n_ai)).alias("log_odds"))
+
+
 def tfidf_vectors(spark: SparkSession, tables_dir: str, dataset: str = "20k") -> DataFrame:
     """L2-normalised TF-IDF weights of every clean document over one saved vocabulary."""
     models = default_run_models(spark, tables_dir, dataset)
@@ -59,12 +78,13 @@ def tfidf_vectors(spark: SparkSession, tables_dir: str, dataset: str = "20k") ->
 
 
 def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return linear.balanced_class_weights(load_clean_corpus(spark, tables_dir))
+    return linear.balanced_class_weights(load_clean_keys(spark, tables_dir))
 
 
 def fit_tfidf_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the class-weighted L2 logistic regression; term_id -1 holds the intercept."""
-    table, info = linear.fit_tfidf_logistic_regression(load_clean_corpus(spark, tables_dir))
+    train = stored(load_clean_corpus(spark, tables_dir), "training_texts")
+    table, info = linear.fit_tfidf_logistic_regression(train)
     intercept = spark.createDataFrame([(-1, None, info["intercept"])], "term_id int, term string, coef double")
     return table.select("term_id", "term", "coef").unionByName(intercept)
 
@@ -94,6 +114,33 @@ def top_attributed_tokens(spark: SparkSession, tables_dir: str, k: int = 12) ->
     return linear.top_attributed_terms(token_attributions(spark, tables_dir), k)
 
 
+def run_attribution_report(spark: SparkSession, tables_dir: str, k: int = 12, out: str | None = None) -> DataFrame:
+    """Explain each saved linear model's classes on its own test texts.
+
+    Writes ``attributions`` (``row_id, token, attribution, abs_attribution``)
+    to each run's report folder and returns one row per run and text with its
+    true and predicted class and ``k`` strongest terms. Texts that are null or
+    unknown are left out.
+    """
+    models = saved_models(spark, tables_dir)
+    linear_runs = models.select("run_id").distinct()
+    preds = read_table(spark, tables_dir, "run_predictions").where((F.col("split") == "test") & (F.col("step") == 1))
+    tested = preds.join(linear_runs, "run_id", "left_semi").select("run_id", "row_id", "label").dropDuplicates(["run_id", "row_id"])
+    of_row = tested.groupBy("row_id").agg(F.collect_set("run_id").alias("runs"))  # at most one entry for each run
+    texts = [read_table(spark, tables_dir, t).select("row_id", "text") for t in ("corpus_rows", "ood_texts")]
+    docs = texts[0].unionByName(texts[1]).where(F.col("text").isNotNull()).join(of_row, "row_id").dropDuplicates(["row_id"])
+    docs = docs.select("row_id", clean_text("text").alias("text"), "runs")
+    explained = stored(linear.explain_texts(docs, models, runs_col="runs"), "explained_texts")
+    named = explained.where(F.col("term_id") >= 0)
+    runs = read_table(spark, tables_dir, "model_runs").join(linear_runs, "run_id", "left_semi")
+    write_run_tables({"attributions": named.select("run_id", "row_id", F.col("term").alias("token"), "attribution", "abs_attribution")},
+                     runs, out or new_output_dir(spark, "run_attribution_report"))
+    classes = explained.where(F.col("term_id") < 0).select("run_id", "row_id", "prediction").join(tested, ["run_id", "row_id"])
+    top = linear.top_attributed_terms(named, k).select("run_id", "row_id", "top_terms")
+    return ev.annotate_predictions(classes).join(top, ["run_id", "row_id"], "left").select(
+        "run_id", "row_id", "true_label", "predicted_label", "is_correct", F.coalesce("top_terms", F.lit("")).alias("top_terms"))
+
+
 def ood_vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the clean corpus and of the out-of-distribution texts each vocabulary covers."""
     models = saved_models(spark, tables_dir)
@@ -198,6 +245,18 @@ FIT_TERM_VOCABULARY_SQL = TRAINING_TERMS_SQL + "SELECT term, term_id, cf, df FRO
 
 SMOOTH_IDF_SQL = TRAINING_TERMS_SQL + "SELECT term, df, ln((1 + ndocs.n) / (1 + df)) + 1 AS idf FROM vocab, ndocs"
 
+CLASS_DISTINCTIVE_TERMS_SQL = TRAINING_TERMS_SQL + """
+, n AS (SELECT count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1 FROM docs),
+d AS (
+  SELECT term, count(DISTINCT row_id) FILTER (WHERE label = 0) AS docs_human,
+         count(DISTINCT row_id) FILTER (WHERE label = 1) AS docs_ai
+  FROM (SELECT row_id, label, unnest(terms) AS term FROM docs) JOIN vocab USING (term) GROUP BY term
+)
+SELECT term, docs_human, docs_ai,
+       ln((docs_ai + 0.5) / (n1 - docs_ai + 0.5)) - ln((docs_human + 0.5) / (n0 - docs_human + 0.5)) AS log_odds
+FROM d, n
+"""
+
 BALANCED_CLASS_WEIGHTS_SQL = RAW_ANNOTATED_SQL + """
 , c AS (SELECT label, count(*) AS n FROM clean_corpus GROUP BY label)
 SELECT label, n, sum(n) OVER () / (count(*) OVER () * n) AS weight FROM c
@@ -282,6 +341,31 @@ TOKEN_ATTRIBUTIONS_SQL = TOKEN_ATTRIBUTIONS_SQL + """
 SELECT run_id, row_id, pos, term, attribution, abs(attribution) AS abs_attribution FROM attr
 """
 
+RUN_ATTRIBUTION_REPORT_SQL = _scoring_sql(f"""
+, tested AS (
+  SELECT DISTINCT run_id, row_id, label FROM run_predictions
+  WHERE split = 'test' AND step = 1 AND run_id IN (SELECT run_id FROM linear_terms)
+), texts AS (
+  SELECT DISTINCT row_id, {clean_sql('text')} AS text
+  FROM (SELECT row_id, text FROM corpus_rows UNION ALL SELECT row_id, text FROM ood_texts)
+  WHERE text IS NOT NULL AND row_id IN (SELECT row_id FROM tested)
+)
+""") + """
+, ranked AS (
+  SELECT c.run_id, c.row_id, c.term,
+         row_number() OVER (PARTITION BY c.run_id, c.row_id
+                            ORDER BY abs(c.coef * (c.count * c.idf / sqrt(d.sumsq))) DESC, c.pos) AS r
+  FROM cnt c JOIN doc d ON c.row_id = d.row_id AND c.run_id = d.run_id
+), top AS (
+  SELECT run_id, row_id, string_agg(term, ', ' ORDER BY r DESC) AS top_terms FROM ranked WHERE r <= 12 GROUP BY run_id, row_id
+)
+SELECT t.run_id, t.row_id, CASE t.label WHEN 1 THEN 'AI' ELSE 'Human' END AS true_label,
+       CASE s.prediction WHEN 1 THEN 'AI' ELSE 'Human' END AS predicted_label, t.label = s.prediction AS is_correct,
+       coalesce(top_terms, '') AS top_terms
+FROM tested t JOIN scores s ON t.run_id = s.run_id AND t.row_id = s.row_id
+LEFT JOIN top ON top.run_id = t.run_id AND top.row_id = t.row_id
+"""
+
 TFIDF_VECTORS_SQL = RAW_ANNOTATED_SQL + f"""
 , run AS (
   SELECT run_id FROM model_runs WHERE model_key = 'tfidf_logreg' AND dataset = '20k'

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "quill", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -24,6 +23,8 @@ def build_session(app_name: str = "quill", cores: str = "*", shuffle_partitions:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 
@@ -50,13 +51,15 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/quill/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def stored(df: DataFrame, job: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    For a result that several later steps read: it is computed once, and a
+    lost executor costs no recomputation.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def ship_package_with_tasks() -> None:

@@ -26,10 +26,7 @@ from quill.streaming.sources import stream_table
 LATENESS = "73 hours"
 REDELIVERY_HORIZON = "97 hours"
 
-CLEAN_SCHEMA = "row_id bigint, text string, label int, prompt_name string, written_at timestamp, text_bucket int"
-# The durable clean table is partitioned by a hash bucket of the text, so a
-# micro-batch reads back only the buckets its own texts fall in.
-TEXT_BUCKETS = 32
+CLEAN_SCHEMA = "row_id bigint, text string, label int, prompt_name string, written_at timestamp"
 QUARANTINE_SCHEMA = "row_id bigint, reason string, generated string, text string"
 
 
@@ -46,29 +43,25 @@ def _roots(spark: SparkSession, job: str, out: str | None) -> str:
 # --- ingest ---------------------------------------------------------------
 
 def ingest_batch(batch: DataFrame, batch_id: int, ledger: BatchLedger) -> None:
-    """Validate, clean and deduplicate one micro-batch into the durable clean table.
+    """Validate and clean one micro-batch and append its first row of each text, and its rejected rows.
 
-    Within the batch the smallest row id of a text wins; a text already in the
-    table is never added again, so a later copy or a re-delivered row is
-    dropped, and re-running a batch adds nothing twice.
+    Nothing written before is read: ``ingested_corpus`` settles texts and row
+    ids that came in several batches, so the order of arrival never matters.
     """
-    if ledger.is_committed(batch_id):
-        return
-    annotated = cleaning.annotate_validity(batch).persist()
-    valid = annotated.where(F.col("reason").isNull()).select(
-        "row_id", F.col("clean").alias("text"), "label", "prompt_name", "written_at")
+    valid = cleaning.valid_rows(batch, keep=("prompt_name", "written_at"))
     firsts = cleaning.first_row_per_text(valid, carry=("label", "prompt_name", "written_at"))
-    firsts = firsts.withColumn("text_bucket", F.pmod(F.xxhash64("text"), F.lit(TEXT_BUCKETS)).cast("int")).persist()
-    touched = [r.text_bucket for r in firsts.select("text_bucket").distinct().collect()]  # at most TEXT_BUCKETS
-    known = ledger.read("clean", CLEAN_SCHEMA).where(F.col("text_bucket").isin(touched)).select("text_bucket", "text")
-    new_clean = firsts.join(known, ["text_bucket", "text"], "left_anti").select(
-        "row_id", "text", "label", "prompt_name", "written_at", "text_bucket").repartition("text_bucket")
-    rejected = annotated.where(F.col("reason").isNotNull()).select("row_id", "reason", "generated", "text")
-    seen = ledger.read("quarantine", QUARANTINE_SCHEMA).select("row_id")
-    new_rejected = rejected.dropDuplicates(["row_id"]).join(seen, "row_id", "left_anti")
-    ledger.write(batch_id, {"clean": new_clean, "quarantine": new_rejected}, partition_by={"clean": ["text_bucket"]})
-    firsts.unpersist()
-    annotated.unpersist()
+    ledger.write(batch_id, {"clean": firsts, "quarantine": cleaning.quarantine(batch)})
+
+
+def ingested_corpus(ledger: BatchLedger) -> DataFrame:
+    """The clean table so far: of each text the row with the smallest row id."""
+    rows = ledger.read("clean", CLEAN_SCHEMA)
+    return cleaning.first_row_per_text(rows, carry=("label", "prompt_name", "written_at"))
+
+
+def ingest_quarantine(ledger: BatchLedger) -> DataFrame:
+    """The rejected rows so far, each row id once."""
+    return ledger.read("quarantine", QUARANTINE_SCHEMA).select("row_id", "reason", "generated", "text").dropDuplicates(["row_id"])
 
 
 def stream_ingest_corpus(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -78,7 +71,7 @@ def stream_ingest_corpus(spark: SparkSession, tables_dir: str, out: str | None =
     ledger = BatchLedger(spark, f"{root}/tables")
     stream = stream_table(spark, tables_dir, "corpus_rows", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, ledger)), f"{root}/checkpoint")
-    return ledger.read("clean", CLEAN_SCHEMA).select("row_id", "text", "label", "prompt_name", "written_at")
+    return ingested_corpus(ledger)
 
 
 # --- scoring --------------------------------------------------------------

@@ -27,22 +27,21 @@ class BatchLedger:
             return None
 
     def is_committed(self, batch_id: int) -> bool:
-        commits = self._commits()
-        return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+        """Whether the batch has a commit record; looks only into the batch's own folder."""
+        try:
+            return not self.spark.read.parquet(f"{self.root}/commits/batch_id={batch_id}").isEmpty()
+        except AnalysisException:
+            return False
 
-    def write(self, batch_id: int, tables: dict[str, DataFrame],
-              partition_by: dict[str, list[str]] | None = None) -> bool:
+    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
         """Write ``tables`` for ``batch_id`` once; returns False if it was already committed."""
         if self.is_committed(batch_id):
             return False
         attempt = uuid.uuid4().hex
         for name, df in tables.items():
-            writer = df.write.mode("errorifexists")
-            if partition_by and name in partition_by:
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(f"{self.root}/data/{name}/batch_id={batch_id}/attempt={attempt}")
-        record = self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+            df.write.mode("errorifexists").parquet(f"{self.root}/data/{name}/batch_id={batch_id}/attempt={attempt}")
+        record = self.spark.createDataFrame([(attempt,)], "attempt string")
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits/batch_id={batch_id}")
         return True
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
@@ -58,4 +57,4 @@ class BatchLedger:
             return self.spark.createDataFrame([], schema)
         first = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
         data = data.withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
-        return data.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi")
+        return data.join(first, ["batch_id", "attempt"], "left_semi")

@@ -1,7 +1,7 @@
 import pytest
 
-from quill.functions.text import parse_label
-from quill.operators.cleaning import class_distribution
+from quill.functions.text import clean_text, parse_label
+from quill.operators.cleaning import class_distribution, near_duplicate_pairs
 from quill.plans import corpus
 from quill.sources.corpus import read_labeled_csv
 from tests.conftest import assert_same
@@ -20,11 +20,10 @@ CASES = [
     ("csv_round_trip_corpus", corpus.csv_round_trip_corpus, corpus.CSV_ROUND_TRIP_CORPUS_SQL),
     ("load_ood_split", corpus.load_ood_split, corpus.LOAD_OOD_SPLIT_SQL),
     ("prompt_class_balance", corpus.prompt_class_balance, corpus.PROMPT_CLASS_BALANCE_SQL),
+    ("near_duplicate_texts", corpus.near_duplicate_texts, corpus.NEAR_DUPLICATE_TEXTS_SQL),
 ]
 
 
-
-
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, duck, sf001, name, job, sql):
     assert_same(job(spark, sf001), duck, sql)
@@ -48,6 +47,19 @@ def test_labeled_csv_and_splits(spark, tmp_path):
         load_splits(spark, {"test": str(tmp_path / "test")}, label_col="generated_x")
 
 
+def test_near_duplicates_are_counted_by_label_pair(spark):
+    rows = spark.createDataFrame([("A b", 0), ("a b", 0), ("ab", 1), ("ab!", 1)], "text string, label int")
+    assert [tuple(r) for r in near_duplicate_pairs(rows).collect()] == [(0, 0, 1, 2), (0, 1, 2, 3), (1, 1, 0, 0)]
+    assert [tuple(r)[2:] for r in near_duplicate_pairs(rows.limit(0)).collect()] == [(0, 0)] * 3
+
+
+def test_cleaning_keeps_what_only_looks_like_white_space(spark):
+    """Made-up texts with odd white space and NUL characters."""
+    texts = {" \ta\n b ": "a b", "a\u00a0b": "a b", "a\x1fb": "a b", "a\u200bb": "a\u200bb", "a \x00 b": "a  b", "\x00 \x00": " ", "\x00": ""}
+    rows = spark.createDataFrame([(t,) for t in texts], "raw string")
+    assert {r.raw: r.clean for r in rows.select("raw", clean_text("raw").alias("clean")).collect()} == texts
+
+
 def test_labels_end_with_the_number(spark):
     """Made-up spellings; a line end after the number is no part of a plain decimal."""
     spellings = {"1": 1, "0": 0, "1.7": 1, "-0.5": 0, "1e0": 1, "1\n": None, "0\r\n": None, "2": None, "1d": None, "": None}

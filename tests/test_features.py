@@ -7,6 +7,8 @@ from tests.conftest import assert_same
 CASES = [
     ("word_ngrams", fp.word_ngrams, fp.WORD_NGRAMS_SQL),
     ("fit_term_vocabulary", fp.fit_term_vocabulary, fp.FIT_TERM_VOCABULARY_SQL),
+    ("class_distinctive_terms", fp.class_distinctive_terms, fp.CLASS_DISTINCTIVE_TERMS_SQL),
+    ("run_attribution_report", fp.run_attribution_report, fp.RUN_ATTRIBUTION_REPORT_SQL),
     ("smooth_idf", fp.smooth_idf, fp.SMOOTH_IDF_SQL),
     ("balanced_class_weights", fp.balanced_class_weights, fp.BALANCED_CLASS_WEIGHTS_SQL),
     ("tfidf_vectors", fp.tfidf_vectors, fp.TFIDF_VECTORS_SQL),
@@ -27,6 +29,20 @@ def test_matches_reference_sql(spark, duck, sf001, name, job, sql):
     assert_same(job(spark, sf001), duck, sql)
 
 
+def test_tfidf_weights_of_four_texts(spark):
+    from quill.operators import features as fx
+    from quill.operators import linear
+
+    texts = ["the cat sat cat", "Cat sat, the", "dog a cat the", "the dog"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row_id long, text string")
+    vocab = fx.smooth_idf(fx.fit_term_vocabulary(fx.document_terms(docs), 4, min_df=2), 4)
+    assert {r.term: round(r.idf, 6) for r in vocab.collect()} == {"cat": 1.223144, "cat sat": 1.510826, "dog": 1.510826, "sat": 1.510826}
+    models = vocab.selectExpr("0L AS run_id", "term_id", "term", "idf", "0D AS coef", "0D AS intercept")
+    got = {(r.row_id, r.term): round(r.weight, 6) for r in linear.tfidf_weights(linear.term_counts(docs, models)).collect()}
+    assert got == {(0, "cat"): 0.753167, (0, "cat sat"): 0.465156, (0, "sat"): 0.465156, (1, "cat"): 0.496816,
+                   (1, "cat sat"): 0.613667, (1, "sat"): 0.613667, (2, "cat"): 0.629228, (2, "dog"): 0.777221, (3, "dog"): 1.0}
+
+
 def test_word_index_ties_go_to_the_first_word(spark):
     from quill.operators import features as fx
 

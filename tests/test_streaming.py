@@ -13,8 +13,8 @@ from quill.streaming import jobs
 from tests.conftest import assert_same, rows_of
 
 
-def _chunked_copy(src_dir, name, dest_dir, chunks):
-    """Copy one table into ``chunks`` files written in file order, oldest first."""
+def _chunked_copy(src_dir, name, dest_dir, chunks, age=1):
+    """Copy one table into ``chunks`` files; with ``age`` 1 the first is the oldest, with 0 all are, with -1 the last."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
     folder = os.path.join(dest_dir, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
@@ -23,7 +23,7 @@ def _chunked_copy(src_dir, name, dest_dir, chunks):
     for i in range(chunks):
         p = os.path.join(folder, f"part-{i:04d}.parquet")
         pq.write_table(table.slice(i * size, size), p)
-        os.utime(p, (1_000_000 + i, 1_000_000 + i))
+        os.utime(p, (1_000_000 + age * i, 1_000_000 + age * i))
         paths.append(p)
     return folder, paths
 
@@ -37,10 +37,10 @@ def staged(sf001):
     return d
 
 
-def _run_in_two_parts(spark, staged, sf001, table, job, **kw):
+def _run_in_two_parts(spark, staged, sf001, table, job, age=1, **kw):
     """Run ``job`` on the first files, stop, add the rest, and resume from the checkpoint."""
     hold = tempfile.mkdtemp(prefix="quill-hold-")
-    folder, paths = _chunked_copy(sf001, table, hold, 5)
+    folder, paths = _chunked_copy(sf001, table, hold, 5, age)
     live = os.path.join(staged, f"{table}.parquet")
     os.makedirs(live)
     out = tempfile.mkdtemp(prefix="quill-out-")
@@ -53,8 +53,9 @@ def _run_in_two_parts(spark, staged, sf001, table, job, **kw):
     return job(spark, staged, out=out, **kw)
 
 
-def test_ingest_resumes_and_equals_batch(spark, duck, sf001, staged):
-    got = _run_in_two_parts(spark, staged, sf001, "corpus_rows", jobs.stream_ingest_corpus)
+@pytest.mark.parametrize("age", [1, 0, -1])
+def test_ingest_equals_batch_in_any_order_of_files(spark, duck, sf001, staged, age):
+    got = _run_in_two_parts(spark, staged, sf001, "corpus_rows", jobs.stream_ingest_corpus, age)
     assert_same(got, duck, jobs.STREAM_INGEST_CORPUS_SQL)
 
 
