@@ -72,6 +72,8 @@ GROUP BY doc ORDER BY doc
 SHORT_PIECE = 64
 # Distinct parts of texts that a worker remembers at a time, for each direction.
 REMEMBERED = 500_000
+# Text or ids taken apart at a time; as Python strings they take some ten times as much.
+SLICE_BYTES = 2 << 20
 # Pieces that one query encodes; it holds the rows of all its steps.
 QUERY_PIECES = 32_768
 
@@ -194,7 +196,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids = coder.encode(batch["text"].to_pylist())
             offsets = np.cumsum([0, *[len(i) // 4 for i in ids]], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
@@ -209,7 +211,7 @@ def decode_ids(coded: DataFrame, ranks: Ranks) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", SLICE_BYTES):
             lists = [np.empty(0, np.int32) if ids.values is None else ids.values.to_numpy() for ids in batch["ids"]]
             decoded = pa.array(coder.decode(lists), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], decoded], ["doc_id", "ids", "decoded"])
