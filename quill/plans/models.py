@@ -14,6 +14,7 @@ from quill.operators import evaluation as ev
 from quill.operators import features as fx
 from quill.operators import neural, sampling, subwords
 from quill.plans.corpus import load_clean_corpus
+from quill.plans.experiments import distinct_sizes
 from quill.plans.sampling import SEED, SUBSET_SIZES, subset_splits
 from quill.session import stored
 from quill.sources.tables import read_table
@@ -36,7 +37,7 @@ def _predictions(model, feats: DataFrame, run_id: int, step: int) -> DataFrame:
                          "label", "logit_0", "logit_1")
 
 
-def fit_embedding_classifier(spark: SparkSession, tables_dir: str, hidden=(256,), max_iter: int = 100,
+def fit_embedding_classifier(spark: SparkSession, tables_dir: str, hidden=(64,), max_iter: int = 100,
                              seed: int = SEED) -> DataFrame:
     """Train an MLP over mean-pooled frozen word vectors on the 80% split; report all splits.
 
@@ -53,8 +54,8 @@ def fit_embedding_classifier(spark: SparkSession, tables_dir: str, hidden=(256,)
     return metrics.select("split", "n", "accuracy", "macro_f1", "loss", F.lit(seconds).alias("training_seconds"))
 
 
-def word_sequence_classifier_experiment(spark: SparkSession, tables_dir: str, sizes=SUBSET_SIZES, epochs: int = 5,
-                                        iters_per_epoch: int = 25, hidden=(256,), seed: int = SEED) -> DataFrame:
+def word_sequence_classifier_experiment(spark: SparkSession, tables_dir: str, sizes=SUBSET_SIZES, epochs: int = 3,
+                                        iters_per_epoch: int = 25, hidden=(64,), seed: int = SEED) -> DataFrame:
     """Per subset size: train epoch by epoch, keep the best epoch on validation, report test.
 
     Each epoch continues from the previous weights; every epoch's train,
@@ -62,7 +63,7 @@ def word_sequence_classifier_experiment(spark: SparkSession, tables_dir: str, si
     """
     splits = stored(subset_splits(spark, tables_dir, sizes, seed), "subset_splits")
     rows = []
-    for size in sorted(sizes):
+    for size in distinct_sizes(splits, sizes):
         part = splits.where(F.col("subset_size") == size).select("row_id", "text", "label", "split")
         train_rows = part.where(F.col("split") == "train")
         if train_rows.isEmpty():
