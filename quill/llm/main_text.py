@@ -1,8 +1,10 @@
 """Main text of web pages from flat text blocks and a small decision tree.
 
 A page is cut into blocks of text at its block tags. A block is described by
-its word count and link density, those of the blocks before and after it, and
-what the tags around it say. A decision tree, trained on the labelled blocks in
+its word count and link density, those of the blocks before and after it, the
+text that it stands in, and what the tags around it say. Article elements can
+hold the story or only teasers beside it, so the text outside them is weighed
+against theirs. A decision tree, trained on the labelled blocks in
 ``labelled_blocks.csv``, tells blocks of the article from menus, notices,
 adverts and the like.
 """
@@ -37,6 +39,13 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 # Elements around a block that mark the frame of a page, and those that mark its article.
 FRAME = {"nav", "footer", "aside", "form", "menu", "dialog", "search"}
 ARTICLE = {"article", "main"}
+# Elements whose blocks belong together; lists, headings and the like belong to the one around them.
+CONTAINER = {"article", "body", "center", "details", "div", "html", "main", "section"}
+# Unlinked words from which a block outside article elements counts as running text.
+RUNNING_WORDS = 10
+# Share of running text outside article elements from which it can be the story, next to the longest of
+# them; and from which several article elements, taken together, are only teasers beside it.
+STORY_SHARE, TEASER_SHARE = 0.4, 0.6
 # Names in class, id and role attributes that mark what is not the article: the word itself, such a
 # word after the part of the page that it belongs to, and either with a further part ("cookie-notice", "post-comments").
 PART = r"(?:(?:site|page|main|top|bottom|left|right|article|post|entry|global|user|reader)[_-]+)?"
@@ -53,26 +62,27 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\
 MARKED = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 HIDING = re.compile(r"(?i)(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true")
 FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
-            "in_frame", "in_article", "page_has_article")
+            "place", "words_beside", "words_between")
+# Values of ``place``: what the tags say of a block.
+NOT_MAIN, OPEN, MAIN = 0, 1, 2
 
 
 def blocks_of(page: str) -> tuple[list[str], np.ndarray]:
     """The text blocks of a page, with character references decoded and white space made one space, and their features."""
     texts: list[str] = []
-    facts: list[tuple[int, float, bool, bool]] = []
+    facts: list[tuple[int, float, bool, int, int]] = []
     parts: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, bool, bool, bool]] = []  # name, hidden, in frame, in article
-    links = 0
-    has_article = False
+    open_tags: list[tuple[str, bool, bool, int, int]] = []  # name, hidden, in frame, number of the article (0: none) and container
+    links = articles = containers = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join([p for p, _ in parts])).split())
         if text:
             linked = len(" ".join([p for p, link in parts if link]).split())
             words = text.count(" ") + 1
-            _, _, frame, article = open_tags[-1] if open_tags else ("", False, False, False)
+            _, _, frame, article, container = open_tags[-1] if open_tags else ("", False, False, 0, 0)
             texts.append(text)
-            facts.append((words, min(1.0, linked / words), frame, article))
+            facts.append((words, min(1.0, linked / words), frame, article, container))
         parts.clear()
 
     at, end = 0, len(page)
@@ -102,26 +112,49 @@ def blocks_of(page: str) -> tuple[list[str], np.ndarray]:
             continue
         if open_tags and (name in ("p", "li") and open_tags[-1][0] == name or name in BLOCK and open_tags[-1][0] == "head"):
             open_tags.pop()
-        _, was_hidden, frame, article = open_tags[-1] if open_tags else ("", False, False, False)
+        _, was_hidden, frame, article, container = open_tags[-1] if open_tags else ("", False, False, 0, 0)
         marks = " ".join(a or b or c for a, b, c in MARKED.findall(tag[3])) if tag[3] else ""
         starts_article = name in ARTICLE
         outside = name == "header" and not article or bool(not article and SITE_HEADER.search(marks))
         naming = NOT_AN_ARTICLE if starts_article else FRAME_WORDS
         framed = frame or name in FRAME or outside or name not in ("html", "body") and bool(naming.search(marks))
-        has_article |= starts_article and not framed
-        open_tags.append((name, was_hidden or name in HIDDEN or bool(tag[3] and HIDING.search(tag[3])), framed, article or starts_article))
+        if starts_article and not article:
+            article = articles = articles + 1
+        if name in CONTAINER:
+            container = containers = containers + 1
+        open_tags.append((name, was_hidden or name in HIDDEN or bool(tag[3] and HIDING.search(tag[3])), framed, article, container))
         if name in RAW:
             close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = close.start() if close else end
     end_block()
-    return texts, _features(facts, has_article)
+    return texts, _features(facts)
 
 
-def _features(facts: list[tuple[int, float, bool, bool]], has_article: bool) -> np.ndarray:
-    """One row of ``FEATURES`` for each block; beyond the ends of the page stand empty blocks."""
-    own = np.array(facts, float).reshape(-1, 4)
+def _features(facts: list[tuple[int, float, bool, int, int]]) -> np.ndarray:
+    """One row of ``FEATURES`` for each block; beyond the ends of the page stand empty blocks.
+
+    ``place`` tells blocks of the frame, of an article element and others apart.
+    Where the story may stand outside article elements, the text there is open;
+    a single article element always counts, as it can't be a list of teasers.
+    ``words_beside`` are the unlinked words of the block's container,
+    ``words_between`` those of the longest block before or after, whichever is shorter.
+    """
+    if not facts:
+        return np.empty((0, len(FEATURES)))
+    own = np.array(facts, float)
     padded = np.vstack([np.zeros((1, 2)), own[:, :2], np.zeros((1, 2))])
-    return np.hstack([own[:, :2], padded[:-2], padded[2:], own[:, 2:], np.full((len(own), 1), float(has_article))])
+    frame, article, container = own[:, 2], own[:, 3].astype(int), own[:, 4].astype(int)
+    plain = np.where(frame, 0, own[:, 0] * (1 - own[:, 1]))
+    free = np.where(article, 0, plain)
+    outside = free[free >= RUNNING_WORDS].sum()
+    held = np.bincount(article, plain)[1:]
+    held = held[held > 0]
+    story_outside = outside >= STORY_SHARE * (outside + held.max(initial=0))
+    only_teasers = len(held) > 1 and outside >= TEASER_SHARE * (outside + held.sum())
+    place = np.where(frame, NOT_MAIN, np.where(article, NOT_MAIN if only_teasers else MAIN, OPEN if story_outside else NOT_MAIN))
+    before = np.r_[0, np.maximum.accumulate(free)[:-1]]
+    after = np.r_[np.maximum.accumulate(free[::-1])[::-1][1:], 0]
+    return np.column_stack([own[:, :2], padded[:-2], padded[2:], place, np.bincount(container, plain)[container], np.minimum(before, after)])
 
 
 class DecisionTree:

@@ -21,6 +21,34 @@ def test_main_text(spark):
     assert got[2] == got[3] == got[4] == "" and len(got) == 5
 
 
+def words(n, name):
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+# A made-up story with short headings, list items and one-line paragraphs between long ones.
+STORY = ["The title", "By someone", words(60, "a"), "What to bring", "A coat", "Two apples", "One map", "He left.", "She stayed.", words(45, "b"), "The end."]
+STORY_HTML = "<h1>{}</h1><p>{}</p><p>{}</p><h2>{}</h2><ul><li>{}</li><li>{}</li><li>{}</li></ul><p>{}</p><p>{}</p><p>{}</p><p>{}</p>".format(*STORY)
+LINKS = "<div><ul><li><a href='/'>Home</a></li><li><a href='/n'>All news</a></li><li><a href='/c'>Contact</a></li></ul></div>"
+
+
+def test_story_outside_article_elements_stays_whole():
+    tree = main_text.train_tree()
+    teasers = "".join(f"<article class='card'><h3><a href='/{i}'>Teaser {i}</a></h3><p>{words(12, 't')}</p></article>" for i in range(4))
+    for page in (f"{LINKS}<div>{STORY_HTML}</div>{teasers}", f"{teasers}<div>{STORY_HTML}</div>{LINKS}"):
+        assert main_text.main_text(f"<body>{page}</body>", tree).split("\n") == STORY
+
+
+def test_story_on_a_page_without_article_elements_stays_whole():
+    tree = main_text.train_tree()
+    for page in (f"{LINKS}<div>{STORY_HTML}</div><div>Made by us</div>", f"{LINKS}{STORY_HTML}{LINKS}"):
+        assert main_text.main_text(f"<body>{page}</body>", tree).split("\n") == STORY
+
+
+def test_short_article_stays_beside_longer_text():
+    page = f"<body><article><h1>News</h1><p>{words(30, 'n')}</p></article><div>{words(200, 'o')}</div></body>"
+    assert f"News\n{words(30, 'n')}" in main_text.main_text(page, main_text.train_tree())
+
+
 def test_site_lines_go(spark):
     rows = [(i, "a.example", f"Menu\nMenu\nown {i}\n\n both") for i in range(10)] + [(20, "b.example", "Menu\nalone"), (21, None, "Menu"), (22, "a.example", None)]
     pages = spark.createDataFrame(rows, "page_id long, site string, body string")
