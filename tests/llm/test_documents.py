@@ -101,6 +101,22 @@ def test_repeated_windows_go(odd_documents, texts):
         assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in substrings.remove_repeats(rows).collect()} == want
 
 
+def test_windows_around_a_shared_line_are_spread(spark):
+    """Made-up documents of their own words around one short line that all share."""
+    line = " ".join(f"shared{i}" for i in range(12))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(20)), line, *(f"b{i}x{k}" for k in range(20))])) for i in range(600)]
+    rows += [(1000 + i, rows[i][1]) for i in range(0, 600, 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    texts = docs.selectExpr("doc_id", "cast(text as binary) text")
+    windows = defaultdict(int)
+    for r in substrings.packed_windows(texts, 20, 8, sampled=4).where("part >= 0").collect():
+        table = substrings.from_bytes(bytes(r.data))
+        windows[r.bucket, r.part] += sum(table["n_words"].to_pylist()) - 19 * len(table) if "words" in table.column_names else len(table)
+    assert max(windows.values()) < 0.1 * sum(windows.values())
+    got = {r.doc_id: r.n_removed for r in substrings.remove_repeats(docs).collect()}
+    assert got == {i: 52 if i >= 1000 else 0 for i, _ in rows}
+
+
 def similar_groups(texts):
     sets = {}
     for doc_id, text in texts.items():
