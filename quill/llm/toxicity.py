@@ -6,7 +6,7 @@ examples than in others. The examples with the largest cosine vote with their
 similarity as weight, and their ids come with the score as evidence.
 
 The examples' postings lie in blocks, each with the largest weight of every
-term. These bound the cosine that a block can reach, so a search reads the
+term that it holds. These bound the cosine that a block can reach, so a search reads the
 blocks from the best bound down and stops, with the exact result, once no block
 can hold a nearer example.
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,31 +66,49 @@ class TermCounter:
 
 @dataclass
 class Examples:
-    """Labelled examples as unit vectors over ``terms``, in blocks. Those without any of the terms only count towards ``without_terms``."""
+    """Labelled examples as unit vectors over ``terms``, in blocks. Those without any of the terms only count towards ``without_terms``.
+
+    A block has a row of weights for each term in ``held``, sorted numbers; without ``held``, for every term.
+    """
 
     terms: list[str]
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    blocks: np.ndarray  # block, term, row
+    blocks: Sequence[np.ndarray]  # of each block: term, row
     share: float
     without_terms: float
+    held: list[np.ndarray] | None = None
 
     def __post_init__(self) -> None:
-        self.most = self.blocks.max(axis=2).T if len(self.blocks) else np.zeros((len(self.terms), 0))
+        if self.held is None:
+            self.held = [np.arange(len(self.terms))] * len(self.blocks)
+        terms = np.concatenate([np.empty(0, np.int64), *self.held])
+        order = np.argsort(terms, kind="stable")
+        self.starts = np.searchsorted(terms[order], np.arange(len(self.terms) + 1))
+        self.block_of = np.repeat(np.arange(len(self.blocks)), [len(h) for h in self.held])[order]
+        self.most = np.concatenate([np.empty(0), *(b.max(axis=1) for b in self.blocks)])[order]
 
     def nearest(self, counts: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the k nearest examples, the nearest first; only those with a common term."""
         numbers = np.fromiter(counts, np.int64, len(counts))
         weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[numbers]
         weights /= np.linalg.norm(weights)
-        bounds = weights @ self.most[numbers]
+        order = np.argsort(numbers)
+        numbers, weights = numbers[order], weights[order]
+        bounds = np.zeros(len(self.blocks))
+        for term, weight in zip(numbers, weights):
+            at = slice(self.starts[term], self.starts[term + 1])
+            bounds[self.block_of[at]] += weight * self.most[at]
         rows, cosines = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(rows) == k and bounds[block] < cosines[-1]:
                 break
             rows = np.r_[rows, np.arange(BLOCK_ROWS) + block * BLOCK_ROWS]
-            cosines = np.r_[cosines, weights @ self.blocks[block][numbers]]
+            held = self.held[block]
+            at = np.minimum(np.searchsorted(held, numbers), len(held) - 1)
+            common = held[at] == numbers
+            cosines = np.r_[cosines, weights[common] @ self.blocks[block][at[common]]]
             best = np.lexsort((rows, -cosines))[:k]
             rows, cosines = rows[best], cosines[best]
         return rows[cosines > 0], cosines[cosines > 0]
@@ -127,11 +145,11 @@ def _document_frequencies(texts: Iterator[tuple[dict, dict]]) -> Iterator[tuple]
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 most_examples: int = 20_000, most_terms: int = 512, least_share: float = 0.02, least_odds: float = 20.0) -> Examples:
+                 most_examples: int = 20_000, least_examples: int = 5, least_odds: float = 20.0) -> Examples:
     """Choose terms and index up to ``most_examples`` labelled documents, drawn by a hash of their id.
 
-    A term must occur in ``least_share`` of the toxic examples (and in five),
-    and ``least_odds`` times as often there as in the others. Rows of
+    A term must occur in ``least_examples`` toxic examples, however many there
+    are, and ``least_odds`` times as often there as in the others. Rows of
     ``labels`` with a null label or without a document don't count.
     """
     work_root(docs.sparkSession)
@@ -146,25 +164,27 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     def frequencies(rows: DataFrame, terms: list[str] | None, kind: str) -> DataFrame:
         return _per_text(rows, f"term {kind}, n long", _document_frequencies, terms).groupBy("term").agg(F.sum("n").alias("n"))
 
-    least = max(5, int(least_share * toxic))
-    often = {r.term: r.n for r in frequencies(examples.where("toxic = 1"), None, "string").where(F.col("n") >= least).collect()}
+    often = {r.term: r.n for r in frequencies(examples.where("toxic = 1"), None, "string").where(F.col("n") >= least_examples).collect()}
     candidates = sorted(often)
     elsewhere = {candidates[r.term]: r.n for r in frequencies(examples.where("toxic = 0"), candidates, "long").collect()}
-    marking = [t for t in candidates if often[t] * clean >= least_odds * elsewhere.get(t, 0) * toxic]
-    terms = sorted(sorted(marking, key=lambda t: (-often[t], t))[:most_terms])
+    terms = [t for t in candidates if often[t] * clean >= least_odds * elsewhere.get(t, 0) * toxic]
 
     found = {r.term: r.n for r in frequencies(texts, terms, "long").collect()}
     idf = np.log((1 + texts.count()) / (1 + np.array([found.get(n, 0) for n in range(len(terms))], float))) + 1
     vectors = _per_text(examples, "doc_id long, toxic long, terms array<long>, times array<long>",
                         lambda rows: ((r["doc_id"], r["toxic"], list(c), list(c.values())) for r, c in rows), terms).collect()
     having = sorted((r for r in vectors if r.terms), key=lambda r: (min(r.terms), r.doc_id))  # like examples in one block
-    blocks = np.zeros((-(-len(having) // BLOCK_ROWS), len(terms), BLOCK_ROWS))
-    for row, r in enumerate(having):
-        weights = (1 + np.log(r.times)) * idf[r.terms]
-        blocks[row // BLOCK_ROWS, r.terms, row % BLOCK_ROWS] = weights / np.linalg.norm(weights)
+    blocks, held = [], []
+    for start in range(0, len(having), BLOCK_ROWS):
+        rows = having[start:start + BLOCK_ROWS]
+        held.append(np.unique(np.concatenate([r.terms for r in rows])))
+        blocks.append(np.zeros((len(held[-1]), BLOCK_ROWS)))
+        for row, r in enumerate(rows):
+            weights = (1 + np.log(r.times)) * idf[r.terms]
+            blocks[-1][np.searchsorted(held[-1], r.terms), row] = weights / np.linalg.norm(weights)
     rest = [r.toxic for r in vectors if not r.terms]
     return Examples(terms, idf, np.array([r.doc_id for r in having], np.int64), np.array([r.toxic for r in having], float), blocks,
-                    toxic / max(1, len(vectors)), sum(rest) / max(1, len(rest)))
+                    toxic / max(1, len(vectors)), sum(rest) / max(1, len(rest)), held)
 
 
 def score_toxicity(docs: DataFrame, examples: Examples, k: int = 15, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

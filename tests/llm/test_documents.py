@@ -185,6 +185,21 @@ def test_toxicity_learns_marking_words(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, nothing).collect()} == {0.0}
 
 
+def test_toxicity_learns_words_that_few_toxic_examples_have(spark):
+    """Made-up neutral texts; 600 toxic ones hold a common invented insult, six others a rare one."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(2500):
+        words = [f"{'abcdefgh'[k % 8]}{'xyz'[k % 3]}lorem" for k in rng.integers(0, 50, 20)]
+        if i < 608:
+            words[3] = "grunkle" if i < 600 else "vizzock"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 608)) for i in range(2500) if i not in (606, 607)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_examples(docs, labels)).collect()}
+    assert all((scores[i] >= 0.5) == (i < 608) for i in range(2500))
+
+
 def test_block_bounds_give_the_exact_nearest_examples():
     rng = np.random.default_rng(5)
     blocks = np.where(rng.random((6, 20, toxicity.BLOCK_ROWS)) < 0.1, rng.random((6, 20, toxicity.BLOCK_ROWS)), 0)
