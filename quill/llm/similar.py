@@ -15,6 +15,9 @@ pivot, and regions with the same one become one. Its exact distances link most
 of the region at once. What stays apart from it meets the whole region in cells
 of bounded size. A cell takes a document of its own as the last pivot, and the
 triangle inequality tells which distances to it two near documents can have.
+That is enough for the components. The number of links needs every pair, so
+cells of the whole region count them and send on only sums; a pair that shares
+several regions counts in the one with the smallest centre.
 
 Documents with equal sets take part once.
 """
@@ -34,6 +37,9 @@ from quill.session import new_output_dir, work_root
 
 # Regions up to this size are joined pair by pair at once.
 SMALL_REGION = 8
+# Documents on either side of a cell that counts links, and shingles that it compares at a time.
+CELL_DOCUMENTS = 1024
+SHINGLES_AT_ONCE = 4096
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -161,6 +167,57 @@ def _links_of_rest(large: DataFrame, found: DataFrame, sets: DataFrame, similari
     return placed.join(sets, "doc_id").groupBy("centre", "cell").applyInArrow(lambda cell: links_in_cell(cell, similarity), "a long, b long").distinct()
 
 
+def overlaps(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values the lists at ``left`` share with those at ``right``; values are distinct within a list."""
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    _, code, held = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    number = np.cumsum(held > 1) - 1  # what only one list holds is not shared
+    row, code = row[held[code] > 1], number[code[held[code] > 1]]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    common = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, int(code[-1]) + 1 if len(code) else 0, SHINGLES_AT_ONCE):
+        a, b = np.searchsorted(code, [start, start + SHINGLES_AT_ONCE])
+        has = np.zeros((len(lists), int(code[b - 1]) + 1 - start), np.float32)
+        has[row[a:b], code[a:b] - start] = 1
+        common += (has[left] @ has[right].T).astype(np.int64)
+    return common
+
+
+def links_per_document(cell: pa.Table, similarity: int) -> pa.Table:
+    """``node, n_links``: links between block ``low`` and block ``high`` of a region whose ends share no ``earlier`` region."""
+    block, low, high = cell["block"].to_numpy(), cell["low"][0].as_py(), cell["high"][0].as_py()
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    shingles = cell["shingles"].combine_chunks()
+    n = shingles.value_lengths().to_numpy().astype(np.int64)
+    common = overlaps(shingles, left, right)
+    near = 100 * common >= similarity * (n[left][:, None] + n[right] - common)
+    near &= overlaps(cell["earlier"].combine_chunks(), left, right) == 0
+    if low == high:
+        np.fill_diagonal(near, False)
+        rows, counts = left, near.sum(axis=1)
+    else:
+        rows, counts = np.r_[left, right], np.r_[near.sum(axis=1), near.sum(axis=0)]
+    return pa.table({"node": cell["doc_id"].to_numpy()[rows[counts > 0]], "n_links": counts[counts > 0].astype(np.int64)})
+
+
+def _link_counts(links: DataFrame, large: DataFrame, sets: DataFrame, similarity: int, cell_shingles: int) -> DataFrame:
+    """``node, n_links`` of every document with links; ``links`` has all those between documents without a large region in common."""
+    centres = large.groupBy("doc_id").agg(F.collect_set("centre").alias("centres"))
+    left, right = centres.toDF("a", "left"), centres.toDF("b", "right")
+    alone = links.join(left, "a", "left").join(right, "b", "left").where(~F.coalesce(F.arrays_overlap("left", "right"), F.lit(False)))
+    blocks = large.groupBy("centre").agg(F.ceil(F.greatest(F.sum("n") / cell_shingles, F.count("*") / CELL_DOCUMENTS)).alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                        lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
+    placed = large.join(blocks, "centre").join(centres, "doc_id").withColumn("block", block).select(
+        "centre", "doc_id", "block", F.filter("centres", lambda c: c < F.col("centre")).alias("earlier"), F.explode_outer(cells).alias("cell"))
+    counted = placed.select("centre", "doc_id", "block", "earlier", "cell.low", "cell.high").join(sets, "doc_id").groupBy(
+        "centre", "low", "high").applyInArrow(lambda cell: links_per_document(cell, similarity), "node long, n_links long")
+    one = F.lit(1).cast("long")
+    return counted.union(alone.select("a", one)).union(alone.select("b", one)).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` of an undirected graph with edges ``a, b``: the smallest node that links reach.
 
@@ -185,8 +242,8 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
 
     Two documents link if their shingle sets have a Jaccard similarity of at
     least ``similarity`` percent. ``component_id`` is the smallest id that links
-    reach, ``n_links`` the number of other distinct sets that the document was
-    found to link with while components grew. Null and empty texts link with
+    reach, ``n_links`` the number of other distinct sets that the document links
+    with. Null and empty texts link with
     nothing. Ids must be unique.
 
     Up to ``most_common`` frequent pivots are known to all tasks and come last
@@ -229,13 +286,13 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
     involved = pairs.select("a").union(pairs.select("b")).union(large.select("doc_id")).distinct().withColumnRenamed("a", "doc_id")
     sets = _saved(_sets_of(texts.join(involved, "doc_id", "left_semi"), size), "shingle_sets")
     links = _saved(_measured(pairs, sets).where(close(F.col("common"), F.col("either"))).select("a", "b"), "links")
+    ends = _link_counts(links, large, sets, similarity, cell_shingles)
     found = components(links)
     more = _saved(_links_of_rest(large, found, sets, similarity, cell_shingles), "links")
     if not more.isEmpty():
         links = links.union(more)
         found = components(links)
 
-    ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
     classes = classes.select("n", "one", "two", F.col("doc_id").alias("node")).join(found, "node", "left").join(ends, "node", "left").select(
         "n", "one", "two", F.coalesce("component", "node").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return sketches.drop("pivots").join(classes, ["n", "one", "two"], "left").select(

@@ -149,6 +149,23 @@ def test_similar_documents_in_a_large_region(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == similar_groups(dict(rows))
 
 
+def test_every_link_of_a_large_region_counts(spark):
+    """Made-up texts: 30 that are all near to each other, a chain, two alone, and a copy of one."""
+    base = [f"c{i}" for i in range(120)]
+    rows = [(i, " ".join([*base[:i], f"new{i}", *base[i + 1:]])) for i in range(30)]
+    words = [f"d{i}" for i in range(60)]
+    for i in range(30, 60):
+        words[i * 7 % 60] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(60, " ".join(f"e{i}" for i in range(40))), (61, " ".join(f"e{i}" for i in range(41))), (62, rows[0][1])]
+    sets = {i: frozenset(zip(*(text.split()[k:] for k in range(5)))) for i, text in rows}
+    want = {i: sum(a != b and 100 * len(a & b) >= 80 * len(a | b) for b in set(sets.values())) for i, a in sets.items()}
+    assert want[0] == want[62] == 29 and want[60] == 1
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for cell_shingles in (500, 1 << 18):
+        assert {r.doc_id: r.n_links for r in similar.similar_documents(docs, cell_shingles=cell_shingles).collect()} == want
+
+
 def test_cells_link_what_comparing_all_pairs_links():
     rng = np.random.default_rng(7)
     sets = [np.flatnonzero(rng.random(60) < 0.85) for _ in range(50)]
