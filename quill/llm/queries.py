@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from quill.llm import boilerplate, byte_pairs, exact, main_text, packing, search, sharding, similar, substrings, toxicity
+from quill.llm import (alignment, boilerplate, byte_pairs, exact, main_text, mixing, packing, phrases, search, sharding, similar,
+                       substrings, toxicity)
 from quill.sources.tables import read_table
 
 # How the vocabulary of the byte-level rank files was split into pieces.
@@ -103,3 +105,27 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the group that links of 80 % shingle similarity connect it to."""
     return similar.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mixture takes whose sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, tables_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))  # one row for each source
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, (5, 2, 1))), (place - 1) % 3 + 1).alias("weight"))
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    return mixing.mix_sources(docs, weights, words).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how the tokens of a byte-level BPE and of a sentence-piece model overlap."""
+    ranks = byte_pairs.Ranks.read(_tokenizer_file("byte_bpe_50k.tiktoken"), BYTE_PATTERN)
+    with open(_tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    docs = read_table(spark, tables_dir, "documents")
+    return alignment.align_tokenizers(docs, ranks, pieces, groups=F.sha2("groups", 256)).withColumnRenamed("groups", "groups_sha256")
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two to four words in each language."""
+    found = phrases.best_collocations(read_table(spark, tables_dir, "documents"), F.coalesce("lang", F.lit("und")))
+    return found.withColumnRenamed("language", "lang")
