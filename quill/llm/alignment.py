@@ -9,6 +9,7 @@ the counts of its token pairs. Measures go back to the documents by text digest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +37,13 @@ class Aligner:
 
         self.bytewise = tiktoken.Encoding("ranks", pat_str=ranks.pattern, mergeable_ranks=ranks.tokens, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        data = [b""] * (max(ranks.tokens.values()) + 1)
-        for token, i in ranks.tokens.items():
-            data[i] = token
-        self.data_a, self.data_b = data, [self._piece(i) for i in range(self.pieces.get_piece_size())]
-        self.length_a, self.length_b = (np.array([len(d) for d in data]) for data in (self.data_a, self.data_b))
+        self.length_a = np.zeros(max(ranks.tokens.values()) + 1, np.int64)
+        self.length_a[list(ranks.tokens.values())] = [len(token) for token in ranks.tokens]
+        self.data_b = np.array([self._piece(i) for i in range(self.pieces.get_piece_size())], object)
+        self.length_b = np.array([len(data) for data in self.data_b])
         # An id as it is written inside a group, and at its end.
-        self.text_a, self.text_b = ([np.array([f"{i}{end}" for i in range(len(d))], object) for end in ends]
-                                    for d, ends in ((self.data_a, ",|"), (self.data_b, ",;")))
+        self.text_a, self.text_b = ([np.array([f"{i}{end}" for i in range(len(lengths))], object) for end in ends]
+                                    for lengths, ends in ((self.length_a, ",|"), (self.length_b, ",;")))
 
     def _piece(self, i: int) -> bytes:
         piece = self.pieces.id_to_piece(i)
@@ -51,15 +51,16 @@ class Aligner:
 
     def align(self, texts: list[str]) -> tuple[list[np.ndarray], list[str], list[np.ndarray], list[np.ndarray]]:
         """For the texts: ``(n_a, n_b, n_groups, n_links)``, groups, distinct pairs, and the number of links of each pair."""
-        a_ids = [self.bytewise.encode_ordinary(" " + text) for text in texts]
-        b_ids = self.pieces.encode(texts, num_threads=1)
-        for doc, text in enumerate(texts):
-            want = b" " + text.encode()
-            if not text or any(b"".join([data[i] for i in ids[doc]]) != want
-                               for data, ids in ((self.data_a, a_ids), (self.data_b, b_ids))):
-                a_ids[doc], b_ids[doc] = [], []
+        want = [b" " + text.encode() for text in texts]
+        a_ids, b_ids = [self.bytewise.encode_ordinary(" " + text) for text in texts], self.pieces.encode(texts, num_threads=1)
         n_a, n_b = (np.array([len(i) for i in ids]) for ids in (a_ids, b_ids))
-        a, b = (np.fromiter((i for one in ids for i in one), np.int64, n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+        # The byte-level tokenizer always gives the text back; the other may change it.
+        given = b"".join(self.data_b[b].tolist())
+        stops = np.concatenate([[0], self.length_b[b].cumsum()])[np.concatenate([[0], n_b.cumsum()])].tolist()
+        same = np.array([len(w) > 1 and given[i:j] == w for w, i, j in zip(want, stops, stops[1:])], bool)
+        a, b = a[np.repeat(same, n_a)], b[np.repeat(same, n_b)]
+        n_a, n_b = n_a * same, n_b * same
         a_ends, b_ends = self.length_a[a].cumsum(), self.length_b[b].cumsum()
         text_ends = np.concatenate([[0], a_ends])[n_a.cumsum()]
         # Each stretch between neighbouring ends lies in one token of either side: one link.

@@ -9,7 +9,9 @@ so no collision of fingerprints can change a result.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from quill.llm.columns import slices, tasks_for
 from quill.session import stored
 
 SLICE_BYTES = 8 << 20
+# An n-gram's place among those that are sorted at a time.
+PLACE_BITS = 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Bytes that no UTF-8 text has, as marks between pieces of a text and between texts.
 PIECE_END, TEXT_END = b"\xff", b"\xfe"
@@ -30,86 +34,102 @@ SPLIT = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", PIECE_END * 10 + b" ")
 
 def tokens_of(text: bytes) -> list[bytes]:
     """Lower-case words, with marks where pieces of the text end: no phrase crosses one. Only A to Z have another case."""
-    return text.lower().translate(SPLIT).replace(PIECE_END, b" \xff ").replace(TEXT_END, b" \xfe ").split(b" ")
+    return text.lower().translate(SPLIT).replace(PIECE_END, b" \xff ").replace(TEXT_END, b" \xfe ").split()
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with their lowest bytes first, then the second and so on: small numbers compress well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _planes(numbers: np.ndarray, width: int = 4) -> bytes:
+    """The lowest bytes of all numbers first, then the second ones and so on: small numbers compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _from_planes(data: bytes, width: int = 4) -> np.ndarray:
+    numbers = np.zeros((len(data) // width, 8), np.uint8)
+    numbers[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return numbers.view("<i8").ravel()
 
 
-def fingerprints(texts: list[bytes], keys: np.ndarray, groups: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Every different n-gram of up to ``longest`` words in each group of texts, for each n from 0.
+def fingerprints(texts: list[bytes], groups: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
+    """Every different n-gram of up to ``longest`` words in each group of texts.
 
-    Yields ``(fingerprint, count, key of a text that holds it, token position there)``.
-    The n-gram of no words counts the words themselves.
+    Returns ``(fingerprint, words, count, text, position)`` in the order of the
+    n-grams' first places: the text's number, and the token's there. The n-gram of no words counts all words.
     """
-    tokens = [t for t in tokens_of(TEXT_END.join(texts)) if t]
-    known = {word: i for i, word in enumerate(dict.fromkeys([PIECE_END, TEXT_END, *tokens]))}
+    known: defaultdict[bytes, int] = defaultdict(count().__next__)
+    piece_end, text_end = known[PIECE_END], known[TEXT_END]
+    tokens = tokens_of(TEXT_END.join(texts))
     words = np.fromiter(map(known.__getitem__, tokens), np.int32, len(tokens))
-    text = (words == 1).cumsum(dtype=np.int32)
-    starts = np.concatenate([[0], np.flatnonzero(words == 1) + 1])
-    place = np.arange(len(words)) - starts[text]
+    del tokens
+    text = (words == text_end).cumsum(dtype=np.int32)
+    starts = np.concatenate([[0], np.flatnonzero(words == text_end) + 1])
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))[words]
     # Prefix sums of hash * base^-i; the difference of two, times a power of the base, is an n-gram's polynomial.
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
     up, down = (np.concatenate([np.ones(1, np.uint64), np.full(len(words) + longest, b)]).cumprod() for b in (BASE, inverse))
     sums = np.concatenate([np.zeros(1, np.uint64), (hashes * down[:len(words)]).cumsum()])
-    whole = words > 1
+    prints = np.zeros((len(words), longest + 1), np.uint64)
+    counts = np.zeros((len(words), longest + 1), np.int32)
+    whole = words > piece_end + 1
     for n in range(longest + 1):
-        at = np.flatnonzero(whole)
-        prints = (sums[at + n] - sums[at]) * up[at + max(n - 1, 0)] + groups[text[at]] * up[n + 1]
-        prints ^= prints >> np.uint64(32)
-        order = np.argsort(prints, kind="stable")
-        at, prints = at[order], prints[order]
-        # A new n-gram starts where the fingerprint changes, or the words behind it do.
-        new = prints[1:] != prints[:-1]
-        new |= groups[text[at[1:]]] != groups[text[at[:-1]]]
-        for k in range(n):
-            new |= words[at[1:] + k] != words[at[:-1] + k]
-        firsts = np.concatenate([np.zeros(min(len(at), 1), np.int64), np.flatnonzero(new) + 1])
-        counts = np.diff(np.append(firsts, len(at)))
-        yield prints[firsts], counts, keys[text[at[firsts]]], place[at[firsts]]
-        whole = whole[:-1] & (words[n:] > 1) if n else whole
+        every = np.flatnonzero(whole)
+        found = (sums[every + n] - sums[every]) * up[every + max(n - 1, 0)] + groups[text[every]] * up[n + 1]
+        found = (found ^ found >> np.uint64(32)) * BASE
+        prints[every, n] = found
+        for start in range(0, len(every), 1 << PLACE_BITS):
+            # Sorting numbers is much faster than sorting an index: the fingerprint's upper bits, then the place.
+            at = np.arange(len(every[start:start + (1 << PLACE_BITS)]), dtype=np.uint64)
+            packed = np.sort(found[start:start + len(at)] >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | at)
+            at = every[start + (packed & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)]
+            # A new n-gram starts where the fingerprint changes, or the words behind it do.
+            new = packed[1:] >> np.uint64(PLACE_BITS) != packed[:-1] >> np.uint64(PLACE_BITS)
+            same = np.flatnonzero(~new)
+            left, right = at[same], at[same + 1]
+            differ = groups[text[left]] != groups[text[right]]
+            for k in range(n):
+                differ |= words[left + k] != words[right + k]
+            new[same[differ]] = True
+            firsts = np.concatenate([[0], np.flatnonzero(new) + 1])
+            counts[at[firsts], n] = np.diff(np.append(firsts, len(at)))
+        whole = whole[:-1] & (words[n:] > piece_end + 1) if n else whole
+    place, size = np.divmod(np.flatnonzero(counts), longest + 1)
+    return prints[place, size], size, counts[place, size], text[place], place - starts[text[place]]
 
 
 def frequent_places(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """``key, places``: where the texts hold n-grams whose fingerprints occur ``least`` times or more.
 
     ``texts`` has the columns ``key, language, text``, ``key`` being a number. Each place is
-    ``(position, words, count)``, one for each different n-gram of a task's slice.
+    ``(place, words, count)``, one for each different n-gram of a task's slice.
     """
     buckets = 4 * tasks_for(texts)
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
             groups = np.array([xxhash.xxh3_64_intdigest(g) for g in batch["language"].to_pylist()], np.uint64)
-            found = list(fingerprints(batch["text"].to_pylist(), batch["key"].to_numpy(), groups, longest))
-            sizes = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            prints, counts, keys, places = map(np.concatenate, zip(*found))
-            bucket = (prints % np.uint64(buckets)).astype(np.int32)
-            order = np.lexsort((places, keys, bucket))  # neighbours of one text, so that keys and places compress
+            prints, sizes, counts, texts, places = fingerprints(batch["text"].to_pylist(), groups, longest)
+            keys = batch["key"].to_numpy()
+            # The bucket stands for the lower bits, so five bytes of the rest are enough; three bits hold the n-gram's size.
+            bucket = (prints & np.uint64(0xFFFFFF)) % np.uint64(buckets)
+            prints = prints >> np.uint64(27) << np.uint64(3) | sizes.astype(np.uint64)
+            order = np.argsort(bucket.astype(np.uint16 if buckets < 1 << 16 else np.uint32), kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for i in np.flatnonzero(np.diff(cuts)).tolist():
                 some = order[cuts[i]:cuts[i + 1]]
-                columns = [prints[some].tobytes(), _planes(counts[some]), keys[some].tobytes(), _planes(places[some]), sizes[some].astype(np.uint8).tobytes()]
+                runs = np.concatenate([[0], np.flatnonzero(np.diff(texts[some])) + 1])  # neighbours from one text share its key
+                columns = [_planes(prints[some], 5), _planes(counts[some]), _planes(places[some]), keys[texts[some[runs]]].tobytes(),
+                           _planes(np.diff(np.append(runs, len(some))))]
                 yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), *[pa.array([c], pa.binary()) for c in columns]],
-                                                 ["bucket", "prints", "counts", "keys", "places", "sizes"])
+                                                 ["bucket", "prints", "counts", "places", "keys", "runs"])
 
     def frequent(parts: list[dict[str, bytes]]) -> pa.RecordBatch:
-        prints = np.concatenate([np.frombuffer(p["prints"], np.uint64) for p in parts])
-        counts, places = (np.concatenate([_from_planes(p[name]) for p in parts]).astype(np.int64) for name in ("counts", "places"))
-        keys = np.concatenate([np.frombuffer(p["keys"], np.int64) for p in parts])
-        sizes = np.concatenate([np.frombuffer(p["sizes"], np.uint8) for p in parts]).astype(np.int32)
+        prints = np.concatenate([_from_planes(p["prints"], 5) for p in parts])
+        counts, places = (np.concatenate([_from_planes(p[name]) for p in parts]) for name in ("counts", "places"))
+        keys = np.concatenate([np.repeat(np.frombuffer(p["keys"], np.int64), _from_planes(p["runs"])) for p in parts])
         order = np.argsort(prints)
         firsts = np.concatenate([[0], np.flatnonzero(np.diff(prints[order])) + 1])
         totals = np.add.reduceat(counts[order], firsts)
         kept = order[np.repeat(totals >= least, np.diff(np.append(firsts, len(order))))]
-        return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (keys, places, sizes, counts)], ["key", "place", "words", "count"])
+        columns = (keys[kept], places[kept], (prints[kept] & 7).astype(np.int32), counts[kept])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "place", "words", "count"])
 
     def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict[str, bytes]] = []
@@ -122,14 +142,14 @@ def frequent_places(texts: DataFrame, longest: int, least: int) -> DataFrame:
         if held:
             yield frequent(held)
 
-    hashed = texts.mapInArrow(hash_all, "bucket int, prints binary, counts binary, keys binary, places binary, sizes binary")
+    hashed = texts.mapInArrow(hash_all, "bucket int, prints binary, counts binary, places binary, keys binary, runs binary")
     dealt = hashed.repartition(tasks_for(texts), "bucket").sortWithinPartitions("bucket")
     places = dealt.mapInArrow(keep_frequent, "key long, place long, words int, count long")
     return places.groupBy("key").agg(F.collect_list(F.struct("place", "words", "count")).alias("places"))
 
 
 def count_phrases(docs: DataFrame, longest: int, least: int, language: Column, text_col: str = "text") -> DataFrame:
-    """``language, phrase, words, n``: every phrase of up to ``longest`` words that occurs ``least`` times or more.
+    """``language, phrase, words, n``: every phrase of up to ``longest`` words (7 at most) that occurs ``least`` times or more.
 
     The phrase of no words gives the number of all words.
     """
@@ -142,10 +162,11 @@ def count_phrases(docs: DataFrame, longest: int, least: int, language: Column, t
         for batch in slices(batches, "text", SLICE_BYTES):
             found: dict[tuple[str, bytes, int], int] = {}
             for language, text, places in zip(*[batch[c].to_pylist() for c in ("language", "text", "places")]):
-                tokens = [t for t in tokens_of(text) if t]
-                for p in places:
-                    phrase = (language, b" ".join(tokens[p["place"]:p["place"] + p["words"]]), p["words"])
-                    found[phrase] = found.get(phrase, 0) + p["count"]
+                tokens = tokens_of(text)
+                for place in places:
+                    start, words, n = place.values()
+                    phrase = (language, b" ".join(tokens[start:start + words]), words)
+                    found[phrase] = found.get(phrase, 0) + n
             columns = list(zip(*[(g, phrase.decode(), words, n) for (g, phrase, words), n in found.items()])) or [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))],
                                              ["language", "phrase", "words", "n"])

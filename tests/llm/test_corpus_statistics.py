@@ -164,11 +164,14 @@ def test_collocations_match_plain_counts(spark):
 def test_equal_fingerprints_are_told_apart(monkeypatch):
     """Where all words have one hash, n-grams of different words still don't count as one."""
     texts = [f"a b c{i % 3} d. a b e".encode() for i in range(50)]
-    want = [sorted(c.tolist()) for _, c, _, _ in phrases.fingerprints(texts, np.arange(50), np.ones(50, np.uint64), 2)]
     monkeypatch.setattr(phrases.xxhash, "xxh3_64_intdigest", lambda data: 1)
-    found = list(phrases.fingerprints(texts, np.arange(50), np.ones(50, np.uint64), 2))
-    assert [sum(c.tolist()) for _, c, _, _ in found] == [sum(c) for c in want] == [350, 350, 250]
-    assert [len(c) >= len(w) for (_, c, _, _), w in zip(found, want)] == [True] * 3
+    _, sizes, counts, text, place = phrases.fingerprints(texts, np.ones(50, np.uint64), 2)
+    found = Counter()
+    for n, c, t, p in zip(sizes, counts, text, place):
+        found[b" ".join(phrases.tokens_of(texts[t])[p:p + n])] += int(c)
+    pairs = [w[i:i + 2] for t in texts for piece in t.split(b". ") for w in [piece.split()] for i in range(len(w) - 1)]
+    singles = [w for t in texts for w in t.replace(b".", b"").split()]
+    assert found == Counter([b" ".join(p) for p in pairs]) + Counter(singles) + Counter([b""] * len(singles))
 
 
 def test_collocations_of_nothing(spark):
