@@ -28,6 +28,13 @@ SLICE_BYTES = 1 << 20
 BLOCK_PAIRS = 2_000_000
 
 
+def _runs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order, and how often each occurs."""
+    numbers = np.sort(numbers)
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    return numbers[firsts], np.diff(np.append(firsts, len(numbers)))
+
+
 class Aligner:
     """Tokenises texts twice and aligns the tokens, within one task."""
 
@@ -64,17 +71,19 @@ class Aligner:
         a_ends, b_ends = self.length_a[a].cumsum(), self.length_b[b].cumsum()
         text_ends = np.concatenate([[0], a_ends])[n_a.cumsum()]
         # Each stretch between neighbouring ends lies in one token of either side: one link.
-        ends = np.union1d(a_ends, b_ends)
+        ends, sides = _runs(np.concatenate([a_ends, b_ends]))
+        shared = ends[sides == 2]
         starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
         linked_a, linked_b = a[np.searchsorted(a_ends, starts, "right")], b[np.searchsorted(b_ends, starts, "right")]
-        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
         n_groups, n_links = (np.diff(np.searchsorted(e, text_ends, "right"), prepend=0) for e in (shared, ends))
-        codes, pair = np.unique(linked_a << 32 | linked_b, return_inverse=True)
-        text = np.repeat(np.arange(len(texts)), n_links)
-        held, links = np.unique(text * max(len(codes), 1) + pair, return_counts=True)
-        cuts = np.searchsorted(held, np.arange(1, len(texts)) * max(len(codes), 1))
-        pairs = np.split(codes[held % max(len(codes), 1)] if len(codes) else codes, cuts)
-        return [n_a, n_b, n_groups, n_links], self._groups(a, b, a_ends, b_ends, shared, n_a + n_b), pairs, np.split(links, cuts)
+        # A text's number and a pair fit into one integer.
+        n_pairs = len(self.length_a) * len(self.length_b)
+        pairs, links = _runs(np.repeat(np.arange(len(texts)), n_links) * n_pairs + linked_a * len(self.length_b) + linked_b)
+        cuts = np.searchsorted(pairs, np.arange(1, len(texts)) * n_pairs)
+        pairs = pairs % n_pairs
+        pairs = pairs // len(self.length_b) << 32 | pairs % len(self.length_b)
+        groups = self._groups(a, b, a_ends, b_ends, shared, n_a + n_b)
+        return [n_a, n_b, n_groups, n_links], groups, np.split(pairs, cuts), np.split(links, cuts)
 
     def _groups(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, shared: np.ndarray,
                 lengths: np.ndarray) -> list[str]:
