@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quill.llm.columns import id_and_text, slices
+from quill.llm.memory import Recent, kept_by_worker
 
 # A pair that occurs several times in a piece is contracted everywhere in one
 # step; of overlapping occurrences, as in "aaa", every second one.
@@ -64,14 +65,12 @@ GROUP BY word ORDER BY word
 """
 
 DECODE_SQL = """
-SELECT doc, string_agg(hex, '' ORDER BY pos) AS hex
+SELECT doc, unhex(string_agg(hex, '' ORDER BY pos)) AS data
 FROM (SELECT doc, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM coded) JOIN vocabulary USING (id)
 GROUP BY doc ORDER BY doc
 """
 
 SHORT_PIECE = 64
-# Distinct parts of texts that a worker remembers at a time, for each direction.
-REMEMBERED = 500_000
 # Text or ids taken apart at a time; as Python strings they take some ten times as much.
 SLICE_BYTES = 2 << 20
 # Pieces that one query encodes; it holds the rows of all its steps.
@@ -109,8 +108,7 @@ class Coder:
         starts_word = np.zeros(max(ranks.tokens.values(), default=0) + 1, bool)
         starts_word[[i for token, i in ranks.tokens.items() if token.startswith(b" ")]] = True
         self.starts_word = starts_word
-        self.coded: dict[str, bytes] = {}
-        self.decoded: dict[bytes, bytes] = {}
+        self.coded, self.decoded = Recent(), Recent()
         self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         left, right, merged = (pa.array(c) for c in ranks.merges.T)
         merges = pa.table({"left_id": left, "right_id": right, "merged": merged})
@@ -130,17 +128,18 @@ class Coder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces not met before; one that is a token itself is not taken apart."""
-        short, long = {}, {}
-        for piece in pieces:
+        whole, short, long = {}, {}, {}
+        for piece in self.coded.missing(pieces):
             data = piece.encode()
             if data in self.ranks:
-                self.coded[piece] = self.ranks[data].to_bytes(4, "little")
+                whole[piece] = self.ranks[data].to_bytes(4, "little")
             else:
                 (short if len(data) <= SHORT_PIECE else long)[piece] = data
+        self.coded.learn(list(whole), whole.values())
         for some, query in ((short, ENCODE_SHORT_SQL), (long, ENCODE_SQL)):
             names, data = list(some), list(some.values())
             for at in range(0, len(some), QUERY_PIECES):
-                self.coded.update(zip(names[at:at + QUERY_PIECES], self._merge(data[at:at + QUERY_PIECES], query)))
+                self.coded.learn(names[at:at + QUERY_PIECES], self._merge(data[at:at + QUERY_PIECES], query))
 
     def _chunks(self, text: str) -> list[str]:
         """Parts of a text that the pattern splits as it splits the whole: it never joins two words, but may join white space."""
@@ -152,12 +151,12 @@ class Coder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         split = [self._chunks(text) for text in texts]
-        if len(self.coded) > REMEMBERED:
-            self.coded.clear()
-        coded = self.coded
-        new = {chunk: self.pieces(chunk) for chunk in set().union(*split) if chunk not in coded}
-        self._learn([piece for piece in {p for pieces in new.values() for p in pieces} if piece not in coded])
-        coded.update({chunk: b"".join([coded[p] for p in pieces]) for chunk, pieces in new.items()})
+        self.coded.turn()
+        new = {chunk: self.pieces(chunk) for chunk in self.coded.missing(set().union(*split))}
+        self._learn([piece for pieces in new.values() for piece in pieces])
+        coded = self.coded.known
+        cut = [chunk for chunk, pieces in new.items() if len(pieces) != 1]  # any other is a piece itself
+        self.coded.learn(cut, [b"".join([coded[p] for p in new[chunk]]) for chunk in cut])
         return [b"".join([coded[c] for c in chunks]) for chunks in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
@@ -167,27 +166,20 @@ class Coder:
             data, starts = one.astype("<u4").tobytes(), (np.flatnonzero(self.starts_word[one[1:]]) + 1) * 4
             cuts = [0, *starts.tolist(), len(data)]
             split.append([data[a:b] for a, b in zip(cuts, cuts[1:])])
-        if len(self.decoded) > REMEMBERED:
-            self.decoded.clear()
-        decoded = self.decoded
-        if new := [run for run in set().union(*split) if run not in decoded]:
+        self.decoded.turn()
+        if new := self.decoded.missing(set().union(*split)):
             offsets = np.cumsum([0, *[len(run) // 4 for run in new]], dtype=np.int64)
             lists = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(new), "<u4")))
             self.sql.register("coded", pa.table({"doc": np.arange(len(new)), "ids": lists}))
-            decoded.update(dict.fromkeys(new, b""))
-            decoded.update({new[doc]: bytes.fromhex(text) for doc, text in self.sql.sql(DECODE_SQL).fetchall()})
+            runs = self.sql.sql(DECODE_SQL).to_arrow_table()
+            texts = dict.fromkeys(range(len(new)), b"") | dict(zip(runs["doc"].to_pylist(), runs["data"].to_pylist()))
+            self.decoded.learn(new, texts.values())
+        decoded = self.decoded.known
         return [b"".join([decoded[run] for run in runs]) for runs in split]
 
 
-# A worker's coders by rank file and pattern, so that later tasks know the words of earlier ones.
-_coders: dict[tuple[str, str], Coder] = {}
-
-
 def _coder(ranks: Ranks) -> Coder:
-    key = (ranks.digest, ranks.pattern)
-    if key not in _coders:
-        _coders[key] = Coder(ranks)
-    return _coders[key]
+    return kept_by_worker((ranks.digest, ranks.pattern), lambda: Coder(ranks))
 
 
 def encode_texts(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

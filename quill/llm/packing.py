@@ -22,10 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from quill.llm.columns import id_and_text, slices
+from quill.llm.memory import Recent, kept_by_worker
 
+# Stands between words that are tokenised in one call, and the number of these words.
+MARK, CALL_WORDS = "\0", 256
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-# Distinct words whose ids a task remembers at a time.
-REMEMBERED_WORDS = 500_000
 
 
 def balance(lengths: list[int], capacity: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -77,28 +78,34 @@ class WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.words = Recent()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Many words go into one call, with a character between them that no other has."""
+        plain = ["" if MARK in word else word for word in words]
+        lines = [f" {MARK} ".join(plain[at:at + CALL_WORDS]) for at in range(0, len(words), CALL_WORDS)]
+        mark, *coded = [np.array(c.ids, "<u4") for c in self.tokenizer.encode_batch_fast([MARK, *lines], add_special_tokens=False)]
+        if len(mark) != 1:
+            return [array("I", c.ids).tobytes() for c in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        out = []
+        for ids in coded:
+            data, cuts = ids.tobytes(), (np.flatnonzero(ids == mark[0]) * 4).tolist()
+            out += [data[start:stop] for start, stop in zip([0, *[cut + 4 for cut in cuts]], [*cuts, len(data)])]
+        for i in [i for i, word in enumerate(words) if MARK in word]:
+            out[i] = array("I", self.tokenizer.encode(words[i], add_special_tokens=False).ids).tobytes()
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        if new := list(set().union(*split).difference(known)):
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update(zip(new, [array("I", c.ids).tobytes() for c in coded]))
+        self.words.turn()
+        if new := self.words.missing(set().union(*split)):
+            self.words.learn(new, self._encode_words(new))
+        known = self.words.known
         return [b"".join([known[w] for w in words]) for words in split]
 
 
-# A worker's tokenizers, so that later tasks know the words of earlier ones.
-_word_ids: dict[str, WordIds] = {}
-
-
 def _words_of(tokenizer_json: str) -> WordIds:
-    key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
-    if key not in _word_ids:
-        _word_ids[key] = WordIds(tokenizer_json)
-    return _word_ids[key]
+    return kept_by_worker(hashlib.sha256(tokenizer_json.encode()).hexdigest(), lambda: WordIds(tokenizer_json))
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 4096, quadratic: float = 1 / 4096,

@@ -48,7 +48,7 @@ class TermCounter:
 
     def __init__(self, terms: list[str]):
         self.numbers = {term: n for n, term in enumerate(terms)}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def __call__(self, text: str) -> dict[int, int]:
         found: dict[int, int] = {}
@@ -58,7 +58,7 @@ class TermCounter:
         for word, times in Counter(WORDS.findall(text.lower())).items():
             numbers = known.get(word)
             if numbers is None:
-                numbers = known[word] = [self.numbers[t] for t in terms_of(word) if t in self.numbers]
+                numbers = known[word] = tuple(self.numbers[t] for t in terms_of(word) if t in self.numbers)
             for n in numbers:
                 found[n] = found.get(n, 0) + times
         return found

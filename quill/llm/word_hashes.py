@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 # Distinct words whose hashes a task remembers at a time.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 class WordHashes:
