@@ -37,7 +37,7 @@ BLOCK = {"address", "article", "aside", "blockquote", "body", "br", "caption", "
          "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements around a block that mark the frame of a page, and those that mark its article.
-FRAME = {"nav", "footer", "aside", "form", "menu", "dialog", "search"}
+FRAME = {"nav", "footer", "aside", "menu", "dialog", "search"}
 ARTICLE = {"article", "main"}
 # Elements whose blocks belong together; lists, headings and the like belong to the one around them.
 CONTAINER = {"article", "body", "center", "details", "div", "html", "main", "section"}
@@ -46,14 +46,19 @@ RUNNING_WORDS = 10
 # Share of running text outside article elements from which it can be the story, next to the longest of
 # them; and from which several article elements, taken together, are only teasers beside it.
 STORY_SHARE, TEASER_SHARE = 0.4, 0.6
-# Names in class, id and role attributes that mark what is not the article: the word itself, such a
-# word after the part of the page that it belongs to, and either with a further part ("cookie-notice", "post-comments").
+# Names in class, id and role attributes that speak against the article: such a word itself, after the part of
+# the page that it belongs to, or before a piece of a page ("cookie-notice", "post-comments", but not "sidebar-layout").
 PART = r"(?:(?:site|page|main|top|bottom|left|right|article|post|entry|global|user|reader)[_-]+)?"
+PIECE = (r"(?:[_-]+(?:area|banner|bar|block|box|buttons?|cards?|consent|container|form|group|icons?|inner|items?|label|links?|list|menu"
+         r"|message|modal|notice|panel|policy|popup|posts?|row|section|share|sharing|sign-?up|slot|stories|strip|text|title|unit"
+         r"|widgets?|wrap(?:per)?|top|bottom|left|right|[0-9]+))*")
 FRAME_WORDS = re.compile(
     rf"(?i)(?:^|\s){PART}(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|disclaimer"
     r"|feedback|footer|gdpr|legal|login|masthead|menu|modal|nav\w*|newsletter|notices?|overlay|pagination|pager|paywall|popup"
     r"|promo\w*|recommend\w*|related|replies|respond|search|shar(?:e|ing)|side-?bar|sign-?up|skip|social|sponsor\w*|subscri\w*"
-    r"|tags|toolbar|topbar|widgets?)(?:[_-][\w-]*)?(?=\s|$)")
+    rf"|tags|toolbar|topbar|widgets?){PIECE}(?=\s|$)")
+# Unlinked words from which an element holds the story whatever its name, if no text is left without it.
+STORY_WORDS = 40
 # An article element is only left out for one of these.
 NOT_AN_ARTICLE = re.compile(r"(?i)(?:^|\s)(?:ads?|comments?|promo|related|reply|sponsored|teaser)(?=\s|$)")
 SITE_HEADER = re.compile(rf"(?i)(?:^|\s){PART}header(?=\s|$)")
@@ -70,9 +75,11 @@ NOT_MAIN, OPEN, MAIN = 0, 1, 2
 def blocks_of(page: str) -> tuple[list[str], np.ndarray]:
     """The text blocks of a page, with character references decoded and white space made one space, and their features."""
     texts: list[str] = []
-    facts: list[tuple[int, float, bool, int, int]] = []
+    facts: list[tuple[int, float, bool, int, int, int]] = []
     parts: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, bool, bool, int, int]] = []  # name, hidden, in frame, number of the article (0: none) and container
+    # Name, hidden, in frame, and the numbers (0: none) of the element whose name speaks against it, the article and the container.
+    open_tags: list[tuple[str, bool, bool, int, int, int]] = []
+    named = [0]  # for each such element, the one around it
     links = articles = containers = 0
 
     def end_block() -> None:
@@ -80,9 +87,8 @@ def blocks_of(page: str) -> tuple[list[str], np.ndarray]:
         if text:
             linked = len(" ".join([p for p, link in parts if link]).split())
             words = text.count(" ") + 1
-            _, _, frame, article, container = open_tags[-1] if open_tags else ("", False, False, 0, 0)
             texts.append(text)
-            facts.append((words, min(1.0, linked / words), frame, article, container))
+            facts.append((words, min(1.0, linked / words), *(open_tags[-1][2:] if open_tags else (False, 0, 0, 0))))
         parts.clear()
 
     at, end = 0, len(page)
@@ -112,25 +118,45 @@ def blocks_of(page: str) -> tuple[list[str], np.ndarray]:
             continue
         if open_tags and (name in ("p", "li") and open_tags[-1][0] == name or name in BLOCK and open_tags[-1][0] == "head"):
             open_tags.pop()
-        _, was_hidden, frame, article, container = open_tags[-1] if open_tags else ("", False, False, 0, 0)
+        _, was_hidden, frame, against, article, container = open_tags[-1] if open_tags else ("", False, False, 0, 0, 0)
         marks = " ".join(a or b or c for a, b, c in MARKED.findall(tag[3])) if tag[3] else ""
         starts_article = name in ARTICLE
         outside = name == "header" and not article or bool(not article and SITE_HEADER.search(marks))
         naming = NOT_AN_ARTICLE if starts_article else FRAME_WORDS
-        framed = frame or name in FRAME or outside or name not in ("html", "body") and bool(naming.search(marks))
+        framed = frame or name in FRAME or outside
+        if name == "form" or name not in ("html", "body") and naming.search(marks):
+            named.append(against)
+            against = len(named) - 1
         if starts_article and not article:
             article = articles = articles + 1
         if name in CONTAINER:
             container = containers = containers + 1
-        open_tags.append((name, was_hidden or name in HIDDEN or bool(tag[3] and HIDING.search(tag[3])), framed, article, container))
+        open_tags.append((name, was_hidden or name in HIDDEN or bool(tag[3] and HIDING.search(tag[3])), framed, against, article, container))
         if name in RAW:
             close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = close.start() if close else end
     end_block()
-    return texts, _features(facts)
-
-
-def _features(facts: list[tuple[int, float, bool, int, int]]) -> np.ndarray:
+    return texts, _features(facts, named)
+
+
+def _named_frame(plain: np.ndarray, against: np.ndarray, named: list[int]) -> np.ndarray:
+    """Whether a name around a block makes it part of the frame. Where no running text would be left, the named
+    element that holds most of it is the story's, whatever its name."""
+    framing = np.arange(len(named)) > 0
+    held = np.bincount(against, plain, len(named))
+    for i in range(len(named) - 1, 0, -1):
+        held[named[i]] += held[i]
+    while True:
+        inside = framing.copy()
+        for i in range(1, len(named)):
+            inside[i] |= inside[named[i]]
+        largest = int(np.where(framing, held, 0).argmax())
+        if held[largest] < STORY_WORDS or not framing[largest] or plain[~inside[against]].sum() >= RUNNING_WORDS:
+            return inside[against]
+        framing[largest] = False
+
+
+def _features(facts: list[tuple[int, float, bool, int, int, int]], named: list[int]) -> np.ndarray:
     """One row of ``FEATURES`` for each block; beyond the ends of the page stand empty blocks.
 
     ``place`` tells blocks of the frame, of an article element and others apart.
@@ -143,7 +169,9 @@ def _features(facts: list[tuple[int, float, bool, int, int]]) -> np.ndarray:
         return np.empty((0, len(FEATURES)))
     own = np.array(facts, float)
     padded = np.vstack([np.zeros((1, 2)), own[:, :2], np.zeros((1, 2))])
-    frame, article, container = own[:, 2], own[:, 3].astype(int), own[:, 4].astype(int)
+    against, article, container = own[:, 3:].astype(int).T
+    frame = own[:, 2] > 0
+    frame |= _named_frame(np.where(frame, 0, own[:, 0] * (1 - own[:, 1])), against, named)
     plain = np.where(frame, 0, own[:, 0] * (1 - own[:, 1]))
     free = np.where(article, 0, plain)
     outside = free[free >= RUNNING_WORDS].sum()

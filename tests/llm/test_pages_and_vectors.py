@@ -1,6 +1,7 @@
 """Page and vector operators on small made-up tables with odd rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quill.llm import boilerplate, main_text, search
@@ -49,6 +50,30 @@ def test_short_article_stays_beside_longer_text():
     assert f"News\n{words(30, 'n')}" in main_text.main_text(page, main_text.train_tree())
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='sidebar-layout'><article>{}</article></div>",
+    "<div class='nav-open'><article>{}</article></div>",
+    "<div class='post comments-open'>{}</div>",
+    "<main><div class='legal-article'>{}</div></main>",
+    "<form id='aspnetForm'><div class='legal'>{}</div></form><div class='cookie-notice'>We use cookies to make this site work for you.</div>",
+    "<article>{}</article><div class='comments'><p>" + words(300, "c") + "</p></div>",
+])
+def test_names_alone_never_remove_the_story(page):
+    assert main_text.main_text(f"<body>{LINKS}{page.format(STORY_HTML)}</body>", main_text.train_tree()).split("\n") == STORY
+
+
+def test_link_density_decides_inside_an_article():
+    others = "<p>Other stories</p>" + "".join(f"<li><a href='/{i}'>Another long story {i}</a></li>" for i in range(4))
+    page = (f"<article><h1>Title</h1><section id='social-history'><p>{words(50, 's')}</p></section><p><a href='/buy'>Buy this lamp now</a></p>"
+            f"<p>{words(70, 'e')} <a href='/x'>as told</a></p><ul>{others}</ul></article>")
+    kept = main_text.main_text(page, main_text.train_tree())
+    assert kept.startswith(f"Title\n{words(50, 's')}\n{words(70, 'e')} as told") and "lamp" not in kept and "Another" not in kept
+
+
+def test_pages_without_rows(spark):
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_site_lines_go(spark):
     rows = [(i, "a.example", f"Menu\nMenu\nown {i}\n\n both") for i in range(10)] + [(20, "b.example", "Menu\nalone"), (21, None, "Menu"), (22, "a.example", None)]
     pages = spark.createDataFrame(rows, "page_id long, site string, body string")
