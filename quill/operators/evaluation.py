@@ -8,8 +8,10 @@ one partial row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,6 +24,7 @@ from quill.functions.metrics import (
     ratio,
     true_class_loss,
 )
+from quill.session import ship_package_with_tasks
 
 GROUP = ("run_id", "step", "split")
 PREDICTION_KEY = ("run_id", "step", "split", "row_id")
@@ -237,3 +240,45 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     key = ("dataset", "model_key", "test_set")
     latest = runs.groupBy(*key).agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
     return runs.join(latest.select("run_id"), "run_id", "left_semi")
+
+
+def paired_differences(preds: DataFrame, draws: int = 20_000, level: float = 0.95, seed: int = 42) -> DataFrame:
+    """Macro-F1 of every two runs on the same rows, and an interval of the difference.
+
+    ``preds`` has ``run_id, row_id, label, prediction``, every run on every row. The
+    interval comes from ``draws`` draws of as many rows with replacement. All
+    that counts of a row is its label and what the two runs predict, so a draw
+    takes eight numbers, however many rows there are.
+    """
+    per_row = preds.groupBy("row_id", "label").agg(F.sort_array(F.collect_list(F.struct("run_id", "prediction"))).alias("runs"))  # one entry a run
+    patterns = per_row.groupBy("label", "runs").agg(F.count(F.lit(1)).alias("rows"))
+    first = patterns.select("label", "rows", "runs", F.explode_outer("runs").alias("a"))
+    pairs = first.select("label", "rows", "a", F.explode_outer(F.filter("runs", lambda b: b["run_id"] > F.col("a.run_id"))).alias("b"))
+    outcome = F.col("label") * 4 + F.col("a.prediction") * 2 + F.col("b.prediction")
+    cells = pairs.where("b IS NOT NULL").groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        *[F.sum(F.when(outcome == i, F.col("rows")).otherwise(0)).alias(f"cell_{i}") for i in range(8)])
+    names = [f"cell_{i}" for i in range(8)]
+    schema = ("run_a long, run_b long, n long, macro_f1_a double, macro_f1_b double, difference double, lower double, upper double")
+    ship_package_with_tasks()
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for run_a, run_b, *counts in batch[["run_a", "run_b", *names]].itertuples(index=False):
+                n = sum(counts)
+                drawn = np.random.default_rng([seed, run_a, run_b]).multinomial(n, np.array(counts) / n, draws)
+                a, b = (macro_f1_of(np.vstack([counts, drawn]), run) for run in (2, 1))
+                spread = np.quantile((a - b)[1:], [(1 - level) / 2, (1 + level) / 2], method="inverted_cdf")
+                out.append((run_a, run_b, n, a[0], b[0], a[0] - b[0], *spread))
+            yield pd.DataFrame(out, columns=[field.split()[0] for field in schema.split(", ")])
+
+    return cells.mapInPandas(measure, schema)
+
+
+def macro_f1_of(cells: np.ndarray, run: int) -> np.ndarray:
+    """Macro-F1 of the run with this bit in each row of eight counts, by ``4 * label + 2 * first + second`` prediction."""
+    place = np.arange(8)
+    truth, guess = place // 4, (place & run) > 0
+    tp, fp, fn, tn = (cells[:, (truth == t) & (guess == g)].sum(1) for t, g in ((1, 1), (0, 1), (1, 0), (0, 0)))
+    wrong = fp + fn
+    return (2 * tp / np.maximum(2 * tp + wrong, 1) + 2 * tn / np.maximum(2 * tn + wrong, 1)) / 2

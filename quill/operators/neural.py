@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -61,22 +60,3 @@ def score_with_model(df: DataFrame, make_predict_fn: Callable, input_cols: Seque
                             input_tensor_shapes=[list(s) for s in input_shapes] if input_shapes else None)
     scored = df.withColumn("logits", udf(*[F.col(c) for c in input_cols]))
     return scored.withColumn("prediction", F.when(F.col("logits")[1] > F.col("logits")[0], 1).otherwise(0))
-
-
-def bag_of_pieces_model(weights: np.ndarray, bias: np.ndarray) -> Callable:
-    """A predict-function factory for a linear bag-of-subwords model.
-
-    ``weights[token_id]`` holds the per-class scores of a token; a document's
-    logits are the bias plus the sum over its unmasked tokens.
-    """
-    def make_predict_fn():
-        w, b = np.asarray(weights), np.asarray(bias)
-
-        def predict(input_ids: np.ndarray, attention_mask: np.ndarray) -> np.ndarray:
-            ids = input_ids.astype(np.int64)
-            mask = attention_mask.astype(np.float64)[..., None]
-            return b[None, :] + (w[ids] * mask).sum(axis=1)
-
-        return predict
-
-    return make_predict_fn

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quill.functions.metrics import round_half_even_exact
-from quill.functions.text import clean_text, path_slug
+from quill.functions.text import clean_text, path_slug, text_digest
 from quill.operators import evaluation as ev
 from quill.session import new_output_dir, stored
+from quill.sources.predictions import RUN_KEYS, find_prediction_files, write_prediction_files
 from quill.sources.tables import read_table
 
 RUN_SETTINGS = ("dataset", "model_key", "model_name", "test_set", "seed", "epochs", "batch_size",
@@ -294,6 +295,38 @@ def run_report_bundle(spark: SparkSession, tables_dir: str, out: str | None = No
                             out or new_output_dir(spark, "run_report_bundle"))
 
 
+def collect_saved_predictions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write each run's test predictions as one file, then find all such files by name and count their outcomes."""
+    root = root or new_output_dir(spark, "saved_predictions")
+    preds = stored(ev.scored_predictions(_preds(spark, tables_dir)), "scored_predictions")
+    best = ev.selected_steps(ev.with_macro(ev.confusion_counts(preds)))
+    test = ev.annotate_predictions(preds.where(F.col("split") == "test").join(
+        best.select("run_id", F.col("best_step").alias("step")), ["run_id", "step"]))
+    runs = _runs(spark, tables_dir).select("run_id", "dataset", path_slug("model_name").alias("model_slug"))
+    texts = _raw_texts_by_row(spark, tables_dir, test.select("row_id").distinct())
+    rows = test.join(F.broadcast(runs), "run_id").join(texts, "row_id", "left")  # one row for each run
+    write_prediction_files(rows.select(*RUN_KEYS, "row_id", "text", F.col("label").alias("generated"), "prediction", "true_label",
+                                       "predicted_label", "is_correct"), root)
+    return count_saved_predictions(spark, root)
+
+
+def count_saved_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each prediction file below ``root``: its rows, distinct texts and outcomes."""
+    found = find_prediction_files(spark, root)
+    truth, guess = F.col("generated").cast("int"), F.col("prediction").cast("int")
+    outcomes = [F.count_if((truth == t) & (guess == g)).alias(name) for name, t, g in (("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1))]
+    per_text = found.groupBy(*RUN_KEYS, text_digest("text").alias("text")).agg(F.count(F.lit(1)).alias("rows"), *outcomes)
+    sums = [F.sum(c).alias(c) for c in ("tn", "fp", "fn", "tp")]
+    return per_text.groupBy(*RUN_KEYS).agg(F.sum("rows").alias("rows"), F.count("text").alias("distinct_texts"), *sums)
+
+
+def _raw_texts_by_row(spark: SparkSession, tables_dir: str, row_ids: DataFrame) -> DataFrame:
+    """``row_id, text`` of the corpus, or else of the out-of-distribution texts, as they stand."""
+    texts = [read_table(spark, tables_dir, name).select("row_id", "text", F.lit(place).alias("place")).join(row_ids, "row_id", "left_semi")
+             for place, name in enumerate(("corpus_rows", "ood_texts"))]
+    return texts[0].unionByName(texts[1]).groupBy("row_id").agg(F.min_by("text", "place").alias("text"))
+
+
 def tune_decision_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the margin threshold with the best validation macro-F1, and what it changes on test rows."""
     preds = ev.scored_predictions(_preds(spark, tables_dir))

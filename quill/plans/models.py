@@ -1,18 +1,16 @@
-"""Neural-model jobs: a classifier over frozen word vectors, its per-epoch
-experiment, and batch scoring of subword-encoded texts with a trained model."""
+"""Neural-model jobs: a classifier over frozen word vectors and its per-epoch experiment."""
 
 from __future__ import annotations
 
 import time
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.operators import embeddings as emb
 from quill.operators import evaluation as ev
 from quill.operators import features as fx
-from quill.operators import neural, sampling, subwords
+from quill.operators import neural, sampling
 from quill.plans.corpus import load_clean_corpus
 from quill.plans.experiments import distinct_sizes
 from quill.plans.sampling import SEED, SUBSET_SIZES, subset_splits
@@ -89,41 +87,3 @@ def word_sequence_classifier_experiment(spark: SparkSession, tables_dir: str, si
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
-
-
-def bag_of_pieces_weights(encoded: DataFrame, vocab_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smoothed per-class log-probabilities of each subword id, from training rows.
-
-    One aggregation over (label, token); the result has one row per token id
-    and class, bounded by the vocabulary size.
-    """
-    toks = encoded.select("label", F.posexplode("input_ids").alias("pos", "token_id"), "attention_mask")
-    toks = toks.where(F.col("attention_mask")[F.col("pos")] == 1)
-    counts = toks.groupBy("label", "token_id").agg(F.count(F.lit(1)).alias("c")).collect()
-    docs = encoded.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()
-    c = np.ones((vocab_size, 2))
-    for r in counts:
-        c[int(r.token_id), int(r.label)] += r.c
-    w = np.log(c / c.sum(axis=0, keepdims=True))
-    n = np.ones(2)
-    for r in docs:
-        n[int(r.label)] += r.n
-    return w, np.log(n / n.sum())
-
-
-def score_with_external_model(spark: SparkSession, tables_dir: str, batch_size: int = 256, seed: int = SEED) -> DataFrame:
-    """Score subword-encoded documents in Arrow batches with a trained model.
-
-    The model here is a bag-of-subwords classifier trained on the 80% split;
-    any function from ``input_ids, attention_mask`` batches to logits (for
-    example an ONNX Runtime session) plugs into the same scoring stage.
-    """
-    vocab = subwords.vocabulary(read_table(spark, tables_dir, "subword_vocab"))
-    clean = load_clean_corpus(spark, tables_dir).select("row_id", "text", "label")
-    split = sampling.stratified_split(clean, seed)
-    enc = subwords.encode(subwords.document_pieces(split, vocab, keep=("label", "split")), vocab, MAX_LEN).persist()
-    w, b = bag_of_pieces_weights(enc.where(F.col("split") == "train"), max(vocab.values()) + 1)
-    scored = neural.score_with_model(enc, neural.bag_of_pieces_model(w, b), ["input_ids", "attention_mask"], batch_size,
-                                     input_shapes=[[MAX_LEN], [MAX_LEN]])
-    return scored.select("row_id", "split", "label", F.col("logits")[0].alias("logit_0"),
-                         F.col("logits")[1].alias("logit_1"), "prediction")
