@@ -37,9 +37,10 @@ from quill.session import new_output_dir, work_root
 
 # Regions up to this size are joined pair by pair at once.
 SMALL_REGION = 8
-# Documents on either side of a cell that counts links, and shingles that it compares at a time.
-CELL_DOCUMENTS = 1024
-SHINGLES_AT_ONCE = 4096
+# Documents on either side of a cell that counts links, and shingles that it compares at a time. A region's documents
+# are sent to as many cells as it has blocks, so larger cells send less.
+CELL_DOCUMENTS = 2048
+SHINGLES_AT_ONCE = 2048
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -175,12 +176,12 @@ def overlaps(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.nda
     row, code = row[held[code] > 1], number[code[held[code] > 1]]
     order = np.argsort(code, kind="stable")
     row, code = row[order], code[order]
-    common = np.zeros((len(left), len(right)), np.int64)
+    common = np.zeros((len(left), len(right)), np.int32)
     for start in range(0, int(code[-1]) + 1 if len(code) else 0, SHINGLES_AT_ONCE):
         a, b = np.searchsorted(code, [start, start + SHINGLES_AT_ONCE])
         has = np.zeros((len(lists), int(code[b - 1]) + 1 - start), np.float32)
         has[row[a:b], code[a:b] - start] = 1
-        common += (has[left] @ has[right].T).astype(np.int64)
+        common += (has[left] @ has[right].T).astype(np.int32)
     return common
 
 
@@ -206,7 +207,7 @@ def _link_counts(links: DataFrame, large: DataFrame, sets: DataFrame, similarity
     centres = large.groupBy("doc_id").agg(F.collect_set("centre").alias("centres"))
     left, right = centres.toDF("a", "left"), centres.toDF("b", "right")
     alone = links.join(left, "a", "left").join(right, "b", "left").where(~F.coalesce(F.arrays_overlap("left", "right"), F.lit(False)))
-    blocks = large.groupBy("centre").agg(F.ceil(F.greatest(F.sum("n") / cell_shingles, F.count("*") / CELL_DOCUMENTS)).alias("blocks"))
+    blocks = large.groupBy("centre").agg(F.ceil(F.greatest(F.sum("n") / (2 * cell_shingles), F.count("*") / CELL_DOCUMENTS)).alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                         lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
