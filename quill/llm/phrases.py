@@ -37,15 +37,13 @@ def tokens_of(text: bytes) -> list[bytes]:
     return text.lower().translate(SPLIT).replace(PIECE_END, b" \xff ").replace(TEXT_END, b" \xfe ").split()
 
 
-def _planes(numbers: np.ndarray, width: int = 4) -> bytes:
-    """The lowest bytes of all numbers first, then the second ones and so on: small numbers compress well."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, the lowest bytes of all first, then the second ones and so on: small numbers compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _from_planes(data: bytes, width: int = 4) -> np.ndarray:
-    numbers = np.zeros((len(data) // width, 8), np.uint8)
-    numbers[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
-    return numbers.view("<i8").ravel()
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
 def fingerprints(texts: list[bytes], groups: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
@@ -97,8 +95,8 @@ def fingerprints(texts: list[bytes], groups: np.ndarray, longest: int) -> tuple[
 def frequent_places(texts: DataFrame, longest: int, least: int) -> DataFrame:
     """``key, places``: where the texts hold n-grams whose fingerprints occur ``least`` times or more.
 
-    ``texts`` has the columns ``key, language, text``, ``key`` being a number. Each place is
-    ``(place, words, count)``, one for each different n-gram of a task's slice.
+    ``texts`` has the columns ``key, language, text``, ``key`` being a number. Each place stands for a different
+    n-gram of a task's slice and is one number: token position, count there, and words in the last three bits.
     """
     buckets = 4 * tasks_for(texts)
 
@@ -107,29 +105,28 @@ def frequent_places(texts: DataFrame, longest: int, least: int) -> DataFrame:
             groups = np.array([xxhash.xxh3_64_intdigest(g) for g in batch["language"].to_pylist()], np.uint64)
             prints, sizes, counts, texts, places = fingerprints(batch["text"].to_pylist(), groups, longest)
             keys = batch["key"].to_numpy()
-            # The bucket stands for the lower bits, so five bytes of the rest are enough; three bits hold the n-gram's size.
+            # The bucket stands for the lower bits, so four bytes are enough: equal ones of different n-grams only cost
+            # a look at the text. Three bits hold the n-gram's size.
             bucket = (prints & np.uint64(0xFFFFFF)) % np.uint64(buckets)
-            prints = prints >> np.uint64(27) << np.uint64(3) | sizes.astype(np.uint64)
+            prints = prints >> np.uint64(35) << np.uint64(3) | sizes.astype(np.uint64)
             order = np.argsort(bucket.astype(np.uint16 if buckets < 1 << 16 else np.uint32), kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for i in np.flatnonzero(np.diff(cuts)).tolist():
                 some = order[cuts[i]:cuts[i + 1]]
                 runs = np.concatenate([[0], np.flatnonzero(np.diff(texts[some])) + 1])  # neighbours from one text share its key
-                columns = [_planes(prints[some], 5), _planes(counts[some]), _planes(places[some]), keys[texts[some[runs]]].tobytes(),
+                columns = [_planes(prints[some]), _planes(counts[some]), _planes(places[some]), keys[texts[some[runs]]].tobytes(),
                            _planes(np.diff(np.append(runs, len(some))))]
                 yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), *[pa.array([c], pa.binary()) for c in columns]],
                                                  ["bucket", "prints", "counts", "places", "keys", "runs"])
 
     def frequent(parts: list[dict[str, bytes]]) -> pa.RecordBatch:
-        prints = np.concatenate([_from_planes(p["prints"], 5) for p in parts])
-        counts, places = (np.concatenate([_from_planes(p[name]) for p in parts]) for name in ("counts", "places"))
+        prints, counts, places = (np.concatenate([_from_planes(p[name]) for p in parts]) for name in ("prints", "counts", "places"))
         keys = np.concatenate([np.repeat(np.frombuffer(p["keys"], np.int64), _from_planes(p["runs"])) for p in parts])
         order = np.argsort(prints)
         firsts = np.concatenate([[0], np.flatnonzero(np.diff(prints[order])) + 1])
         totals = np.add.reduceat(counts[order], firsts)
         kept = order[np.repeat(totals >= least, np.diff(np.append(firsts, len(order))))]
-        columns = (keys[kept], places[kept], (prints[kept] & 7).astype(np.int32), counts[kept])
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "place", "words", "count"])
+        return pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array((places[kept] << 30 | counts[kept]) << 3 | prints[kept] & 7)], ["key", "place"])
 
     def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict[str, bytes]] = []
@@ -144,8 +141,7 @@ def frequent_places(texts: DataFrame, longest: int, least: int) -> DataFrame:
 
     hashed = texts.mapInArrow(hash_all, "bucket int, prints binary, counts binary, places binary, keys binary, runs binary")
     dealt = hashed.repartition(tasks_for(texts), "bucket").sortWithinPartitions("bucket")
-    places = dealt.mapInArrow(keep_frequent, "key long, place long, words int, count long")
-    return places.groupBy("key").agg(F.collect_list(F.struct("place", "words", "count")).alias("places"))
+    return dealt.mapInArrow(keep_frequent, "key long, place long").groupBy("key").agg(F.collect_list("place").alias("places"))
 
 
 def count_phrases(docs: DataFrame, longest: int, least: int, language: Column, text_col: str = "text") -> DataFrame:
@@ -164,7 +160,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int, language: Column, t
             for language, text, places in zip(*[batch[c].to_pylist() for c in ("language", "text", "places")]):
                 tokens = tokens_of(text)
                 for place in places:
-                    start, words, n = place.values()
+                    start, n, words = place >> 33, place >> 3 & (1 << 30) - 1, place & 7
                     phrase = (language, b" ".join(tokens[start:start + words]), words)
                     found[phrase] = found.get(phrase, 0) + n
             columns = list(zip(*[(g, phrase.decode(), words, n) for (g, phrase, words), n in found.items()])) or [[]] * 4
