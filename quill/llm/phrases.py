@@ -23,7 +23,9 @@ from pyspark.sql.window import Window
 from quill.llm.columns import slices, tasks_for
 from quill.session import stored
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES, TOKENS_BYTES = 8 << 20, 1 << 20
+# Parts of a bucket whose n-grams are summed up one after the other.
+BUCKET_PARTS = 8
 # An n-gram's place among those that are sorted at a time.
 PLACE_BITS = 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -43,7 +45,7 @@ def _planes(numbers: np.ndarray) -> bytes:
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def fingerprints(texts: list[bytes], groups: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
@@ -54,9 +56,14 @@ def fingerprints(texts: list[bytes], groups: np.ndarray, longest: int) -> tuple[
     """
     known: defaultdict[bytes, int] = defaultdict(count().__next__)
     piece_end, text_end = known[PIECE_END], known[TEXT_END]
-    tokens = tokens_of(TEXT_END.join(texts))
-    words = np.fromiter(map(known.__getitem__, tokens), np.int32, len(tokens))
-    del tokens
+    # Python objects for few texts at a time; what stays of a word is its number.
+    cuts = np.flatnonzero(np.diff(np.cumsum([0, *map(len, texts)]) // TOKENS_BYTES, append=-1)).tolist()
+    parts = []
+    for start, stop in zip([0, *cuts], [*cuts, len(texts)]):
+        if stop > start:
+            tokens = tokens_of(TEXT_END.join(texts[start:stop]) + TEXT_END)
+            parts.append(np.fromiter(map(known.__getitem__, tokens), np.int32, len(tokens)))
+    words = np.concatenate(parts)[:-1]
     text = (words == text_end).cumsum(dtype=np.int32)
     starts = np.concatenate([[0], np.flatnonzero(words == text_end) + 1])
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))[words]
@@ -98,7 +105,7 @@ def frequent_places(texts: DataFrame, longest: int, least: int) -> DataFrame:
     ``texts`` has the columns ``key, language, text``, ``key`` being a number. Each place stands for a different
     n-gram of a task's slice and is one number: token position, count there, and words in the last three bits.
     """
-    buckets = 4 * tasks_for(texts)
+    buckets = tasks_for(texts)
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
@@ -119,25 +126,34 @@ def frequent_places(texts: DataFrame, longest: int, least: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), *[pa.array([c], pa.binary()) for c in columns]],
                                                  ["bucket", "prints", "counts", "places", "keys", "runs"])
 
-    def frequent(parts: list[dict[str, bytes]]) -> pa.RecordBatch:
-        prints, counts, places = (np.concatenate([_from_planes(p[name]) for p in parts]) for name in ("prints", "counts", "places"))
-        keys = np.concatenate([np.repeat(np.frombuffer(p["keys"], np.int64), _from_planes(p["runs"])) for p in parts])
-        order = np.argsort(prints)
-        firsts = np.concatenate([[0], np.flatnonzero(np.diff(prints[order])) + 1])
-        totals = np.add.reduceat(counts[order], firsts)
-        kept = order[np.repeat(totals >= least, np.diff(np.append(firsts, len(order))))]
-        return pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array((places[kept] << 30 | counts[kept]) << 3 | prints[kept] & 7)], ["key", "place"])
+    def frequent(rows: list[dict[str, bytes]]) -> Iterator[pa.RecordBatch]:
+        for part in range(BUCKET_PARTS):
+            some = []
+            for row in rows:
+                prints = _from_planes(row["prints"])
+                at = np.flatnonzero(prints >> 3 & BUCKET_PARTS - 1 == part)
+                keys = np.repeat(np.frombuffer(row["keys"], np.int64), _from_planes(row["runs"]))
+                some.append((prints[at], keys[at], *(_from_planes(row[name])[at] for name in ("counts", "places"))))
+            prints, keys, counts, places = map(np.concatenate, zip(*some))
+            if not len(prints):
+                continue
+            order = np.argsort(prints)
+            firsts = np.concatenate([[0], np.flatnonzero(np.diff(prints[order])) + 1])
+            totals = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+            kept = order[np.repeat(totals >= least, np.diff(np.append(firsts, len(order))))]
+            place = (places[kept].astype(np.int64) << 30 | counts[kept]) << 3 | prints[kept] & 7
+            yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), pa.array(place)], ["key", "place"])
 
     def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict[str, bytes]] = []
         for batch in batches:
             for row in batch.to_pylist():
                 if held and held[0]["bucket"] != row["bucket"]:
-                    yield frequent(held)
+                    yield from frequent(held)
                     held = []
                 held.append(row)
         if held:
-            yield frequent(held)
+            yield from frequent(held)
 
     hashed = texts.mapInArrow(hash_all, "bucket int, prints binary, counts binary, places binary, keys binary, runs binary")
     dealt = hashed.repartition(tasks_for(texts), "bucket").sortWithinPartitions("bucket")
