@@ -8,6 +8,7 @@ the counts of its token pairs. Measures go back to the documents by text digest.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -19,6 +20,7 @@ from pyspark.sql.window import Window
 
 from quill.llm.byte_pairs import Ranks
 from quill.llm.columns import slices
+from quill.llm.memory import kept_by_worker
 from quill.session import stored
 
 ALIGNED = ("text_sha binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -112,11 +114,12 @@ def align_distinct(docs: DataFrame, ranks: Ranks, piece_model: bytes, text_col:
     and empty texts have no row.
     """
     shared = docs.sparkSession.sparkContext.broadcast((ranks, piece_model))
+    key = (ranks.digest, ranks.pattern, hashlib.sha256(piece_model).hexdigest())
     text = F.col(text_col).cast("string")
     distinct = docs.select(text.alias("text")).where(F.length("text") > 0).groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*shared.value)
+        aligner = kept_by_worker(key, lambda: Aligner(*shared.value))
         for batch in slices(batches, "text", SLICE_BYTES):
             counts, groups, pairs, links = aligner.align(batch["text"].to_pylist())
             columns = [batch["text_sha"], batch["copies"], *map(pa.array, counts), pa.array(groups), _lists(pairs, np.int64), _lists(links, np.int32)]
