@@ -197,7 +197,7 @@ def fit_word_index(spark: SparkSession, tables_dir: str, max_vocab: int = 50000)
 
 
 def encode_sequences(spark: SparkSession, tables_dir: str, max_vocab: int = 50000, max_len: int = 256) -> DataFrame:
-    clean = load_clean_corpus(spark, tables_dir).select("row_id", "text", "label").persist()
+    clean = stored(load_clean_corpus(spark, tables_dir).select("row_id", "text", "label"), "clean_texts")  # read twice
     index = fx.fit_word_index(clean, max_vocab)
     return fx.encode_sequences(clean, index, max_len).select("row_id", "ids", "label")
 
