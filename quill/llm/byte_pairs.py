@@ -71,6 +71,7 @@ GROUP BY doc ORDER BY doc
 """
 
 SHORT_PIECE = 64
+CACHE_BYTES = 192 << 20
 # Text or ids taken apart at a time; as Python strings they take some ten times as much.
 SLICE_BYTES = 2 << 20
 # Pieces that one query encodes; it holds the rows of all its steps.
@@ -108,7 +109,7 @@ class Coder:
         starts_word = np.zeros(max(ranks.tokens.values(), default=0) + 1, bool)
         starts_word[[i for token, i in ranks.tokens.items() if token.startswith(b" ")]] = True
         self.starts_word = starts_word
-        self.coded, self.decoded = Recent(), Recent()
+        self.coded, self.decoded = Recent(CACHE_BYTES), Recent(CACHE_BYTES)  # a worker mostly does one of both
         self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         left, right, merged = (pa.array(c) for c in ranks.merges.T)
         merges = pa.table({"left_id": left, "right_id": right, "merged": merged})

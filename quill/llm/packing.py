@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 from quill.llm.columns import id_and_text, slices
 from quill.llm.memory import Recent, kept_by_worker
 
+# Latin letters with marks behind them. If the tokenizer ignores case and cuts there, both parts are known from other words.
+MARKED = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
 # Stands between words that are tokenised in one call, and the number of these words.
 MARK, CALL_WORDS = "\0", 256
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -79,6 +82,8 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.words = Recent()
+        probe = [c.ids for c in self.tokenizer.encode_batch_fast(["Xylo,;", "xylo", ",;"], add_special_tokens=False)]
+        self.cuts_marks = probe[0] == probe[1] + probe[2]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word. Many words go into one call, with a character between them that no other has."""
@@ -98,9 +103,13 @@ class WordIds:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         self.words.turn()
-        if new := self.words.missing(set().union(*split)):
-            self.words.learn(new, self._encode_words(new))
+        new = self.words.missing(set().union(*split))
+        marked = {word: (found[1].lower(), found[2]) for word in new
+                  if (found := MARKED.fullmatch(word)) and (found[2] or not word.islower())} if self.cuts_marks else {}
+        if plain := self.words.missing({part for parts in marked.values() for part in parts}.union(w for w in new if w not in marked)):
+            self.words.learn(plain, self._encode_words(plain))
         known = self.words.known
+        self.words.learn(list(marked), [known[word] + known[marks] for word, marks in marked.values()])
         return [b"".join([known[w] for w in words]) for words in split]
 
 
