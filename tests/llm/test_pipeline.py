@@ -12,7 +12,7 @@ def test_stages_keep_clean_documents_once(spark, odd_documents, tokenizers, tmp_
         kept = stage(spark, kept, str(tmp_path))
         assert kept.columns == docs.columns
     texts = {r.doc_id: r.text for r in kept.collect()}
-    assert sorted(t for t in texts.values() if t and t.lower() == "one") == ["One"] or "one" in texts.values()
+    assert [t for t in texts.values() if t and t.lower() == "one"] == ["one"]
     assert sum("w99" in (t or "") for t in texts.values()) == 1
     assert sum((t or "").count("shared5 ") for t in texts.values()) == 1
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
