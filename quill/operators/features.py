@@ -24,6 +24,10 @@ PAD, UNK = "<PAD>", "<UNK>"
 # would be cleaned and tokenised again, several times over, in that filter.
 
 
+class EmptyVocabularyError(ValueError):
+    """No term of the training documents meets the document-frequency bounds."""
+
+
 def per_document(docs: DataFrame, key: str = "row_id") -> DataFrame:
     """Hash-partition documents by their key so per-document stages stay local.
 
@@ -79,7 +83,7 @@ def fit_term_vocabulary(doc_terms: DataFrame, n_docs: int, min_df: int = 5, max_
     # At most max_features rows: cache it so the check below and later use share one pass.
     vocab = vocab.select("term", "term_id", "cf", "df", *(["df_1"] if label_col else [])).persist()
     if vocab.isEmpty():
-        raise ValueError("empty vocabulary: no term meets the document-frequency bounds")
+        raise EmptyVocabularyError("no term meets the document-frequency bounds")
     return vocab
 
 

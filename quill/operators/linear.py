@@ -2,9 +2,9 @@
 
 A model is a term table ``run_id, term_id, term, idf, coef`` plus one
 ``intercept`` per run. Several models score in one pass: documents are
-exploded into term occurrences, joined to the broadcast term table of all
-models (at most models x max_features rows, size-checked), and counted per
-``(row_id, run_id, term_id)``. Each document also carries one empty-string
+exploded into term occurrences, joined to the broadcast term table of up to
+``MODELS_AT_ONCE`` models, and counted per ``(row_id, run_id, term_id)``. More
+models take further passes, so no broadcast grows with their number. Each document also carries one empty-string
 term, which matches a zero-weight entry of every model, so every document
 gets a row for every model even when it shares no term with it.
 """
@@ -12,6 +12,8 @@ gets a row for every model even when it shares no term with it.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ from quill.functions.metrics import sigmoid
 from quill.operators.features import document_terms, fit_term_vocabulary, per_document, smooth_idf
 
 TERM_COLUMNS = ("run_id", "term_id", "term", "idf", "coef")
-DOCS_PER_PARTITION = 2048  # of a fit; some ten megabytes of sparse features
+MODELS_AT_ONCE = 32  # in one broadcast; at 20,000 terms each some 60 MB
+FEATURE_BYTES = 12  # of one non-zero entry of a sparse vector: index and value
+LEAST_PARTITION_BYTES, PARTITION_BYTES = 1 << 20, 128 << 20  # of a fit's cached features
 ALL_MODELS_TERM = ""  # never a real term: real terms have two or more characters
 
 
@@ -32,6 +36,24 @@ def model_tables(linear_terms: DataFrame, runs: DataFrame) -> DataFrame:
     return terms.join(F.broadcast(intercepts), "run_id", "left").fillna(0.0, ["intercept"])
 
 
+def for_model_groups(models: DataFrame, result: Callable[[DataFrame], DataFrame],
+                     group_size: int = MODELS_AT_ONCE) -> DataFrame:
+    """``result`` of at most ``group_size`` models at a time, all rows together.
+
+    Only the run ids, one for each saved model, come to the driver.
+    """
+    runs = sorted(r.run_id for r in models.select("run_id").where("run_id is not null").distinct().collect())
+    if len(runs) <= group_size:
+        return result(models)
+    groups = [runs[at:at + group_size] for at in range(0, len(runs), group_size)]
+    return reduce(DataFrame.unionByName, [result(models.where(F.col("run_id").isin(g))) for g in groups])
+
+
+def fit_partitions(feature_bytes: int, cores: int) -> int:
+    """One partition for each core, or fewer for small data and more for large: between 1 and 128 MB each."""
+    return max(1, min(cores, -(-feature_bytes // LEAST_PARTITION_BYTES)), -(-feature_bytes // PARTITION_BYTES))
+
+
 def _with_all_models_entry(models: DataFrame) -> DataFrame:
     per_run = models.groupBy("run_id").agg(F.first("intercept").alias("intercept"))
     entry = per_run.select("run_id", F.lit(-1).alias("term_id"), F.lit(ALL_MODELS_TERM).alias("term"),
@@ -59,7 +81,7 @@ def term_counts(docs: DataFrame, models: DataFrame, text_col: str = "text", ever
     else:
         table = models.select(*TERM_COLUMNS, "intercept")
     occ = terms.select("row_id", *keep, *runs, F.posexplode_outer("terms").alias("pos", "term"))
-    joined = occ.join(F.broadcast(table), "term")  # at most 20,000 terms for each saved model
+    joined = occ.join(F.broadcast(table), "term")  # callers pass at most MODELS_AT_ONCE models
     if runs_col:
         joined = joined.where(F.array_contains(runs_col, F.col("run_id")))
     # The term is a grouping key, not an aggregate, so every aggregation
@@ -88,9 +110,14 @@ def margins(counts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "prediction", F.when(F.col("margin") > 0, 1).otherwise(0))
 
 
-def score_texts(docs: DataFrame, models: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Score every document with every model: ``run_id, row_id, margin, probability, prediction``."""
-    return margins(term_counts(docs, models, text_col, keep=keep), keep)
+def score_texts(docs: DataFrame, models: DataFrame, text_col: str = "text", keep: tuple[str, ...] = (),
+                runs_col: str | None = None, group_size: int = MODELS_AT_ONCE) -> DataFrame:
+    """Score every document with every model: ``run_id, row_id, margin, probability, prediction``.
+
+    ``runs_col`` names an array column with the runs to score a document with.
+    """
+    return for_model_groups(
+        models, lambda group: margins(term_counts(docs, group, text_col, keep=keep, runs_col=runs_col), keep), group_size)
 
 
 def tfidf_weights(counts: DataFrame) -> DataFrame:
@@ -101,7 +128,8 @@ def tfidf_weights(counts: DataFrame) -> DataFrame:
     return known.withColumn("weight", x / norm)
 
 
-def explain_texts(docs: DataFrame, models: DataFrame, text_col: str = "text", runs_col: str | None = None) -> DataFrame:
+def explain_texts(docs: DataFrame, models: DataFrame, text_col: str = "text", runs_col: str | None = None,
+                  group_size: int = MODELS_AT_ONCE) -> DataFrame:
     """Signed contribution of each known term to each model's predicted class, with the ``prediction``.
 
     For a linear margin and a zero baseline, integrated gradients reduce to
@@ -109,7 +137,11 @@ def explain_texts(docs: DataFrame, models: DataFrame, text_col: str = "text", ru
     also has one row with ``term_id`` -1 per model, so one without known terms
     is predicted too. Sums run in term order: equal texts get equal results.
     """
-    counts = term_counts(docs, models, text_col, runs_col=runs_col)
+    return for_model_groups(
+        models, lambda group: _explain(term_counts(docs, group, text_col, runs_col=runs_col)), group_size)
+
+
+def _explain(counts: DataFrame) -> DataFrame:
     whole = Window.partitionBy("row_id", "run_id").orderBy("term_id").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     x = F.col("count") * F.col("idf")
@@ -139,8 +171,9 @@ def top_attributed_terms(attr: DataFrame, k: int = 12) -> DataFrame:
 def vocabulary_coverage(docs: DataFrame, models: DataFrame, text_col: str = "text") -> DataFrame:
     """Per model: documents, term occurrences, occurrences of vocabulary terms, and
     documents with no vocabulary term."""
-    counts = term_counts(docs, models, text_col, keep=())
-    known = counts.groupBy("row_id", "run_id").agg(F.sum(F.when(F.col("term_id") >= 0, F.col("count")).otherwise(0)).alias("known"))
+    known_terms = F.sum(F.when(F.col("term_id") >= 0, F.col("count")).otherwise(0)).alias("known")
+    known = for_model_groups(
+        models, lambda group: term_counts(docs, group, text_col).groupBy("row_id", "run_id").agg(known_terms))
     sizes = per_document(docs.select("row_id", text_col))
     sizes = document_terms(sizes, text_col).select("row_id", F.size("terms").alias("occurrences"))
     per_doc = known.join(sizes, "row_id")
@@ -181,16 +214,16 @@ def fit_tfidf_logistic_regression(train: DataFrame, C: float = 1.0, min_df: int
     docs = document_terms(train.select("row_id", text_col, label_col), text_col)
     vocab = smooth_idf(fit_term_vocabulary(docs, n_docs, min_df, max_df, max_features), n_docs)
     # The vocabulary is capped at max_features, so it may come to the driver.
-    v = vocab.orderBy("term_id").select("term", "idf").collect()
+    v = vocab.orderBy("term_id").select("term", "idf", "df").collect()
     terms = [r.term for r in v]
     cv = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="tf")
     scale = ElementwiseProduct(scalingVec=Vectors.dense([r.idf for r in v]), inputCol="tf", outputCol="tfidf")
     norm = Normalizer(p=2.0, inputCol="tfidf", outputCol="features")
     weight = F.create_map(*[F.lit(v) for c in classes for v in (c[label_col], c.weight)])[F.col(label_col)]
     feats = norm.transform(scale.transform(cv.transform(docs)))
-    # Every solver iteration is one job over the cached features, so their
-    # partitions follow the amount of data, not the number of cores.
-    parts = -(-n_docs // DOCS_PER_PARTITION) or 1
+    # Every solver iteration is one job over the cached features. A term's df
+    # is its number of non-zero entries, so their size is known beforehand.
+    parts = fit_partitions(FEATURE_BYTES * sum(r.df for r in v), spark.sparkContext.defaultParallelism)
     feats = feats.select("features", F.col(label_col).cast("double").alias("label"), weight.alias("weight"))
     feats = feats.repartition(parts).persist()
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=1.0 / (C * n_docs),

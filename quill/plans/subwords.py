@@ -39,5 +39,4 @@ def truncate_to_token_budget(spark: SparkSession, tables_dir: str, budget: int =
     """Clean documents cut back to ``budget`` tokens where they exceed it."""
     vocab = _vocab(spark, tables_dir)
     clean = load_clean_corpus(spark, tables_dir).select("row_id", "text", "label")
-    labels = clean.select("row_id", "label")
-    return subwords.truncate_to_budget(clean, vocab, budget).join(labels, "row_id")
+    return subwords.truncate_to_budget(clean, vocab, budget, keep=("label",))

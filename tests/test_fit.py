@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from quill.operators import linear
 from quill.operators.features import document_terms
+from quill.plans import features
 from quill.plans.corpus import load_clean_corpus
+from quill.plans.experiments import evaluate_unseen_prompts
+from tests.conftest import rows_of
 
 
 def test_gradient_is_near_zero(spark, sf001):
@@ -50,3 +53,45 @@ def test_separable_data_is_learned(spark):
     table, _ = linear.fit_tfidf_logistic_regression(df, min_df=2)
     scored = linear.score_texts(df, table, keep=("label",))
     assert scored.where(F.col("prediction") != F.col("label")).count() == 0
+
+
+def test_partitions_follow_bytes():
+    mb = 1 << 20
+    assert [linear.fit_partitions(size, 8) for size in (0, mb // 2, 3 * mb, 500 * mb, 1280 * mb)] == [1, 1, 3, 8, 10]
+
+
+def test_models_in_groups_score_alike(spark, sf001):
+    models = features.saved_models(spark, sf001)
+    docs = load_clean_corpus(spark, sf001).select("row_id", "text").limit(50)
+    docs = spark.createDataFrame(docs.collect(), docs.schema)
+    assert models.select("run_id").distinct().count() > 2
+    for job in (linear.score_texts, linear.explain_texts):
+        assert rows_of(job(docs, models, group_size=2)) == rows_of(job(docs, models))
+
+
+def test_unseen_prompts_are_scored_by_the_other_folds(spark):
+    # Made-up texts for the test: prompt "c" uses the marking words the other way round.
+    rows = []
+    for p in "abc":
+        for i in range(20):
+            mark = "alpha" if (i % 2 == 1) != (p == "c") else "delta"
+            rows.append((len(rows), f"{mark} {mark} own{p} w{i}", i % 2, p))
+    rows.append((len(rows), "alpha", 1, None))
+    docs = spark.createDataFrame(rows, "row_id long, text string, label int, prompt_name string")
+    got = {r.prompt_name: r for r in evaluate_unseen_prompts(docs, folds=3, min_df=2).collect()}
+    assert {p: (r.fold, r.n) for p, r in got.items()} == {"a": (0, 20), "b": (1, 20), "c": (2, 20)}
+    assert got["c"].accuracy == 0.0 and got["c"].macro_f1 == 0.0
+    others = docs.where("prompt_name <> 'c'")
+    table, _ = linear.fit_tfidf_logistic_regression(others, min_df=2)
+    scored = linear.score_texts(docs.where("prompt_name = 'c'"), table, keep=("label",)).collect()
+    loss = np.mean([np.log1p(np.exp(-(1 if r.label else -1) * r.margin)) for r in scored])
+    assert abs(got["c"].loss - loss) < 1e-6
+
+
+def test_unseen_prompts_without_a_model(spark):
+    schema = "row_id long, text string, label int, prompt_name string"
+    one_class = spark.createDataFrame([(i, "alpha beta", int(i < 9), "ab"[i < 9]) for i in range(18)], schema)
+    assert [(r.n, r.accuracy, r.loss) for r in evaluate_unseen_prompts(one_class).collect()] == [(9, None, None)] * 2
+    rare = spark.createDataFrame([(i, f"w{i}", i % 2, "abc"[i % 3]) for i in range(12)], schema)
+    assert [(r.n, r.macro_f1) for r in evaluate_unseen_prompts(rare).collect()] == [(4, None)] * 3
+    assert evaluate_unseen_prompts(spark.createDataFrame([], schema)).count() == 0

@@ -70,3 +70,8 @@ def test_cut_texts_fit_the_budget(spark, sf001):
     vocab = sp._vocab(spark, sf001)
     cut = [r.text for r in sp.truncate_to_token_budget(spark, sf001).collect() if r.truncated]
     assert cut and max(len(_plain_python_pieces(t, vocab)) for t in cut) <= 508
+
+
+def test_truncation_splits_texts_once(spark, sf001):
+    plan = sp.truncate_to_token_budget(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and plan.count("Join") == 0
