@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quill.llm.columns import id_and_text
-from quill.session import new_output_dir
+from quill.llm.work_files import WorkFiles
 
 
 def grow_directory(cell_bytes: dict[int, int], depth_limit: int, capacity: int) -> tuple[int, list[int]]:
@@ -57,12 +57,12 @@ def _combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def text_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               bucket_bytes: int = 32 << 20, depth_limit: int = 16) -> DataFrame:
+               bucket_bytes: int = 32 << 20, depth_limit: int = 16, files: WorkFiles | None = None) -> DataFrame:
     """One row for each distinct text: ``text, keep_id, group_size``.
 
     ``keep_id`` is the largest id among the copies (null if all are null). A
-    null text counts as empty. An empty table gives no rows. The index files
-    stay in the work folder of the session for other jobs.
+    null text counts as empty. An empty table gives no rows. The index
+    is a folder of ``files``, by the name ``text_index``; without ``files`` it stays.
     """
     spark = docs.sparkSession
     rows = id_and_text(docs, id_col, text_col).withColumn("hash", F.xxhash64("text"))
@@ -74,12 +74,14 @@ def text_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     entry = F.shiftrightunsigned("hash", 64 - depth) if depth else F.lit(0)
     keyed = rows.withColumn("entry", entry.cast("long")).join(F.broadcast(entries), "entry").select(
         "bucket", "hash", "text", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    files = directory[-1] + 1
+    buckets = directory[-1] + 1
     name = f"text_index_{uuid.uuid4().hex}"
-    (keyed.mapInArrow(_combine_copies, keyed.schema).repartition(files, "bucket")
-     .write.bucketBy(files, "bucket").option("path", new_output_dir(spark, "text_index"))
+    (keyed.mapInArrow(_combine_copies, keyed.schema).repartition(buckets, "bucket")
+     .write.bucketBy(buckets, "bucket").option("path", (files or WorkFiles(spark)).folder("text_index"))
      .option("compression", "zstd").saveAsTable(name))
-    index = spark.table(name).groupBy("bucket", "hash", "text").agg(
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the catalog's entry only; the files are read below
+    index = rows.groupBy("bucket", "hash", "text").agg(
         F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
     return index.select("text", "keep_id", "group_size")
 
@@ -91,7 +93,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     id and text are all marked alike. A null id is never kept beside others.
     """
     digest = F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")
-    groups = text_index(docs, id_col, text_col, **settings).select(digest, "keep_id", "group_size")
+    files = WorkFiles(docs.sparkSession)
+    groups = files.save(text_index(docs, id_col, text_col, **settings, files=files).select(digest, "keep_id", "group_size"), "copies")
+    files.remove("text_index")
     rows = id_and_text(docs, id_col, text_col).select("doc_id", digest)
     return rows.join(groups, "text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 
 from quill.llm.columns import id_and_text, slices
 from quill.llm.word_hashes import WordHashes, group_hashes, mixed
-from quill.session import new_output_dir, work_root
+from quill.llm.work_files import WorkFiles
+from quill.session import work_root
 
 # Regions up to this size are joined pair by pair at once.
 SMALL_REGION = 8
@@ -62,13 +63,6 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(arrays).view(np.int64)))
 
 
-def _saved(df: DataFrame, what: str) -> DataFrame:
-    """Written to the work folder and read again, so that later steps don't repeat the work behind it."""
-    path = new_output_dir(df.sparkSession, what)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _first_pivots(texts: DataFrame, size: int, distance: float, common: np.ndarray) -> DataFrame:
     """``doc_id, n, one, two, pivots``: size and fingerprint of each set, and its first pivots with ``common`` ones last."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
@@ -225,7 +219,8 @@ def components(links: DataFrame) -> DataFrame:
     Every round passes the smallest label on to neighbours and then follows
     labels to their own labels, so long chains shrink quickly.
     """
-    edges = _saved(links.select("a", "b").union(links.select("b", "a")).toDF("node", "next").distinct(), "links")
+    files = WorkFiles(links.sparkSession)
+    edges = files.save(links.select("a", "b").union(links.select("b", "a")).toDF("node", "next").distinct(), "edges")
     labels = edges.groupBy("node").agg(F.least("node", F.min("next")).alias("component")).checkpoint()
     while True:
         seen = edges.join(labels.withColumnRenamed("node", "next"), "next").groupBy("node").agg(F.min("component").alias("seen"))
@@ -234,6 +229,7 @@ def components(links: DataFrame) -> DataFrame:
         moved = lower.join(jump, "mid").select("node", F.least("mid", "far").alias("component"), "was").checkpoint()
         labels = moved.select("node", "component")
         if moved.where("component <> was").isEmpty():
+            files.remove("edges")
             return labels
 
 
@@ -253,6 +249,7 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
     """
     spark = docs.sparkSession
     work_root(spark)
+    files = WorkFiles(spark)
     distance = 1 - similarity / 100
     texts = id_and_text(docs, id_col, text_col, as_bytes=True)
 
@@ -263,14 +260,14 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
                 .groupBy("pivot").agg(F.count("*").alias("n")).where(F.col("pivot").isNotNull() & (F.col("n") > SMALL_REGION))
                 .orderBy(F.desc("n"), "pivot").limit(most_common).toPandas())
     common = np.sort(frequent["pivot"].to_numpy(np.int64).view(np.uint64))
-    sketches = _saved(_first_pivots(texts, size, distance, common), "sketches")
+    sketches = files.save(_first_pivots(texts, size, distance, common), "sketches")
 
     classes = sketches.where("n > 0").groupBy("n", "one", "two").agg(F.min("doc_id").alias("doc_id"))
     # One exchange by pivot serves the sizes of the regions and their members.
     copies = sketches.join(classes.select("doc_id"), "doc_id", "left_semi").select("doc_id", "n", F.posexplode_outer("pivots").alias("at", "pivot")).where(
         "pivot is not null").repartition("pivot")
     regions = copies.groupBy("pivot").agg(F.count("*").alias("members"), F.min(F.struct("doc_id", "n", "at")).alias("centre")).where("members > 1")
-    members = _saved(copies.join(regions, "pivot"), "regions")
+    members = files.save(copies.join(regions, "pivot"), "regions")
 
     def may_link(na: Column, at_a: Column, nb: Column, at_b: Column) -> Column:
         """Whether two sets can be near if this is the first pivot they share: what stands before it is not in both."""
@@ -282,19 +279,24 @@ def similar_documents(docs: DataFrame, similarity: int = 80, size: int = 5, most
         (F.col("a") < F.col("b")) & may_link(F.col("na"), F.col("pa"), F.col("nb"), F.col("pb")))
     stars = members.where((F.col("members") > SMALL_REGION) & (F.col("centre.doc_id") < F.col("doc_id"))
                           & may_link(F.col("n"), F.col("at"), F.col("centre.n"), F.col("centre.at")))
-    pairs = _saved(pairs.select("a", "b").union(stars.select("centre.doc_id", "doc_id")).distinct(), "pairs")
-    large = _saved(members.where(F.col("members") > SMALL_REGION).select(F.col("centre.doc_id").alias("centre"), "doc_id", "n").distinct(), "large_regions")
+    pairs = files.save(pairs.select("a", "b").union(stars.select("centre.doc_id", "doc_id")).distinct(), "pairs")
+    large = files.save(members.where(F.col("members") > SMALL_REGION).select(F.col("centre.doc_id").alias("centre"), "doc_id", "n").distinct(), "large_regions")
+    files.remove("regions")
     involved = pairs.select("a").union(pairs.select("b")).union(large.select("doc_id")).distinct().withColumnRenamed("a", "doc_id")
-    sets = _saved(_sets_of(texts.join(involved, "doc_id", "left_semi"), size), "shingle_sets")
-    links = _saved(_measured(pairs, sets).where(close(F.col("common"), F.col("either"))).select("a", "b"), "links")
-    ends = _link_counts(links, large, sets, similarity, cell_shingles)
+    sets = files.save(_sets_of(texts.join(involved, "doc_id", "left_semi"), size), "shingle_sets")
+    links = files.save(_measured(pairs, sets).where(close(F.col("common"), F.col("either"))).select("a", "b"), "links")
+    ends = files.save(_link_counts(links, large, sets, similarity, cell_shingles), "link_counts")
     found = components(links)
-    more = _saved(_links_of_rest(large, found, sets, similarity, cell_shingles), "links")
+    more = files.save(_links_of_rest(large, found, sets, similarity, cell_shingles), "more_links")
+    files.remove("pairs", "large_regions", "shingle_sets")
     if not more.isEmpty():
         links = links.union(more)
         found = components(links)
 
     classes = classes.select("n", "one", "two", F.col("doc_id").alias("node")).join(found, "node", "left").join(ends, "node", "left").select(
         "n", "one", "two", F.coalesce("component", "node").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return sketches.drop("pivots").join(classes, ["n", "one", "two"], "left").select(
+    result = sketches.drop("pivots").join(classes, ["n", "one", "two"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    result = files.save(result, "similar_documents")
+    files.remove("sketches", "links", "more_links", "link_counts")
+    return result

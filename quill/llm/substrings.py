@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quill.llm.columns import id_and_text, slices, tasks_for
 from quill.llm.word_hashes import WordHashes, group_hashes, mixed
@@ -284,11 +285,13 @@ def repeated_ranges(docs: DataFrame, window: int = 20, id_col: str = "doc_id", t
         count, "doc_id long, start long, end long")
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text",
+                   whole_rows: bool = False) -> DataFrame:
     """``doc_id, n_words, n_removed, text``: every document without its repeated words, which one space joins.
 
     Words are runs of anything but ASCII white space. A null or empty text has
-    no words. Documents shorter than a window stay whole.
+    no words. Documents shorter than a window stay whole. ``whole_rows`` adds
+    each document's row as it was, in a column ``row``.
     """
     ranges = repeated_ranges(docs, window, id_col, text_col)
     by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
@@ -308,8 +311,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
                 rows.append((len(words), len(words) - len(left), b" ".join(left)))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))] if rows else [
                 pa.array([], t) for t in (pa.int64(), pa.int64(), pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_words", "n_removed", "text"])
-
-    texts = id_and_text(docs, id_col, text_col, as_bytes=True).join(by_doc, "doc_id", "left")
-    cut = texts.mapInArrow(remove, "doc_id long, n_words long, n_removed long, text binary")
+            names = ["doc_id", "n_words", "n_removed", "text"]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, *(batch[c] for c in carried)], [*names, *carried])
+
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, text binary")
+    if whole_rows:
+        # The text is taken from the row after the join, so it is sent once.
+        rows = docs.select(F.col(id_col).alias("doc_id"), F.struct("*").alias("row")).join(by_doc, "doc_id", "left")
+        texts = rows.select("doc_id", F.coalesce(F.col("row")[text_col].cast("string"), F.lit("")).cast("binary").alias("text"), "ranges", "row")
+        schema = schema.add(rows.schema["row"])
+    else:
+        texts = id_and_text(docs, id_col, text_col, as_bytes=True).join(by_doc, "doc_id", "left")
+    carried = texts.columns[3:]
+    cut = texts.mapInArrow(remove, schema)
     return cut.withColumn("text", F.col("text").cast("string"))
