@@ -39,10 +39,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses nothing keeps its text as it is, line ends included.
     """
-    cut = substrings.remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("rest"))
-    text = F.coalesce("rest", "text")
-    left = docs.join(cut, "doc_id", "left").where(F.col("rest").isNull() | (F.col("rest") != "")).withColumn("text", text)
-    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = substrings.remove_repeats(docs, whole_rows=True).where("n_removed = 0 or text <> ''")
+    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("row")["text"])
+    columns = {c: F.col("row")[c] for c in docs.columns}
+    columns |= {"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*[value.alias(name) for name, value in columns.items()])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
