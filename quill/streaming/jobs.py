@@ -113,7 +113,7 @@ def _hourly(rows: DataFrame) -> DataFrame:
 
 
 def stream_hourly_class_counts(spark: SparkSession, tables_dir: str, out: str | None = None,
-                               max_files_per_trigger: int = 1) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid rows per UTC hour of writing time and class, each row id once.
 
     The stream emits a window only once the watermark (73 hours behind the

@@ -60,7 +60,7 @@ def test_ingest_equals_batch_in_any_order_of_files(spark, duck, sf001, staged, a
 
 
 def test_hourly_counts_resume_and_equal_batch(spark, duck, sf001, staged):
-    got = _run_in_two_parts(spark, staged, sf001, "corpus_rows", jobs.stream_hourly_class_counts)
+    got = _run_in_two_parts(spark, staged, sf001, "corpus_rows", jobs.stream_hourly_class_counts, max_files_per_trigger=1)
     assert_same(got, duck, jobs.STREAM_HOURLY_CLASS_COUNTS_SQL)
 
 
@@ -75,3 +75,16 @@ def test_scores_once_and_equal_batch(spark, sf001, staged):
     want = features.score_texts(spark, sf001).join(runs, "run_id", "left_semi")
     assert got.count() == got.select("row_id").distinct().count()
     assert rows_of(got.drop("written_at")) == rows_of(want.drop("run_id").select("row_id", "margin", "probability", "prediction"))
+
+
+SMALL_FILE_JOBS = [
+    (jobs.stream_hourly_class_counts, "corpus_rows"),
+]
+
+
+@pytest.mark.parametrize("job,table", SMALL_FILE_JOBS)
+def test_small_files_share_a_batch(spark, sf001, staged, tmp_path, job, table):
+    _chunked_copy(sf001, table, staged, 5)
+    job(spark, staged, out=str(tmp_path)).count()
+    batches = [name for name in os.listdir(tmp_path / "checkpoint" / "commits") if name.isdigit()]
+    assert len(batches) <= 2  # one with all the files, one that may close windows after the end
