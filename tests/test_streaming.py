@@ -65,7 +65,7 @@ def test_hourly_counts_resume_and_equal_batch(spark, duck, sf001, staged):
 
 
 def test_run_metrics_resume_and_equal_batch(spark, duck, sf001, staged):
-    got = _run_in_two_parts(spark, staged, sf001, "run_predictions", jobs.stream_run_metrics)
+    got = _run_in_two_parts(spark, staged, sf001, "run_predictions", jobs.stream_run_metrics, max_files_per_trigger=1)
     assert_same(got, duck, jobs.STREAM_RUN_METRICS_SQL)
 
 
@@ -78,6 +78,7 @@ def test_scores_once_and_equal_batch(spark, sf001, staged):
 
 
 SMALL_FILE_JOBS = [
+    (jobs.stream_run_metrics, "run_predictions"),
     (jobs.stream_hourly_class_counts, "corpus_rows"),
 ]
 
