@@ -55,7 +55,7 @@ def _run_in_two_parts(spark, staged, sf001, table, job, age=1, **kw):
 
 @pytest.mark.parametrize("age", [1, 0, -1])
 def test_ingest_equals_batch_in_any_order_of_files(spark, duck, sf001, staged, age):
-    got = _run_in_two_parts(spark, staged, sf001, "corpus_rows", jobs.stream_ingest_corpus, age)
+    got = _run_in_two_parts(spark, staged, sf001, "corpus_rows", jobs.stream_ingest_corpus, age, max_files_per_trigger=1)
     assert_same(got, duck, jobs.STREAM_INGEST_CORPUS_SQL)
 
 
@@ -78,6 +78,7 @@ def test_scores_once_and_equal_batch(spark, sf001, staged):
 
 
 SMALL_FILE_JOBS = [
+    (jobs.stream_ingest_corpus, "corpus_rows"),
     (jobs.stream_run_metrics, "run_predictions"),
     (jobs.stream_hourly_class_counts, "corpus_rows"),
 ]
