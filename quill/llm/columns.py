@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quill.functions.batches import slices
+
+__all__ = ["id_and_text", "slices", "tasks_for"]
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str, as_bytes: bool = False) -> DataFrame:
     """``doc_id, text`` alone, so that no other column of ``docs`` can clash; a null text is empty."""
@@ -19,11 +20,3 @@ def tasks_for(docs: DataFrame) -> int:
     """Tasks that a shuffle of ``docs`` should have: the session's setting, or one for each input split if more."""
     spark = docs.sparkSession
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
-
-
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Batches of bounded size; a larger one holds a single row."""
-    for batch in batches:
-        rows = max(1, batch.num_rows * most_bytes // max(1, batch[column].nbytes))
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)

@@ -3,32 +3,52 @@ inference with an already trained model through Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quill.operators.features import per_document
+from quill.functions.batches import slices
 from quill.session import ship_package_with_tasks
 
+# Word ids that a task pools at a time.
+POOLED_BYTES = 4 << 20
+
 
 def pooled_vectors(seqs: DataFrame, embeddings: DataFrame, dim: int) -> DataFrame:
     """Mean of the frozen vectors of each document's non-padding ids (zeros if none).
 
     The embedding table has one row per indexed word, so it is bounded by the
-    index size and broadcast; documents stay partitioned by ``row_id``.
+    index size. It is broadcast as one matrix, and every document is pooled
+    where it lies: its words' vectors are never rows of their own.
     """
-    local = per_document(seqs)
-    toks = local.select("row_id", F.explode_outer("ids").alias("word_id")).where(F.col("word_id") != 0)
-    emb = F.broadcast(embeddings.select(F.col("word_id").cast("bigint"), array_to_vector("vector").alias("v")))
-    pooled = toks.join(emb, "word_id").groupBy("row_id").agg(Summarizer.mean(F.col("v")).alias("features"))
-    zeros = array_to_vector(F.array_repeat(F.lit(0.0), dim))
-    keep = [c for c in local.columns if c not in ("ids",)]
-    return local.select(*keep).join(pooled, "row_id", "left").withColumn("features", F.coalesce("features", zeros))
+    ship_package_with_tasks()
+    table = embeddings.select("word_id", "vector").toArrow()
+    word_ids = table["word_id"].to_numpy()
+    matrix = np.zeros((int(word_ids.max(initial=0)) + 1, dim), np.float32)
+    matrix[word_ids] = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dim)
+    known = np.zeros(len(matrix), bool)
+    known[word_ids] = True
+    matrix[0], known[0] = 0, False  # padding
+    shared = seqs.sparkSession.sparkContext.broadcast((matrix, known))
+    rows = seqs.select(*[c for c in seqs.columns if c != "ids"], "ids")
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("features", T.ArrayType(T.DoubleType()))])
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, has_vector = shared.value
+        for batch in slices(batches, "ids", POOLED_BYTES):
+            ids = batch["ids"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            sums = np.stack([vectors[one].sum(0, dtype=float) for one in ids])
+            means = sums / np.maximum(has_vector[ids].sum(1), 1)[:, None]
+            lists = pa.ListArray.from_arrays(np.arange(0, means.size + 1, dim, dtype=np.int32), means.ravel())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], schema.names)
+
+    return rows.mapInArrow(pool, schema).withColumn("features", array_to_vector("features"))
 
 
 def fit_mlp(train: DataFrame, dim: int, hidden: Sequence[int] = (64,), max_iter: int = 100, seed: int = 42,

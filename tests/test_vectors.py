@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quill.operators import approx
+from quill.operators import approx, neural
 from quill.plans import vectors as vp
 from tests.conftest import assert_same, duck_rows
 
@@ -36,3 +36,12 @@ def test_large_counts_use_the_sketch(spark):
     df = spark.range(50000).select(F.col("id").cast("string").alias("text"), (F.col("id") % 2).cast("int").alias("label"))
     got = {r.label: r.distinct_texts for r in approx.distinct_texts_per_label(df).collect()}
     assert abs(got[None] - 50000) < 0.05 * 50000 and abs(got[0] - 25000) < 0.05 * 25000
+
+
+def test_texts_are_pooled_where_they_lie(spark):
+    seqs = spark.createDataFrame([(1, [2, 3, 2, 0], 1), (2, [0, 0, 0, 0], 0), (3, [1, 3, 0, 0], 0)], "row_id long, ids array<long>, label int")
+    table = spark.createDataFrame([(0, [9.0, 9.0]), (1, [0.0, 0.0]), (2, [1.0, 4.0]), (3, [4.0, 1.0])], "word_id int, vector array<float>")
+    pooled = neural.pooled_vectors(seqs, table, 2)
+    assert {r.row_id: (r.label, list(r.features)) for r in pooled.collect()} == {1: (1, [2.0, 3.0]), 2: (0, [0.0, 0.0]), 3: (0, [2.0, 0.5])}
+    plan = pooled._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Exchange" not in plan  # no row for each word
