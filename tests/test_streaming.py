@@ -70,7 +70,7 @@ def test_run_metrics_resume_and_equal_batch(spark, duck, sf001, staged):
 
 
 def test_scores_once_and_equal_batch(spark, sf001, staged):
-    got = _run_in_two_parts(spark, staged, sf001, "corpus_rows", jobs.stream_score_texts)
+    got = _run_in_two_parts(spark, staged, sf001, "corpus_rows", jobs.stream_score_texts, max_files_per_trigger=1)
     runs = features.default_run_models(spark, sf001, "100k").select("run_id").distinct()
     want = features.score_texts(spark, sf001).join(runs, "run_id", "left_semi")
     assert got.count() == got.select("row_id").distinct().count()
@@ -78,6 +78,7 @@ def test_scores_once_and_equal_batch(spark, sf001, staged):
 
 
 SMALL_FILE_JOBS = [
+    (jobs.stream_score_texts, "corpus_rows"),
     (jobs.stream_ingest_corpus, "corpus_rows"),
     (jobs.stream_run_metrics, "run_predictions"),
     (jobs.stream_hourly_class_counts, "corpus_rows"),
