@@ -3,9 +3,11 @@
 import re
 import unicodedata
 
+import pyarrow as pa
 import pytest
 
 from quill.functions import wordpiece
+from quill.operators import subwords
 from quill.plans import subwords as sp
 from quill.plans.corpus import load_clean_corpus
 
@@ -75,3 +77,10 @@ def test_cut_texts_fit_the_budget(spark, sf001):
 def test_truncation_splits_texts_once(spark, sf001):
     plan = sp.truncate_to_token_budget(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInArrow") == 1 and plan.count("Join") == 0
+
+
+def test_many_documents_are_split_a_few_at_a_time():
+    words = pa.array([["word"] * 1000] * 4000)  # 32 MB of words that are made up for the test
+    parts = list(subwords._split_batches(iter([pa.RecordBatch.from_arrays([words], ["words"])]), {"[UNK]": 1, "word": 2}))
+    assert len(parts) > 1 and all(batch["words"].nbytes <= 9 << 20 for batch, _ in parts)
+    assert sum(len(pieces) for _, pieces in parts) == 4000
