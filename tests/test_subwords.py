@@ -84,3 +84,13 @@ def test_many_documents_are_split_a_few_at_a_time():
     parts = list(subwords._split_batches(iter([pa.RecordBatch.from_arrays([words], ["words"])]), {"[UNK]": 1, "word": 2}))
     assert len(parts) > 1 and all(batch["words"].nbytes <= 9 << 20 for batch, _ in parts)
     assert sum(len(pieces) for _, pieces in parts) == 4000
+
+
+def test_counting_pieces_holds_few_words_and_no_pieces():
+    vocab = {"[UNK]": 1, "ab": 2, "##c": 3}
+    texts = [["abc", "ab", "zz"] * 1000, None, ["abccc"]] * 200
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["words"])
+    listed = [len(ids) for _, pieces in subwords._split_batches(iter([batch]), vocab) for ids in pieces]
+    parts = list(subwords._split_batches(iter([batch]), vocab, counted=True))
+    assert [n for _, counts in parts for n in counts] == listed == [4000, 0, 4] * 200
+    assert max(part["words"].nbytes for part, _ in parts) <= 1 << 20
