@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quill.functions.text import clean_text, fold_text, parse_label, text_digest
+from quill.functions.text import clean_text, fold_text, is_empty_when_cleaned, parse_label, text_digest
 
 # Rejection reasons, in the order they are tested.
 REASONS = ("null_text", "null_label", "bad_label", "empty_text")
@@ -19,15 +19,14 @@ REASONS = ("null_text", "null_label", "bad_label", "empty_text")
 
 def annotate_validity(raw: DataFrame) -> DataFrame:
     """Add ``clean``, ``label`` and ``reason`` (null for valid rows) to raw rows."""
-    cleaned = clean_text("text")
     label = parse_label("generated")
     reason = (
         F.when(F.col("text").isNull(), F.lit("null_text"))
         .when(F.col("generated").isNull(), F.lit("null_label"))
         .when(label.isNull(), F.lit("bad_label"))
-        .when(F.length(cleaned) == 0, F.lit("empty_text"))
+        .when(is_empty_when_cleaned("text"), F.lit("empty_text"))
     )
-    return raw.withColumn("clean", cleaned).withColumn("label", label).withColumn("reason", reason)
+    return raw.withColumn("clean", clean_text("text")).withColumn("label", label).withColumn("reason", reason)
 
 
 def valid_rows(raw: DataFrame, keep: tuple[str, ...] = ("prompt_name",)) -> DataFrame:

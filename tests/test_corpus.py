@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from quill.functions.text import clean_text, parse_label
 from quill.operators.cleaning import class_distribution, near_duplicate_pairs
@@ -78,3 +79,14 @@ def test_class_distribution_by_split(spark):
     rows = spark.createDataFrame([("train", 0), ("train", 1), ("train", 1), ("test", 0)], "split string, label int")
     got = {(r.split, r.label): (r.n, round(r.share, 3)) for r in class_distribution(rows, by=("split",)).collect()}
     assert got == {("train", 0): (1, 0.333), ("train", 1): (2, 0.667), ("test", 0): (1, 1.0)}
+
+
+def test_rows_are_cleaned_once(spark):
+    from quill.functions.text import clean_text, is_empty_when_cleaned
+    from quill.operators.cleaning import valid_rows
+
+    # Made up for this test: white space and NUL in every order.
+    texts = ["", " ", "\0", " \0\0\t", "\0 \0", "\u3000\0\u2028", "\x1c", "a", " a\0", "\0 a", None]
+    rows = spark.createDataFrame([(i, t, "1") for i, t in enumerate(texts)], "row_id long, text string, generated string")
+    assert rows.where(~((F.length(clean_text("text")) == 0).eqNullSafe(is_empty_when_cleaned("text")))).isEmpty()
+    assert valid_rows(rows, keep=())._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
