@@ -37,9 +37,9 @@ def word_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _training_terms(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    """Terms and label of every clean document, and the number of documents."""
+    """Tokens and label of every clean document, and the number of documents."""
     docs = fx.document_terms(load_clean_corpus(spark, tables_dir).select("row_id", "text", "label"))
-    return docs.select("row_id", "label", "terms"), load_clean_keys(spark, tables_dir).count()
+    return docs.select("row_id", "label", "tokens"), load_clean_keys(spark, tables_dir).count()
 
 
 def fit_term_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

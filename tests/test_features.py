@@ -51,3 +51,18 @@ def test_word_index_ties_go_to_the_first_word(spark):
     assert index == {"<PAD>": 0, "<UNK>": 1, "b": 2, "a": 3, "c": 4}
     enc = {r.row_id: r.ids for r in fx.encode_sequences(docs, fx.fit_word_index(docs, 5), max_len=4).collect()}
     assert enc == {1: [2, 3, 2, 0], 2: [4, 3, 1, 0], 3: [0, 0, 0, 0]}
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_terms_and_words_are_counted_before_they_become_rows(spark):
+    from quill.operators import features as fx
+
+    docs = spark.createDataFrame([(3, "b a b a", 1), (1, "aa bb aa bb", 0), (2, "bb aa!", 1), (4, "", 1), (5, None, 0)],
+                                 "row_id long, text string, label int").coalesce(1)
+    stats, index = fx.term_statistics(fx.document_terms(docs), "label"), fx.fit_word_index(docs)
+    assert {tuple(r) for r in stats.collect()} == {("aa", 3, 2, 1), ("bb", 3, 2, 1), ("aa bb", 2, 1, 0), ("bb aa", 2, 2, 1)}
+    assert [r.word for r in index.orderBy("word_id").collect()][2:] == ["bb", "aa", "b", "a", "aa!"]
+    assert "Generate" not in plan_of(stats) + plan_of(index)
