@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quill.functions.text import PLAIN_DECIMAL, WHITE_SPACE_CLASS
+from quill.operators.features import per_document
 
 DIM = 300
 
@@ -47,7 +48,8 @@ def embedding_table(index: DataFrame, lines: DataFrame, dim: int = DIM) -> DataF
     parsed = parse_vector_lines(hits.select("line_no", "line"), dim).where(F.col("reason").isNull())
     last = parsed.groupBy("word").agg(F.max_by("vector", "line_no").alias("vector"))
     zeros = F.array_repeat(F.lit(0.0).cast("float"), dim)
-    joined = index.join(last, "word", "left")
+    # An index was numbered in one partition; the vectors, far larger, are spread over all.
+    joined = per_document(index, "word_id").join(last, "word", "left")
     return joined.select("word_id", "word", F.coalesce("vector", zeros).alias("vector"), F.col("vector").isNotNull().alias("found"))
 
 

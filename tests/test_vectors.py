@@ -45,3 +45,13 @@ def test_texts_are_pooled_where_they_lie(spark):
     assert {r.row_id: (r.label, list(r.features)) for r in pooled.collect()} == {1: (1, [2.0, 3.0]), 2: (0, [0.0, 0.0]), 3: (0, [2.0, 0.5])}
     plan = pooled._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan and "Exchange" not in plan  # no row for each word
+
+
+def test_vectors_of_an_index_are_spread_over_tasks(spark):
+    from quill.operators import embeddings
+
+    index = spark.range(200).coalesce(1).selectExpr("cast(id as int) AS word_id", "concat('w', id) AS word")
+    lines = spark.createDataFrame([(1, "w5 1 2"), (2, "w5 3 4")], "line_no long, line string")
+    table = embeddings.embedding_table(index, lines, dim=2)
+    assert {tuple(r.vector) for r in table.where("found").collect()} == {(3.0, 4.0)} and table.count() == 200
+    assert table.select(F.spark_partition_id()).distinct().count() > 1
