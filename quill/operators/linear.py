@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quill.functions.metrics import sigmoid
-from quill.operators.features import document_terms, fit_term_vocabulary, per_document, smooth_idf
+from quill.operators.features import count_terms_by_document, document_terms, fit_term_vocabulary, per_document, smooth_idf
 
 TERM_COLUMNS = ("run_id", "term_id", "term", "idf", "coef")
 MODELS_AT_ONCE = 32  # in one broadcast; at 20,000 terms each some 60 MB
@@ -95,6 +95,22 @@ def term_counts(docs: DataFrame, models: DataFrame, text_col: str = "text", ever
     )
 
 
+def known_terms(docs: DataFrame, models: DataFrame, text_col: str = "text", keep: tuple[str, ...] = (),
+                runs_col: str | None = None) -> DataFrame:
+    """``term_counts`` with ``every_model`` but without positions, for sums over each document.
+
+    Every document's terms are counted where it lies, before they become rows,
+    so no aggregation ever holds the terms of many documents.
+    """
+    runs = [runs_col] if runs_col else []
+    local = per_document(docs.select("row_id", text_col, *keep, *runs))
+    counted = count_terms_by_document(document_terms(local, text_col).select("row_id", *keep, *runs, "terms"))
+    in_all = F.array(F.struct(F.lit(ALL_MODELS_TERM).alias("term"), F.lit(1).cast("bigint").alias("count")))
+    terms = counted.select("row_id", *keep, *runs, F.inline_outer(F.concat("terms", in_all)))
+    joined = terms.join(F.broadcast(_with_all_models_entry(models)), "term")  # callers pass at most MODELS_AT_ONCE models
+    return joined.where(F.array_contains(runs_col, F.col("run_id"))) if runs_col else joined
+
+
 def margins(counts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per document and model: margin, class-1 probability and class (a tie gives 0)."""
     x = F.col("count") * F.col("idf")
@@ -117,7 +133,7 @@ def score_texts(docs: DataFrame, models: DataFrame, text_col: str = "text", keep
     ``runs_col`` names an array column with the runs to score a document with.
     """
     return for_model_groups(
-        models, lambda group: margins(term_counts(docs, group, text_col, keep=keep, runs_col=runs_col), keep), group_size)
+        models, lambda group: margins(known_terms(docs, group, text_col, keep, runs_col), keep), group_size)
 
 
 def tfidf_weights(counts: DataFrame) -> DataFrame:
@@ -171,12 +187,12 @@ def top_attributed_terms(attr: DataFrame, k: int = 12) -> DataFrame:
 def vocabulary_coverage(docs: DataFrame, models: DataFrame, text_col: str = "text") -> DataFrame:
     """Per model: documents, term occurrences, occurrences of vocabulary terms, and
     documents with no vocabulary term."""
-    known_terms = F.sum(F.when(F.col("term_id") >= 0, F.col("count")).otherwise(0)).alias("known")
-    known = for_model_groups(
-        models, lambda group: term_counts(docs, group, text_col).groupBy("row_id", "run_id").agg(known_terms))
+    known = F.sum(F.when(F.col("term_id") >= 0, F.col("count")).otherwise(0)).alias("known")
+    per_model = for_model_groups(
+        models, lambda group: known_terms(docs, group, text_col).groupBy("row_id", "run_id").agg(known))
     sizes = per_document(docs.select("row_id", text_col))
     sizes = document_terms(sizes, text_col).select("row_id", F.size("terms").alias("occurrences"))
-    per_doc = known.join(sizes, "row_id")
+    per_doc = per_model.join(sizes, "row_id")
     return per_doc.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("docs"),
         F.sum("occurrences").cast("bigint").alias("term_occurrences"),

@@ -66,3 +66,16 @@ def test_terms_and_words_are_counted_before_they_become_rows(spark):
     assert {tuple(r) for r in stats.collect()} == {("aa", 3, 2, 1), ("bb", 3, 2, 1), ("aa bb", 2, 1, 0), ("bb aa", 2, 2, 1)}
     assert [r.word for r in index.orderBy("word_id").collect()][2:] == ["bb", "aa", "b", "a", "aa!"]
     assert "Generate" not in plan_of(stats) + plan_of(index)
+
+
+def test_scoring_never_groups_by_term(spark):
+    from quill.operators import linear
+
+    docs = spark.createDataFrame([(1, "aa bb aa", "x"), (2, "", "y"), (3, "cc", None)], "row_id long, text string, kind string")
+    models = spark.createDataFrame([(7, 0, "aa", 1.0, 3.0, 0.5), (7, 1, "aa bb", 2.0, -1.0, 0.5), (8, 0, "cc", 1.0, -2.0, 0.0)],
+                                   "run_id long, term_id int, term string, idf double, coef double, intercept double")
+    scored = linear.score_texts(docs, models, keep=("kind",))
+    assert {(r.run_id, r.row_id, r.kind): round(r.margin, 6) for r in scored.collect()} == {
+        (7, 1, "x"): round(0.5 + 4 / 8 ** 0.5, 6), (7, 2, "y"): 0.5, (7, 3, None): 0.5, (8, 1, "x"): 0.0, (8, 2, "y"): 0.0, (8, 3, None): -2.0}
+    groups = [line for line in plan_of(scored).splitlines() if "Aggregate [row_id" in line]
+    assert groups and not any("term" in line.split("]")[0] for line in groups)
