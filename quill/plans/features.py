@@ -36,19 +36,20 @@ def word_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.select("row_id", unigram_bigram_terms("text").alias("terms"))
 
 
-def _training_terms(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    """Tokens and label of every clean document, and the number of documents."""
+def _training_terms(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int, int]:
+    """Tokens and label of every clean document, the number of documents, and how many of them have label 1."""
     docs = fx.document_terms(load_clean_corpus(spark, tables_dir).select("row_id", "text", "label"))
-    return docs.select("row_id", "label", "tokens"), load_clean_keys(spark, tables_dir).count()
+    n = load_clean_keys(spark, tables_dir).agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    return docs.select("row_id", "label", "tokens"), *n
 
 
 def fit_term_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, n = _training_terms(spark, tables_dir)
+    docs, n, _ = _training_terms(spark, tables_dir)
     return fx.fit_term_vocabulary(docs, n, MIN_DF, MAX_DF, MAX_FEATURES)
 
 
 def smooth_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, n = _training_terms(spark, tables_dir)
+    docs, n, _ = _training_terms(spark, tables_dir)
     return fx.smooth_idf(fx.fit_term_vocabulary(docs, n, MIN_DF, MAX_DF, MAX_FEATURES), n).select("term", "df", "idf")
 
 
@@ -58,8 +59,7 @@ def class_distinctive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     The log-odds ratio of containing the term, with half a document added to
     each count, so terms that one class never uses stay finite.
     """
-    docs, n = _training_terms(spark, tables_dir)
-    n_ai = load_clean_keys(spark, tables_dir).where(F.col("label") == 1).count()
+    docs, n, n_ai = _training_terms(spark, tables_dir)
     vocab = fx.fit_term_vocabulary(docs, n, MIN_DF, MAX_DF, MAX_FEATURES, label_col="label")
     human, ai = F.col("df") - F.col("df_1"), F.col("df_1")
 
