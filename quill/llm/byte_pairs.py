@@ -1,18 +1,18 @@
-"""Byte-level BPE encoding and decoding with DuckDB inside Spark tasks.
+"""Byte-level BPE encoding and decoding.
 
 Spark hands each task a part of the documents. The task splits them into
-pieces, and a recursive DuckDB query encodes the pieces it has not met before:
-one row for each token position joins the merge table, and every step contracts
-the lowest-ranked pair of each piece, leftmost first, until no pair of a piece
-can be merged. Decoding joins token positions with the vocabulary and puts the
-bytes together in order.
+pieces and joins the bytes of each piece that it has not met before: of all
+neighbouring parts that form a token together, those of the lowest rank go
+first, the leftmost of equal ones, until no two parts form a token.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,73 +21,20 @@ from pyspark.sql import DataFrame
 from quill.llm.columns import id_and_text, slices
 from quill.llm.memory import Recent, kept_by_worker
 
-# A pair that occurs several times in a piece is contracted everywhere in one
-# step; of overlapping occurrences, as in "aaa", every second one.
-ENCODE_SQL = """
-WITH RECURSIVE state(word, pos, id, step) AS (
-  SELECT word, pos, id, 0 FROM letters
-  UNION ALL
-  (WITH pairs AS (
-     SELECT word, pos, id, step, row_number() OVER w AS n, lead(id) OVER w AS next_id
-     FROM state WINDOW w AS (PARTITION BY word ORDER BY pos)),
-   lowest AS (
-     SELECT word, n, merged FROM pairs JOIN merges ON left_id = id AND right_id = next_id
-     QUALIFY merged = min(merged) OVER (PARTITION BY word)),
-   runs AS (SELECT word, n, merged, n - row_number() OVER (PARTITION BY word ORDER BY n) AS run FROM lowest),
-   cuts AS (SELECT word, n, merged FROM runs QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY n) % 2 = 1)
-   SELECT p.word, p.pos, coalesce(c.merged, p.id), p.step + 1
-   FROM pairs p SEMI JOIN cuts k ON p.word = k.word
-   LEFT JOIN cuts c ON p.word = c.word AND p.n = c.n
-   ANTI JOIN cuts g ON p.word = g.word AND p.n = g.n + 1)
-)
-SELECT word, list(id ORDER BY pos) AS ids
-FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
-GROUP BY word ORDER BY word
-"""
-
-# The same for short pieces, which are nearly all: one contraction in a step.
-ENCODE_SHORT_SQL = """
-WITH RECURSIVE state(word, pos, id, step) AS (
-  SELECT word, pos, id, 0 FROM letters
-  UNION ALL
-  (WITH pairs AS (
-     SELECT word, pos, id, step, lead(word) OVER w AS next_word, lead(id) OVER w AS next_id, lead(pos) OVER w AS next_pos
-     FROM state WINDOW w AS (ORDER BY pos)),
-   best AS (
-     SELECT word, min((merged::BIGINT << 32) | pos) AS cut, arg_min(next_pos, (merged::BIGINT << 32) | pos) AS gone
-     FROM pairs JOIN merges ON left_id = id AND right_id = next_id WHERE word = next_word GROUP BY word)
-   SELECT word, pos, CASE WHEN pos = (cut & 4294967295) THEN (cut >> 32)::INT ELSE id END, step + 1
-   FROM pairs JOIN best USING (word) WHERE pos <> gone)
-)
-SELECT word, list(id ORDER BY pos) AS ids
-FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
-GROUP BY word ORDER BY word
-"""
-
-DECODE_SQL = """
-SELECT doc, unhex(string_agg(hex, '' ORDER BY pos)) AS data
-FROM (SELECT doc, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM coded) JOIN vocabulary USING (id)
-GROUP BY doc ORDER BY doc
-"""
-
-SHORT_PIECE = 64
-CACHE_BYTES = 192 << 20
-# Text or ids taken apart at a time; as Python strings they take some ten times as much.
-SLICE_BYTES = 2 << 20
-# Pieces that one query encodes; it holds the rows of all its steps.
-QUERY_PIECES = 32_768
+# Bytes of a piece that are searched for the lowest rank after every step; longer pieces keep their pairs in order.
+SHORT_PIECE = 128
+# Text or ids taken apart at a time; as Python objects they take some ten times as much.
+SLICE_BYTES = 1 << 20
+NO_TOKEN = 1 << 32
 
 
 class Ranks:
-    """A rank file: the bytes of every token, and the pairs that merge into one."""
+    """A rank file: the bytes of every token with its rank, which is its id."""
 
     def __init__(self, rank_file: bytes, pattern: str):
         self.pattern = pattern
         self.digest = hashlib.sha256(rank_file).hexdigest()
         self.tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        pairs = [(self.tokens[t[:i]], self.tokens[t[i:]], rank) for t, rank in self.tokens.items()
-                 for i in range(1, len(t)) if t[:i] in self.tokens and t[i:] in self.tokens]
-        self.merges = np.array(pairs, np.int32).reshape(-1, 3)
 
     @classmethod
     def read(cls, path: str, pattern: str) -> Ranks:
@@ -95,52 +42,60 @@ class Ranks:
             return cls(file.read(), pattern)
 
 
+def merge_short(data: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a piece's tokens; the time grows with the square of its length."""
+    rank = ranks.get
+    parts = [data[i:i + 1] for i in range(len(data))]
+    pairs = [rank(data[i:i + 2], NO_TOKEN) for i in range(len(data) - 1)]
+    while pairs and (lowest := min(pairs)) != NO_TOKEN:
+        at = pairs.index(lowest)
+        del pairs[at]
+        part = parts[at] = parts[at] + parts.pop(at + 1)
+        if at < len(pairs):
+            pairs[at] = rank(part + parts[at + 1], NO_TOKEN)
+        if at:
+            pairs[at - 1] = rank(parts[at - 1] + part, NO_TOKEN)
+    return [ranks[part] for part in parts]
+
+
+def merge_long(data: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for pieces of any length."""
+    stops, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))  # of the part that starts here; 0 if none does
+    pairs = [(ranks[data[i:i + 2]], i, i + 2) for i in range(len(data) - 1) if data[i:i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, stop = heappop(pairs)
+        middle = stops[start]
+        if not middle or middle == len(data) or stops[middle] != stop:
+            continue  # one of both parts has grown
+        stops[start], stops[middle] = stop, 0
+        grown = [(before[start], stop)] if start else []
+        if stop < len(data):
+            before[stop] = start
+            grown.append((start, stops[stop]))
+        for i, j in grown:
+            if data[i:j] in ranks:
+                heappush(pairs, (ranks[data[i:j]], i, j))
+    return [ranks[data[i:stop]] for i, stop in enumerate(stops) if stop]
+
+
 class Coder:
     """Encodes and decodes within one task."""
 
     def __init__(self, ranks: Ranks):
-        import duckdb
         import regex
 
         self.ranks = ranks.tokens
         self.pieces = regex.compile(ranks.pattern).findall
         self.double_space = regex.compile(r"\s\s").search
-        self.byte_ids = np.array([ranks.tokens.get(bytes([b]), -1) for b in range(256)], np.int32)
-        starts_word = np.zeros(max(ranks.tokens.values(), default=0) + 1, bool)
-        starts_word[[i for token, i in ranks.tokens.items() if token.startswith(b" ")]] = True
-        self.starts_word = starts_word
-        self.coded, self.decoded = Recent(CACHE_BYTES), Recent(CACHE_BYTES)  # a worker mostly does one of both
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
-        left, right, merged = (pa.array(c) for c in ranks.merges.T)
-        merges = pa.table({"left_id": left, "right_id": right, "merged": merged})
-        vocabulary = pa.table({"id": pa.array(ranks.tokens.values(), pa.int32()), "hex": [t.hex() for t in ranks.tokens]})
-        for name, table in (("merges", merges), ("vocabulary", vocabulary)):
-            self.sql.register("given", table)
-            self.sql.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-
-    def _merge(self, words: list[bytes], query: str) -> list[bytes]:
-        lengths = np.array([len(w) for w in words])
-        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        ids = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        self.sql.register("letters", pa.table({"word": word, "pos": np.arange(len(word)), "id": ids}))
-        lists = self.sql.sql(query).to_arrow_table()["ids"].combine_chunks()
-        data, ends = lists.flatten().to_numpy().tobytes(), (lists.offsets.to_numpy() - lists.offsets[0].as_py()) * 4
-        return [data[a:b] for a, b in zip(ends, ends[1:])]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces not met before; one that is a token itself is not taken apart."""
-        whole, short, long = {}, {}, {}
-        for piece in self.coded.missing(pieces):
-            data = piece.encode()
-            if data in self.ranks:
-                whole[piece] = self.ranks[data].to_bytes(4, "little")
-            else:
-                (short if len(data) <= SHORT_PIECE else long)[piece] = data
-        self.coded.learn(list(whole), whole.values())
-        for some, query in ((short, ENCODE_SHORT_SQL), (long, ENCODE_SQL)):
-            names, data = list(some), list(some.values())
-            for at in range(0, len(some), QUERY_PIECES):
-                self.coded.learn(names[at:at + QUERY_PIECES], self._merge(data[at:at + QUERY_PIECES], query))
+        self.tokens = {i: token for token, i in ranks.tokens.items()}
+        self.coded = Recent()
+
+    def _merge(self, piece: str) -> bytes:
+        data = piece.encode()
+        if data in self.ranks:
+            return self.ranks[data].to_bytes(4, "little")
+        return array("I", (merge_short if len(data) <= SHORT_PIECE else merge_long)(data, self.ranks)).tobytes()
 
     def _chunks(self, text: str) -> list[str]:
         """Parts of a text that the pattern splits as it splits the whole: it never joins two words, but may join white space."""
@@ -154,29 +109,17 @@ class Coder:
         split = [self._chunks(text) for text in texts]
         self.coded.turn()
         new = {chunk: self.pieces(chunk) for chunk in self.coded.missing(set().union(*split))}
-        self._learn([piece for pieces in new.values() for piece in pieces])
+        pieces = self.coded.missing({piece for pieces in new.values() for piece in pieces})
+        self.coded.learn(pieces, map(self._merge, pieces))
         coded = self.coded.known
         cut = [chunk for chunk, pieces in new.items() if len(pieces) != 1]  # any other is a piece itself
         self.coded.learn(cut, [b"".join([coded[p] for p in new[chunk]]) for chunk in cut])
         return [b"".join([coded[c] for c in chunks]) for chunks in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
-        """The bytes of each array of ids. Ids are decoded in runs that start with a space, each distinct run once."""
-        split = []
-        for one in ids:
-            data, starts = one.astype("<u4").tobytes(), (np.flatnonzero(self.starts_word[one[1:]]) + 1) * 4
-            cuts = [0, *starts.tolist(), len(data)]
-            split.append([data[a:b] for a, b in zip(cuts, cuts[1:])])
-        self.decoded.turn()
-        if new := self.decoded.missing(set().union(*split)):
-            offsets = np.cumsum([0, *[len(run) // 4 for run in new]], dtype=np.int64)
-            lists = pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(new), "<u4")))
-            self.sql.register("coded", pa.table({"doc": np.arange(len(new)), "ids": lists}))
-            runs = self.sql.sql(DECODE_SQL).to_arrow_table()
-            texts = dict.fromkeys(range(len(new)), b"") | dict(zip(runs["doc"].to_pylist(), runs["data"].to_pylist()))
-            self.decoded.learn(new, texts.values())
-        decoded = self.decoded.known
-        return [b"".join([decoded[run] for run in runs]) for runs in split]
+        """The bytes of each array of ids."""
+        token = self.tokens.get
+        return [b"".join([token(i, b"") for i in one.tolist()]) for one in ids]
 
 
 def _coder(ranks: Ranks) -> Coder:

@@ -13,7 +13,7 @@ class Recent:
     """Results for parts of texts, such as words. Of two generations, only the older one is dropped when both are full,
     so whatever occurs again and again stays known."""
 
-    def __init__(self, most_bytes: int = 96 << 20):
+    def __init__(self, most_bytes: int = 32 << 20):
         self.known: dict = {}
         self._older: dict = {}
         self._used, self._room = 0, most_bytes // 2

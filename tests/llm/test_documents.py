@@ -86,6 +86,15 @@ def test_byte_pairs_equal_the_library_and_round_trip(odd_documents, texts, token
     assert {r.doc_id: bytes(r.decoded).decode() for r in got} == texts
 
 
+def test_pieces_of_any_length_are_merged_alike():
+    """A made-up vocabulary in which the order of the merges matters."""
+    tokens = [b"a", b"b", b"c", b"ab", b"bc", b"aa", b"abab", b"caa", b"aab"]
+    ranks = {token: i for i, token in enumerate(tokens)}
+    for data in (b"a", b"aaa", b"abcab", b"ababab", b"caabcaab", b"aabbccaabab" * 9):
+        assert byte_pairs.merge_long(data, ranks) == byte_pairs.merge_short(data, ranks)
+    assert byte_pairs.merge_long(b"ab" * 200_000, ranks) == [6] * 100_000
+
+
 def test_repeated_windows_go(odd_documents, texts):
     seen, want = set(), {}
     for doc_id, text in sorted(texts.items()):
