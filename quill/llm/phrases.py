@@ -95,8 +95,16 @@ def fingerprints(texts: list[bytes], groups: np.ndarray, longest: int) -> tuple[
             firsts = np.concatenate([[0], np.flatnonzero(new) + 1])
             counts[at[firsts], n] = np.diff(np.append(firsts, len(at)))
         whole = whole[:-1] & (words[n:] > piece_end + 1) if n else whole
-    place, size = np.divmod(np.flatnonzero(counts), longest + 1)
-    return prints[place, size], size, counts[place, size], text[place], place - starts[text[place]]
+    # There are several times more n-grams than words, so only small numbers are kept for each, and one step's are gone before the next.
+    del hashes, up, down, sums, every, found
+    held = np.flatnonzero(counts)
+    prints, counts = prints.ravel()[held], counts.ravel()[held]
+    size = (held % (longest + 1)).astype(np.uint8)
+    held //= longest + 1
+    place = held.astype(np.int32)
+    del held
+    within = text[place]
+    return prints, size, counts, within, place - starts.astype(np.int32)[within]
 
 
 def frequent_places(texts: DataFrame, longest: int, least: int) -> DataFrame:
@@ -114,10 +122,11 @@ def frequent_places(texts: DataFrame, longest: int, least: int) -> DataFrame:
             keys = batch["key"].to_numpy()
             # The bucket stands for the lower bits, so four bytes are enough: equal ones of different n-grams only cost
             # a look at the text. Three bits hold the n-gram's size.
-            bucket = (prints & np.uint64(0xFFFFFF)) % np.uint64(buckets)
-            prints = prints >> np.uint64(35) << np.uint64(3) | sizes.astype(np.uint64)
-            order = np.argsort(bucket.astype(np.uint16 if buckets < 1 << 16 else np.uint32), kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            bucket = ((prints & np.uint64(0xFFFFFF)).astype(np.uint32) % np.uint32(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
+            prints = (prints >> np.uint64(35)).astype(np.uint32) << np.uint32(3) | sizes
+            order = np.argsort(bucket, kind="stable").astype(np.int32)
+            cuts = np.concatenate([[0], np.bincount(bucket, minlength=buckets).cumsum()])
+            del bucket, sizes
             for i in np.flatnonzero(np.diff(cuts)).tolist():
                 some = order[cuts[i]:cuts[i + 1]]
                 runs = np.concatenate([[0], np.flatnonzero(np.diff(texts[some])) + 1])  # neighbours from one text share its key
